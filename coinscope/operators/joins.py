@@ -1,0 +1,38 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast to every task.  The sides
+# joined this way are narrow projections (an id and one or two short columns),
+# so the bound keeps a broadcast well under a hundred megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
+    when the table turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(
+    df: DataFrame,
+    lookup: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``df`` with a lookup table, broadcasting it only when it is small.
+
+    A proven-small lookup is broadcast, so the large side is never shuffled and
+    a hot key on it cannot create a straggler.  Beyond the bound the join is a
+    regular shuffle join, where adaptive execution splits skewed partitions.
+    """
+    if fits_broadcast(lookup, max_rows):
+        return df.join(F.broadcast(lookup), on, how)
+    return df.join(lookup, on, how)
