@@ -28,28 +28,30 @@ def latest_exports(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_lines(clean: DataFrame) -> DataFrame:
+def current_lines(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """Clean interest lines of each (term, geo)'s current export only.
 
+    The current export is chosen among all exports of the raw table.
     Earlier exports are ignored entirely, including months the current one
     lacks.  ``term`` and ``geo`` are compared exactly.
     """
     keys = SERIES_KEY + ["export_file", "fetched_at"]
-    return clean.join(latest_exports(clean), keys, "left_semi")
+    return clean.join(latest_exports(raw), keys, "left_semi")
 
 
-def interest_series(clean: DataFrame) -> DataFrame:
+def interest_series(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """One row per distinct (term, geo, month, interest) of the current exports."""
-    return current_lines(clean).select("term", "geo", "month", "interest").distinct()
+    return current_lines(clean, raw).select("term", "geo", "month", "interest").distinct()
 
 
-def coin_interest(clean: DataFrame, coins: DataFrame, geo: str) -> DataFrame:
+def coin_interest(clean: DataFrame, raw: DataFrame, coins: DataFrame, geo: str) -> DataFrame:
     """Interest lines of each coin's search term in region ``geo``.
 
     A coin links to a term when ``coins.search_term`` equals it exactly.
     Coins without a term drop out.  Returns coin_id, symbol, month, interest.
     """
-    series = interest_series(clean.where(F.col("geo") == geo))
+    in_geo = F.col("geo") == geo
+    series = interest_series(clean.where(in_geo), raw.where(in_geo))
     terms = coins.where(F.col("search_term").isNotNull()).select(
         "coin_id", "symbol", F.col("search_term").alias("term")
     )

@@ -18,23 +18,29 @@ def clean_interest(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_interest(raw_interest(spark, base))
 
 
+def current_series(spark: SparkSession, base: str) -> DataFrame:
+    """Unordered interest_series: distinct (term, geo, month, interest) of the current exports."""
+    raw = raw_interest(spark, base)
+    return ops.interest_series(cleaning.clean_interest(raw), raw)
+
+
 def interest_series(spark: SparkSession, base: str) -> DataFrame:
     """Monthly line per (term, geo) from its most recent export, ordered by term, geo, month."""
-    return ops.interest_series(clean_interest(spark, base)).orderBy("term", "geo", "month")
+    return current_series(spark, base).orderBy("term", "geo", "month")
 
 
 def interest_peaks(spark: SparkSession, base: str) -> DataFrame:
-    return ops.interest_peaks(ops.interest_series(clean_interest(spark, base)))
+    return ops.interest_peaks(current_series(spark, base))
 
 
 def interest_yoy_change(spark: SparkSession, base: str) -> DataFrame:
-    return ops.interest_yoy_change(ops.interest_series(clean_interest(spark, base))).select(
+    return ops.interest_yoy_change(current_series(spark, base)).select(
         "term", "geo", "month", "interest", "prev_year", "change"
     )
 
 
 def interest_gap_fill(spark: SparkSession, base: str) -> DataFrame:
-    return ops.interest_gap_fill(ops.interest_series(clean_interest(spark, base)))
+    return ops.interest_gap_fill(current_series(spark, base))
 
 
 def interest_export_validation(spark: SparkSession, base: str) -> DataFrame:
