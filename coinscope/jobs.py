@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinscope.plans import interest, prices, quality, rankings, regimes, survey
+from coinscope.plans import interest, prices, quality, rankings, regimes, report, stateful, survey
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,7 +42,7 @@ JOBS: dict[str, Job] = {
     "regime_map": regimes.regime_map,
     "regime_transitions": regimes.regime_transitions,
     "regime_by_year": regimes.regime_by_year,
-    "regime_centroids": regimes.regime_centroids,
+    "regime_centroids": stateful.regime_centroids_stored,
     "regimes_fixed_start": regimes.regimes_fixed_start,
     "monthly_feature_panel": regimes.monthly_feature_panel,
     "price_interest_correlation": regimes.price_interest_correlation,
@@ -76,4 +76,11 @@ JOBS: dict[str, Job] = {
     "symbol_alias_lookup": rankings.symbol_alias_lookup,
     "symbol_resolution": rankings.symbol_resolution,
     "ranking_vs_price_check": rankings.ranking_vs_price_check,
+    # Stored tables and streams
+    "clean_prices_incremental": stateful.clean_prices_incremental,
+    "price_partitioned_write": stateful.price_partitioned_write,
+    "price_stream_clean": stateful.price_stream_clean,
+    "monthly_price_stream": stateful.monthly_price_stream,
+    "interest_stream_latest": stateful.interest_stream_latest,
+    "market_report_run": report.market_report_run,
 }
