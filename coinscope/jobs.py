@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "interest_yoy_change": interest.interest_yoy_change,
     "interest_gap_fill": interest.interest_gap_fill,
     "interest_export_validation": interest.interest_export_validation,
+    "interest_rescaled": interest.interest_rescaled,
     # Price and interest, regimes
     "price_interest_join": regimes.price_interest_join,
     "feature_vectors": regimes.feature_vectors,
@@ -47,6 +48,8 @@ JOBS: dict[str, Job] = {
     "monthly_feature_panel": regimes.monthly_feature_panel,
     "price_interest_correlation": regimes.price_interest_correlation,
     "interest_lead_lag": regimes.interest_lead_lag,
+    "kmeans_k_selection": regimes.kmeans_k_selection,
+    "regime_stability": regimes.regime_stability,
     # Investor survey
     "dense_year_grid": survey.dense_year_grid,
     "profile_estimate": survey.profile_estimate,

@@ -30,11 +30,13 @@ def valid_price_lines(raw: DataFrame) -> DataFrame:
     """Raw lines whose day and close both parse, repeats included.
 
     Keeps every raw column and adds the parsed ``quoted_ts``, ``date`` and
-    ``close_value``.
+    ``close_value``.  The shape checks run once, in the filter; the kept
+    lines are then only cast, so no parse is evaluated twice per line.
     """
     return (
-        parse_price_lines(raw)
-        .where(F.col("quoted_ts").isNotNull() & F.col("close_value").isNotNull())
+        raw.where(is_valid_quote_day("quoted_at") & is_valid_close("close"))
+        .withColumn("quoted_ts", F.trim("quoted_at").try_cast("timestamp_ntz"))
+        .withColumn("close_value", F.trim("close").try_cast("double"))
         .withColumn("date", F.to_date("quoted_ts"))
     )
 

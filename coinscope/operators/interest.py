@@ -139,3 +139,55 @@ def export_validation(clean: DataFrame, raw: DataFrame) -> DataFrame:
         & F.coalesce(F.col("max_interest") == 100.0, F.lit(False))
     )
     return out.withColumn("valid", valid)
+
+
+def rescale_exports(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """Stitch all exports of each (term, geo) onto the scale of its current export.
+
+    Every export is scaled to its own peak of 100, so exports of one term and
+    region disagree on the months they share.  Each older export is scaled
+    by the factor that makes its overlapping months agree with the current
+    export on average: sum(current) / sum(older) over months where both have
+    a value (an export with no usable overlap gets no factor and is left
+    out).  The stitched line takes the current export's value where it has
+    one and otherwise the mean of the rescaled values.
+
+    Output: term, geo, month, interest, exports (how many exports gave a
+    value for the month) and source ('current' or 'rescaled').
+    """
+    keys = SERIES_KEY + ["export_file", "fetched_at"]
+    values = (
+        clean.where(F.col("interest").isNotNull())
+        .groupBy(*keys, "month")
+        .agg(F.avg("interest").alias("interest"))
+    )
+    current = values.join(latest_exports(raw), keys, "left_semi")
+    older = values.join(latest_exports(raw), keys, "left_anti")
+    ref = current.select(*SERIES_KEY, "month", F.col("interest").alias("_ref"))
+    factors = (
+        older.join(ref, SERIES_KEY + ["month"])
+        .groupBy(*SERIES_KEY, "export_file", "fetched_at")
+        .agg(F.sum("_ref").alias("_ref_sum"), F.sum("interest").alias("_own_sum"))
+        .where(F.col("_own_sum") > 0)
+        .select(*keys, (F.col("_ref_sum") / F.col("_own_sum")).alias("_factor"))
+    )
+    rescaled = older.join(factors, keys).select(
+        *SERIES_KEY, "month", (F.col("interest") * F.col("_factor")).alias("_scaled")
+    )
+    merged = (
+        ref.groupBy(*SERIES_KEY, "month").agg(F.avg("_ref").alias("_ref"), F.count(F.lit(1)).alias("_nref"))
+        .join(
+            rescaled.groupBy(*SERIES_KEY, "month").agg(
+                F.avg("_scaled").alias("_scaled"), F.count(F.lit(1)).alias("_nscaled")
+            ),
+            SERIES_KEY + ["month"],
+            "full",
+        )
+    )
+    return merged.select(
+        *SERIES_KEY,
+        "month",
+        F.coalesce("_ref", "_scaled").alias("interest"),
+        (F.coalesce("_nref", F.lit(0)) + F.coalesce("_nscaled", F.lit(0))).alias("exports"),
+        F.when(F.col("_ref").isNotNull(), F.lit("current")).otherwise(F.lit("rescaled")).alias("source"),
+    )

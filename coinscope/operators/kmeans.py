@@ -133,3 +133,135 @@ def fixed_start_group(k: int, max_rounds: int):
         return out
 
     return run
+
+
+def within_cluster_error(points: np.ndarray, assign: np.ndarray) -> float:
+    """Sum of squared distances of the points to their cluster's mean."""
+    total = 0.0
+    for i in np.unique(assign):
+        members = points[assign == i]
+        total += float(((members - members.mean(axis=0)) ** 2).sum())
+    return total
+
+
+def _best_fit_for_k(points: np.ndarray, k: int, previous: np.ndarray | None, max_rounds: int = 1000):
+    """Lower-error fit of two starts: the fixed start, and the previous k's
+    centres plus the point farthest from them.
+
+    Lloyd's iterations never raise the error of their start, and adding a
+    centre at the farthest point cannot raise it either, so the second start
+    guarantees that the error does not grow with k.
+    """
+    candidates = [fixed_start_centres(points, k)]
+    if previous is not None and len(previous) < min(k, len(np.unique(points, axis=0))):
+        d = ((points[:, None, :] - previous[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        candidates.append(np.vstack([previous, points[int(np.argmax(d))]]))
+    best = None
+    for start in candidates:
+        assign, centres, _ = lloyd(points, start, max_rounds)
+        err = within_cluster_error(points, assign)
+        if best is None or err < best[0]:
+            used = np.unique(assign)
+            best = (err, len(used), centres[used])
+    return best
+
+
+def k_selection_group(k_values: tuple[int, ...], min_gain: float):
+    """Per coin: the within-cluster error of a fit for each k and the chosen k.
+
+    The chosen k is the smallest k after which one more cluster lowers the
+    within-cluster error by less than ``min_gain`` of its current value (or
+    the largest k tried).
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        points = pdf[["avg_close", "interest"]].to_numpy(dtype=float)
+        rows = []
+        previous = None
+        for k in sorted(k_values):
+            err, used, previous = _best_fit_for_k(points, k, previous)
+            rows.append((k, used, err))
+        chosen = rows[-1][0]
+        for (k, _, err), (_, _, nxt) in zip(rows, rows[1:]):
+            if err == 0 or (err - nxt) < min_gain * err:
+                chosen = k
+                break
+        base = rows[0][2]
+        return pd.DataFrame(
+            {
+                "coin_id": np.int64(pdf["coin_id"].iloc[0]),
+                "k": [np.int32(k) for k, _, _ in rows],
+                "clusters": [np.int32(c) for _, c, _ in rows],
+                "wcss": [e for _, _, e in rows],
+                "explained": [1.0 - e / base if base > 0 else None for _, _, e in rows],
+                "chosen": [k == chosen for k, _, _ in rows],
+            }
+        )
+
+    return run
+
+
+def seeded_start_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ start centres drawn with a fixed random seed."""
+    rng = np.random.default_rng(seed)
+    distinct = np.unique(points, axis=0)
+    c = min(k, len(distinct))
+    centres = [distinct[rng.integers(len(distinct))]]
+    while len(centres) < c:
+        d = ((distinct[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        total = d.sum()
+        probs = d / total if total > 0 else np.full(len(distinct), 1.0 / len(distinct))
+        centres.append(distinct[rng.choice(len(distinct), p=probs)])
+    return np.array(centres, dtype=float)
+
+
+def adjusted_rand_index(a: np.ndarray, b: np.ndarray) -> float | None:
+    """Adjusted Rand index of two labelings, from their contingency table."""
+    n = len(a)
+    if n < 2:
+        return None
+    _, ai = np.unique(a, return_inverse=True)
+    _, bi = np.unique(b, return_inverse=True)
+    table = np.zeros((ai.max() + 1, bi.max() + 1))
+    np.add.at(table, (ai, bi), 1)
+
+    def pairs(x):
+        return (x * (x - 1) / 2.0).sum()
+
+    index = pairs(table)
+    rows, cols = pairs(table.sum(axis=1)), pairs(table.sum(axis=0))
+    expected = rows * cols / (n * (n - 1) / 2.0)
+    maximum = (rows + cols) / 2.0
+    if maximum == expected:
+        return 1.0
+    return float((index - expected) / (maximum - expected))
+
+
+def seed_stability_group(k: int, seeds: tuple[int, ...], max_rounds: int = 1000):
+    """Per coin: agreement of seeded k-means++ fits with the fixed-start fit."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        points = pdf[["avg_close", "interest"]].to_numpy(dtype=float)
+        reference, _ = fit_regimes(points, k)
+        out = []
+        for seed in seeds:
+            assign, _, _ = lloyd(points, seeded_start_centres(points, k, seed), max_rounds)
+            same = float(np.mean(_relabel(points, assign) == reference))
+            out.append((f"seed={seed}", adjusted_rand_index(reference, assign), same))
+        return pd.DataFrame(
+            {
+                "coin_id": np.int64(pdf["coin_id"].iloc[0]),
+                "variant": [v for v, _, _ in out],
+                "points": np.int64(len(points)),
+                "ari": [a for _, a, _ in out],
+                "same_label_share": [s for _, _, s in out],
+            }
+        )
+
+    return run
+
+
+def _relabel(points: np.ndarray, assign: np.ndarray) -> np.ndarray:
+    """Renumber clusters by ascending mean (x, then y), as the regime fit does."""
+    _, numbered = _sorted_means(points, assign)
+    return numbered

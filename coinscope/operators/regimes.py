@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from coinscope.functions.parsing import log10_positive
 from coinscope.functions.regimes import REGIME_NAMES, regime_name
-from coinscope.operators.kmeans import assign_group, fixed_start_group
+from coinscope.operators.kmeans import (
+    assign_group,
+    fixed_start_group,
+    k_selection_group,
+    seed_stability_group,
+)
 
 DEFAULT_K = 4
 
@@ -188,3 +193,91 @@ def fixed_start_regimes(features: DataFrame, k: int = DEFAULT_K, max_rounds: int
         .groupBy("coin_id")
         .applyInPandas(fixed_start_group(k, max_rounds), FIXED_START_SCHEMA)
     )
+
+
+K_SELECTION_SCHEMA = "coin_id bigint, k int, clusters int, wcss double, explained double, chosen boolean"
+
+
+def k_selection(features: DataFrame, k_values=(1, 2, 3, 4, 5, 6), min_gain: float = 0.2) -> DataFrame:
+    """Within-cluster error of each coin's converged fit for several k, and a choice.
+
+    ``explained`` is the share of the one-cluster error removed by k
+    clusters; ``chosen`` marks the smallest k after which one more cluster
+    removes less than ``min_gain`` of the remaining error.
+    """
+    return (
+        features.select("coin_id", "avg_close", "interest")
+        .groupBy("coin_id")
+        .applyInPandas(k_selection_group(tuple(k_values), min_gain), K_SELECTION_SCHEMA)
+    )
+
+
+STABILITY_SCHEMA = "coin_id bigint, variant string, points bigint, ari double, same_label_share double"
+
+
+def regime_stability(
+    features: DataFrame, k: int = DEFAULT_K, seeds=(1, 2, 3, 4, 5), partitionings=(1, 3, 7)
+) -> DataFrame:
+    """How much assignments change across seeds and across data partitionings.
+
+    Seeds: per coin, k-means++ starts drawn with each seed are compared with
+    the fixed-start fit by adjusted Rand index (1 = the same grouping) and by
+    the share of points whose renumbered cluster is the same.  Partitionings:
+    the fixed-start fit is repeated on the input repartitioned into each
+    number of partitions and compared point by point; it is deterministic, so
+    these rows show whether that holds.
+    """
+    base = features.select("coin_id", "symbol", "month", "avg_close", "interest")
+    seeded = base.groupBy("coin_id").applyInPandas(
+        seed_stability_group(k, tuple(seeds)), STABILITY_SCHEMA
+    )
+    reference = assign_regimes(base, k).select(
+        "coin_id", "month", "avg_close", "interest", F.col("cluster").alias("_ref")
+    ).distinct()
+    frames = [seeded]
+    for n in partitionings:
+        other = assign_regimes(base.repartition(n), k).select(
+            "coin_id", "month", "avg_close", "interest", "cluster"
+        ).distinct()
+        compared = reference.join(other, ["coin_id", "month", "avg_close", "interest"])
+        agreement = compared.groupBy("coin_id").agg(
+            F.count(F.lit(1)).alias("points"),
+            F.avg((F.col("_ref") == F.col("cluster")).cast("double")).alias("same_label_share"),
+        )
+        frames.append(
+            agreement.join(adjusted_rand_by_group(compared, "coin_id", "_ref", "cluster"), "coin_id")
+            .select("coin_id", F.lit(f"partitions={n}").alias("variant"), "points", "ari", "same_label_share")
+        )
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def adjusted_rand_by_group(df: DataFrame, group: str, a: str, b: str) -> DataFrame:
+    """Adjusted Rand index of labelings ``a`` and ``b`` within each group.
+
+    Computed from contingency counts with three small aggregations; no pairs
+    of points are formed.
+    """
+
+    def pairs(c):
+        return c * (c - 1) / 2.0
+
+    cells = df.groupBy(group, a, b).agg(F.count(F.lit(1)).alias("_n"))
+    index = cells.groupBy(group).agg(F.sum(pairs(F.col("_n"))).alias("_index"), F.sum("_n").alias("_total"))
+    rows = cells.groupBy(group, a).agg(F.sum("_n").alias("_r")).groupBy(group).agg(
+        F.sum(pairs(F.col("_r"))).alias("_rows")
+    )
+    cols = cells.groupBy(group, b).agg(F.sum("_n").alias("_c")).groupBy(group).agg(
+        F.sum(pairs(F.col("_c"))).alias("_cols")
+    )
+    t = index.join(rows, group).join(cols, group)
+    expected = F.col("_rows") * F.col("_cols") / pairs(F.col("_total"))
+    maximum = (F.col("_rows") + F.col("_cols")) / 2.0
+    ari = (
+        F.when(F.col("_total") < 2, F.lit(None).cast("double"))
+        .when(maximum == expected, F.lit(1.0))
+        .otherwise((F.col("_index") - expected) / (maximum - expected))
+    )
+    return t.select(group, ari.alias("ari"))

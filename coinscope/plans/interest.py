@@ -46,3 +46,9 @@ def interest_gap_fill(spark: SparkSession, base: str) -> DataFrame:
 def interest_export_validation(spark: SparkSession, base: str) -> DataFrame:
     raw = raw_interest(spark, base)
     return ops.export_validation(cleaning.clean_interest(raw), raw)
+
+
+def interest_rescaled(spark: SparkSession, base: str) -> DataFrame:
+    """All exports of each term and region stitched onto the current export's scale."""
+    raw = raw_interest(spark, base)
+    return ops.rescale_exports(cleaning.clean_interest(raw), raw)

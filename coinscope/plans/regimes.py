@@ -182,3 +182,13 @@ def interest_lead_lag(spark: SparkSession, base: str, geo: str = DEFAULT_GEO, ma
         F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
         "correlation",
     )
+
+
+def kmeans_k_selection(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
+    """Within-cluster error per coin for k = 1..6, with the chosen number of regimes."""
+    return ops.k_selection(ops.feature_rows(price_interest_join(spark, base, geo)))
+
+
+def regime_stability(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
+    """Agreement of regime assignments across seeded starts and data partitionings."""
+    return ops.regime_stability(ops.feature_rows(price_interest_join(spark, base, geo)))

@@ -1,13 +1,11 @@
 -- Latest valid version of each re-sent price line.
-WITH cur AS (
-  SELECT source_file, line_no, trim(quoted_at) AS day_text,
-         arg_max(coin_id, (ingested_at, close)) AS coin_id,
-         arg_max(quoted_at, (ingested_at, close)) AS quoted_at,
-         arg_max(close, (ingested_at, close)) AS close,
-         max(ingested_at) AS ingested_at
-  FROM daily_prices GROUP BY source_file, line_no, trim(quoted_at)
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY source_file, line_no, trim(quoted_at)
+    ORDER BY ingested_at DESC, close DESC NULLS LAST) AS rn
+  FROM daily_prices
 ),
-daily_prices_cur AS (SELECT * FROM cur),
+cur AS (SELECT source_file, line_no, coin_id, quoted_at, close, ingested_at FROM ranked WHERE rn = 1),
 p AS (
   SELECT source_file, line_no, coin_id, ingested_at,
     CASE WHEN regexp_full_match(trim(quoted_at), '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')

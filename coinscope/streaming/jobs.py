@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from coinscope.functions.parsing import interest_value, period_month
-from coinscope.operators.cleaning import PRICE_KEY, parse_price_lines
+from coinscope.operators.cleaning import PRICE_KEY, valid_price_lines
 from coinscope.operators.joins import join_lookup
 from coinscope.operators.regimes import nearest_regime
 from coinscope.streaming.sinks import latest_versions, write_batch_version
@@ -37,9 +37,7 @@ def clean_price_stream(lines: DataFrame) -> DataFrame:
     The de-duplication keeps every key seen so far in the state store, so a
     key is dropped however late its repeat arrives.
     """
-    parsed = parse_price_lines(lines).where(
-        F.col("quoted_ts").isNotNull() & F.col("close_value").isNotNull()
-    )
+    parsed = valid_price_lines(lines)
     return (
         parsed.select("coin_id", "quoted_ts", F.col("close_value").alias("close"))
         .dropDuplicates(PRICE_KEY)
@@ -79,9 +77,7 @@ def counted_monthly_lines(lines: DataFrame, grace_days: int = 35) -> DataFrame:
     uses the line's own dates only, so the result does not depend on the
     order in which lines arrive.
     """
-    parsed = parse_price_lines(lines).where(
-        F.col("quoted_ts").isNotNull() & F.col("close_value").isNotNull()
-    )
+    parsed = valid_price_lines(lines)
     month = F.trunc(F.to_date("quoted_ts"), "month")
     cutoff = F.date_add(F.add_months(month, 1), grace_days).cast("timestamp_ntz")
     return (

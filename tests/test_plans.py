@@ -18,6 +18,8 @@ PYTHON_JOBS = {
     "regime_by_year",
     "regime_centroids",
     "regimes_fixed_start",
+    "kmeans_k_selection",
+    "regime_stability",
 }
 # Jobs that write files or run streams when called; their plans are checked elsewhere.
 SIDE_EFFECT_JOBS = {
