@@ -1,33 +1,89 @@
-"""Corrections: re-sent price lines replace their earlier versions."""
+"""Corrections: re-sent price lines replace their earlier versions.
+
+A line is identified by (source_file, line_no, trimmed quoted_at).  Its
+current version has the latest ``ingested_at``; among versions tied on it,
+the greatest close text wins.
+
+The stored table is merge-on-read: each daily arrival batch stores, per line
+identity, the best version it delivered, in a partition of its arrival month
+(rewritten, never appended, so a rerun leaves the same table).  Reading
+keeps the best stored version of each identity.  Both choices are a max over
+a struct, computed map-side, so a line re-sent many times never needs a sort
+or a window.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.functions.parsing import close_value, quoted_timestamp
+from coinscope.operators import incremental
 
-LINE_IDENTITY = ["source_file", "line_no", "_day_text"]
+IDENTITY = ["source_file", "line_no", "day_text"]
+VERSIONS_SCHEMA = (
+    "source_file string, line_no bigint, day_text string, coin_id bigint, quoted_at string, "
+    "close string, ingested_at timestamp_ntz, ingest_day date, ingest_month date"
+)
 
 
-def current_versions(raw: DataFrame) -> DataFrame:
-    """The latest version of every line identity, when that version is valid.
-
-    A line is identified by (source_file, line_no, trimmed quoted_at).  Its
-    current version has the latest ``ingested_at``; among versions tied on it,
-    the greatest close text wins.  The choice is a max over a struct, computed
-    map-side, so re-sent lines never need a sort or a window.
-    """
-    versions = raw.withColumn("_day_text", F.trim("quoted_at"))
-    latest = versions.groupBy(*LINE_IDENTITY).agg(
-        F.max(F.struct("ingested_at", "close", "coin_id", "quoted_at")).alias("_v")
+def _best_versions(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    version = F.struct("ingested_at", "close", "coin_id", "quoted_at")
+    best = lines.groupBy(*IDENTITY, *extra_keys).agg(F.max(version).alias("_v"))
+    return best.select(
+        *IDENTITY,
+        *extra_keys,
+        F.col("_v.coin_id").alias("coin_id"),
+        F.col("_v.quoted_at").alias("quoted_at"),
+        F.col("_v.close").alias("close"),
+        F.col("_v.ingested_at").alias("ingested_at"),
     )
-    current = latest.select(
+
+
+def _with_identity(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("day_text", F.trim("quoted_at"))
+
+
+def valid_current(versions: DataFrame) -> DataFrame:
+    """Parse the current versions; identities whose current version is invalid give no row."""
+    current = versions.select(
         "source_file",
         "line_no",
-        F.col("_v.coin_id").alias("coin_id"),
-        quoted_timestamp(F.col("_v.quoted_at")).alias("quoted_ts"),
-        close_value(F.col("_v.close")).alias("close"),
-        F.col("_v.ingested_at").alias("ingested_at"),
+        "coin_id",
+        quoted_timestamp("quoted_at").alias("quoted_ts"),
+        close_value("close").alias("close"),
+        "ingested_at",
     )
     return current.where(F.col("quoted_ts").isNotNull() & F.col("close").isNotNull())
+
+
+def current_versions(raw: DataFrame) -> DataFrame:
+    """The latest valid version of every line identity, computed in one pass."""
+    return valid_current(_best_versions(_with_identity(raw)))
+
+
+def upsert_batches(spark: SparkSession, raw: DataFrame, table: str, days: Sequence) -> None:
+    """Store the best version per identity delivered on each of ``days``."""
+    if not days:
+        return
+    lines = _with_identity(incremental.batch_lines(spark, raw, days))
+    best = _best_versions(lines, ["ingest_day"])
+    incremental.rewrite_days(spark, table, VERSIONS_SCHEMA, best, days)
+
+
+def upsert_daily_batches(
+    spark: SparkSession, raw: DataFrame, table: str, days_per_job: int | None = None
+) -> None:
+    """Upsert every pending arrival day into the stored table, oldest first."""
+    todo = incremental.pending_days(spark, raw, table)
+    step = days_per_job or max(len(todo), 1)
+    for i in range(0, len(todo), step):
+        upsert_batches(spark, raw, table, todo[i : i + step])
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The stored table's current, valid version of every line."""
+    stored = incremental._read_or_empty(spark, table, VERSIONS_SCHEMA)
+    return valid_current(_best_versions(stored))

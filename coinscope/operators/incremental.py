@@ -61,43 +61,43 @@ def pending_days(spark: SparkSession, raw: DataFrame, table: str) -> list:
     return [r.ingest_day for r in todo.collect()]
 
 
-def apply_batches(
-    spark: SparkSession, raw: DataFrame, coins: DataFrame, table: str, days: Sequence
+def day_sets(spark: SparkSession, days: Sequence) -> tuple[DataFrame, DataFrame]:
+    """The arrival days of one job, and their months, as small tables.
+
+    One row per calendar day: bounded by the calendar, so they are broadcast
+    to the scans instead of shuffling the batch lines.
+    """
+    day_set = spark.createDataFrame([(d,) for d in sorted(set(days))], DONE_SCHEMA)
+    month_set = spark.createDataFrame(sorted({(d.replace(day=1),) for d in days}), "ingest_month date")
+    return day_set, month_set
+
+
+def rewrite_days(
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    new_rows: DataFrame,
+    days: Sequence,
 ) -> None:
-    """Apply the arrival batches of ``days`` (consecutive pending days) in one job."""
-    if not days:
-        return
+    """Replace the rows of ``days`` in a table partitioned by ``ingest_month``.
+
+    The partitions of the touched months are rewritten as their rows from
+    other days plus ``new_rows`` (which carry ``ingest_day``), then the days
+    are added to the done-log.  Running it again with the same rows leaves
+    the same table.
+    """
     checkpoint_root(spark)
-    first = min(days)
-    # One row per arrival day in this job: bounded by the calendar, so it is
-    # broadcast to the scan instead of shuffling the batch lines.
-    day_set = spark.createDataFrame([(d,) for d in sorted(set(days))], DONE_SCHEMA)
-    month_set = spark.createDataFrame(
-        sorted({(d.replace(day=1),) for d in days}), "ingest_month date"
-    )
-    batch = raw.withColumn("ingest_day", F.to_date("ingested_at")).join(
-        F.broadcast(day_set), "ingest_day", "left_semi"
-    )
-    keys = (
-        valid_price_lines(batch)
-        .select("coin_id", "quoted_ts", F.col("close_value").alias("close"), "ingested_at")
-        .groupBy(*PRICE_KEY)
-        .agg(F.min("ingested_at").alias("first_ingested_at"))
-        .withColumn("ingest_day", F.to_date("first_ingested_at"))
-    )
-    stored = _read_or_empty(spark, table, STORED_SCHEMA)
-    earlier = stored.where(F.col("ingest_day") < F.lit(first))
-    new = keys.join(earlier.select(*PRICE_KEY), PRICE_KEY, "left_anti").withColumn(
-        "date", F.to_date("quoted_ts")
-    )
-    columns = ["coin_id", "symbol", "quoted_ts", "date", "close", "first_ingested_at", "ingest_day"]
-    new_rows = attach_symbol(new, coins).select(*columns)
+    day_set, month_set = day_sets(spark, days)
+    stored = _read_or_empty(spark, table, schema)
+    columns = [c for c in new_rows.columns if c != "ingest_month"]
     kept = (
         stored.join(F.broadcast(month_set), "ingest_month", "left_semi")
         .join(F.broadcast(day_set), "ingest_day", "left_anti")
         .select(*columns)
     )
-    rows = new_rows.unionByName(kept).withColumn("ingest_month", F.trunc("ingest_day", "month"))
+    rows = new_rows.select(*columns).unionByName(kept).withColumn(
+        "ingest_month", F.trunc("ingest_day", "month")
+    )
     # Cut lineage before writing: the plan reads the partitions it overwrites.
     rows = rows.checkpoint(eager=True)
     (
@@ -110,6 +110,36 @@ def apply_batches(
     day_set.write.mode("append").parquet(f"{table}/_done")
 
 
+def batch_lines(spark: SparkSession, raw: DataFrame, days: Sequence) -> DataFrame:
+    """The raw lines that arrived on ``days``, with their ``ingest_day``."""
+    day_set, _ = day_sets(spark, days)
+    return raw.withColumn("ingest_day", F.to_date("ingested_at")).join(
+        F.broadcast(day_set), "ingest_day", "left_semi"
+    )
+
+
+def apply_batches(
+    spark: SparkSession, raw: DataFrame, coins: DataFrame, table: str, days: Sequence
+) -> None:
+    """Apply the arrival batches of ``days`` (pending days, in order) in one job."""
+    if not days:
+        return
+    first = min(days)
+    keys = (
+        valid_price_lines(batch_lines(spark, raw, days))
+        .select("coin_id", "quoted_ts", F.col("close_value").alias("close"), "ingested_at")
+        .groupBy(*PRICE_KEY)
+        .agg(F.min("ingested_at").alias("first_ingested_at"))
+        .withColumn("ingest_day", F.to_date("first_ingested_at"))
+    )
+    earlier = _read_or_empty(spark, table, STORED_SCHEMA).where(F.col("ingest_day") < F.lit(first))
+    new = keys.join(earlier.select(*PRICE_KEY), PRICE_KEY, "left_anti").withColumn(
+        "date", F.to_date("quoted_ts")
+    )
+    columns = ["coin_id", "symbol", "quoted_ts", "date", "close", "first_ingested_at", "ingest_day"]
+    rewrite_days(spark, table, STORED_SCHEMA, attach_symbol(new, coins).select(*columns), days)
+
+
 def merge_daily_batches(
     spark: SparkSession,
     raw: DataFrame,

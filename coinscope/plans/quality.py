@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.operators import cleaning, quality, timeseries, venues
+from coinscope.operators import cleaning, corrections, quality, timeseries, venues
 from coinscope.operators.cleaning import valid_price_lines
 from coinscope.operators.interpolate import interpolate_linear, span_grid
 from coinscope.plans import interest as interest_plans
 from coinscope.plans import prices as price_plans
 from coinscope.plans import regimes as regime_plans
-from coinscope.sources.tables import read_table
+from coinscope.session import new_work_path
 
 
 def bad_price_rows_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -158,8 +158,11 @@ def approx_monthly_close_quantiles(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def price_corrections_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Current version of each re-sent price line, kept when it is valid."""
-    from coinscope.operators.corrections import current_versions
-
-    return current_versions(price_plans.raw_prices(spark, base))
+def price_corrections_upsert(
+    spark: SparkSession, base: str, out_dir: str | None = None, days_per_job: int | None = None
+) -> DataFrame:
+    """Upsert daily arrival batches into a stored table by line identity and
+    return the current, valid version of every line."""
+    table = out_dir.rstrip("/") if out_dir else new_work_path(spark, "price-corrections")
+    corrections.upsert_daily_batches(spark, price_plans.raw_prices(spark, base), table, days_per_job)
+    return corrections.read_current(spark, table)

@@ -142,3 +142,30 @@ def test_missing_table_fails_unless_allowed(spark, tmp_path):
     empty = read_price_paths(spark, [str(tmp_path / "absent.parquet")], missing_ok=True)
     assert empty.count() == 0
     assert "ingested_at" in empty.columns
+
+
+def test_corrections_upsert_by_batches_equals_one_pass(spark):
+    from coinscope.operators import corrections
+
+    def line(n, day, close, arrived):
+        return ("a.csv", n, 1, None, None, day, None, None, None, close, None, None, "USD", arrived)
+
+    raw = spark.createDataFrame(
+        [
+            line(1, "2024-01-01", "10", dt.datetime(2024, 1, 2)),
+            line(1, "2024-01-01", "10.5", dt.datetime(2024, 1, 5)),  # correction replaces the close
+            line(2, "2024-01-02", "11", dt.datetime(2024, 1, 3)),
+            line(2, "2024-01-02", None, dt.datetime(2024, 1, 6)),  # corrected to nothing: no row
+            line(3, "2024-01-03", "12", dt.datetime(2024, 1, 4)),
+            line(3, "2024-01-03", "13", dt.datetime(2024, 1, 4)),  # tie on arrival: greatest text wins
+        ],
+        RAW_SCHEMA,
+    )
+    table = _table(spark)
+    days = incremental.pending_days(spark, raw, table)
+    corrections.upsert_batches(spark, raw, table, days[:2])
+    corrections.upsert_batches(spark, raw, table, days[1:2])  # the same batch again
+    corrections.upsert_daily_batches(spark, raw, table, days_per_job=1)
+    got = sorted((r.line_no, r.close) for r in corrections.read_current(spark, table).collect())
+    assert got == [(1, 10.5), (3, 13.0)]
+    assert got == sorted((r.line_no, r.close) for r in corrections.current_versions(raw).collect())
