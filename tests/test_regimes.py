@@ -157,3 +157,13 @@ def test_fixed_start_rounds_count_the_last_round():
     assert list(assign) == [0, 0, 1, 1]
     assert rounds == 2
     assert pytest.approx(0.0) == 0.0
+
+
+def test_market_regimes_laws_on_odd_rows(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no table copy with odd rows")
+    _check_laws(plans.market_regimes(spark, odd).collect())
+    _check_laws(plans.month_start_regimes(spark, odd).collect())
