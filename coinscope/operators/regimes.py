@@ -216,7 +216,7 @@ STABILITY_SCHEMA = "coin_id bigint, variant string, points bigint, ari double, s
 
 
 def regime_stability(
-    features: DataFrame, k: int = DEFAULT_K, seeds=(1, 2, 3, 4, 5), partitionings=(1, 3, 7)
+    features: DataFrame, k: int = DEFAULT_K, seeds=(1, 2, 3, 4, 5), partitionings=(3, 7, 16)
 ) -> DataFrame:
     """How much assignments change across seeds and across data partitionings.
 

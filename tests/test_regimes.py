@@ -167,3 +167,26 @@ def test_market_regimes_laws_on_odd_rows(spark, data_root):
         pytest.skip("no table copy with odd rows")
     _check_laws(plans.market_regimes(spark, odd).collect())
     _check_laws(plans.month_start_regimes(spark, odd).collect())
+
+
+def test_spark_ml_fit_of_one_series(spark):
+    from coinscope.operators.spark_kmeans import fit_series_regimes
+
+    rows = []
+    for c, (px, it) in enumerate([(10.0, 5.0), (1000.0, 20.0), (5000.0, 60.0), (20000.0, 95.0)]):
+        for i in range(10):
+            rows.append((dt.date(2010 + c, 1 + i, 1), px + i, it + (i % 3), c))
+    rows.append((dt.date(2020, 1, 1), None, 5.0, -1))  # a missing feature is dropped, not fatal
+    df = spark.createDataFrame(rows, "month date, avg_close double, interest double, planted int")
+    model, labelled = fit_series_regimes(df)
+    got = labelled.collect()
+    assert len(got) == 40
+    # Every month sits with the nearest renumbered centre, numbered by ascending price.
+    centres = sorted(tuple(c) for c in model.clusterCenters())
+    for r in got:
+        d = [(r.avg_close - cx) ** 2 + (r.interest - cy) ** 2 for cx, cy in centres]
+        assert d[r.cluster] == min(d)
+    if len(centres) == 4:
+        assert {r.regime for r in got} == set(REGIME_NAMES)
+    empty_model, empty = fit_series_regimes(df.where("planted = 99"))
+    assert empty_model is None and empty.count() == 0
