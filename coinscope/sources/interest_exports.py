@@ -20,7 +20,7 @@ EXPORT_SCHEMA = "period string, token string"
 HEADER_FIRST_FIELD = "Month"
 # Second header field: "<term>: (<geo>)".  The greedy first group ends at the
 # last ": (", and the second group runs to the final ")".
-HEADER_PATTERN = r"^(.*): \((.*)\)$"
+HEADER_PATTERN = r"^(.*): \((.*)\)[^)]*$"
 
 
 def scan_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -169,3 +169,20 @@ def test_corrections_upsert_by_batches_equals_one_pass(spark):
     got = sorted((r.line_no, r.close) for r in corrections.read_current(spark, table).collect())
     assert got == [(1, 10.5), (3, 13.0)]
     assert got == sorted((r.line_no, r.close) for r in corrections.current_versions(raw).collect())
+
+
+def test_only_missing_paths_give_typed_empty_reports(spark, tmp_path):
+    from coinscope.operators.cleaning import CLEAN_PRICE_COLUMNS
+    from coinscope.operators.timeseries import monthly_mean_price
+    from coinscope.plans.prices import optional_source
+
+    base = str(tmp_path)
+    df = optional_source(spark, base, extra_paths=[str(tmp_path / "also-absent.parquet")])
+    assert df.columns == CLEAN_PRICE_COLUMNS
+    assert dict(df.dtypes) == {
+        "coin_id": "bigint", "symbol": "string", "quoted_ts": "timestamp_ntz", "date": "date", "close": "double",
+    }
+    assert df.count() == 0
+    assert monthly_mean_price(df).count() == 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        optional_source(spark, base, missing_ok=False).count()
