@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Outcomes of size checks, keyed by the lookup's plan and its input files.
+# Rewriting a table produces new file names, so a changed table is checked again.
+_checked: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
-    when the table turns out to be large.
+    when the table turns out to be large.  The outcome is remembered for the
+    same plan over the same files.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = None
+    files = tuple(sorted(df.inputFiles()))
+    if files:
+        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
+    if key is not None and key in _checked:
+        return _checked[key]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _checked[key] = fits
+    return fits
 
 
 def join_lookup(

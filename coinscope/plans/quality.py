@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.operators import cleaning, corrections, quality, timeseries, venues
+from coinscope.functions.parsing import is_valid_close, is_valid_quote_day, period_month
 from coinscope.operators.cleaning import valid_price_lines
 from coinscope.operators.interpolate import interpolate_linear, span_grid
 from coinscope.plans import interest as interest_plans
@@ -101,25 +102,32 @@ def coin_coverage_summary(spark: SparkSession, base: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts at each stage of the analysis as one seven-row table.
 
-    All counts are computed in one Spark job: each stage contributes one
-    partial count and the union is summed.
+    Stages that share an input are counted in one pass: raw and valid price
+    lines in one scan, clean rows and their months in one aggregation over
+    the distinct keys, raw and clean interest lines in one scan.
     """
     raw = price_plans.raw_prices(spark, base)
+    valid = is_valid_quote_day("quoted_at") & is_valid_close("close")
+    lines = raw.agg(
+        F.count(F.lit(1)).alias("raw_price_lines"), F.count_if(valid).alias("valid_price_lines")
+    )
+    distinct = price_plans.prices(spark, base)
+    clean = distinct.agg(
+        F.count(F.lit(1)).alias("clean_prices"),
+        F.count_distinct("coin_id", F.trunc("date", "month")).alias("monthly_prices"),
+    )
     raw_interest = interest_plans.raw_interest(spark, base)
-    stages = [
-        ("raw_price_lines", raw),
-        ("valid_price_lines", valid_price_lines(raw)),
-        ("clean_prices", price_plans.clean_prices(spark, base)),
-        ("monthly_prices", price_plans.monthly_mean_price(spark, base)),
-        ("raw_interest_lines", raw_interest),
-        ("clean_interest", interest_plans.clean_interest(spark, base)),
-        ("joined_months", regime_plans.feature_vectors(spark, base)),
-    ]
-    counts = None
-    for name, df in stages:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    interest = raw_interest.agg(
+        F.count(F.lit(1)).alias("raw_interest_lines"),
+        F.count_if(period_month("period").isNotNull()).alias("clean_interest"),
+    )
+    joined = regime_plans.feature_vectors(spark, base).agg(F.count(F.lit(1)).alias("joined_months"))
+    out = None
+    for counts in (lines, clean, interest, joined):
+        pairs = ", ".join(f"'{c}', `{c}`" for c in counts.columns)
+        rows = counts.selectExpr(f"stack({len(counts.columns)}, {pairs}) AS (stage, rows)")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def approx_daily_active_coins(spark: SparkSession, base: str) -> DataFrame:
