@@ -3,7 +3,8 @@
     spark-submit -m coinscope <job> <base_dir> <output_path>
     python -m coinscope <job> <base_dir> <output_path>
 
-``base_dir`` holds the raw tables (``<name>.parquet``).
+``base_dir`` holds the raw tables (``<name>.parquet``).  The output path must
+not exist yet.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"coinscope-{args.job}").getOrCreate()
     apply_recommended_conf(spark)
-    JOBS[args.job](spark, args.base_dir).write.mode("overwrite").parquet(args.output)
+    JOBS[args.job](spark, args.base_dir).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -5,9 +5,10 @@ current version has the latest ``ingested_at``; among versions tied on it,
 the greatest close text wins.
 
 The stored table is merge-on-read: each daily arrival batch stores, per line
-identity, the best version it delivered, in a partition of its arrival month
-(rewritten, never appended, so a rerun leaves the same table).  Reading
-keeps the best stored version of each identity.  Both choices are a max over
+identity, the best version it delivered, as a new version of its arrival-day
+slice (see :mod:`coinscope.operators.versioned`; a rerun replaces the slice,
+nothing is appended twice or deleted).  Reading keeps the best stored
+version of each identity.  Both choices are a max over
 a struct, computed map-side, so a line re-sent many times never needs a sort
 or a window.
 """
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.functions.parsing import close_value, quoted_timestamp
-from coinscope.operators import incremental
+from coinscope.operators import incremental, versioned
 
 IDENTITY = ["source_file", "line_no", "day_text"]
 VERSIONS_SCHEMA = (
     "source_file string, line_no bigint, day_text string, coin_id bigint, quoted_at string, "
-    "close string, ingested_at timestamp_ntz, ingest_day date, ingest_month date"
+    "close string, ingested_at timestamp_ntz, ingest_day date"
 )
 
 
@@ -70,7 +71,9 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, table: str, days: Sequen
         return
     lines = _with_identity(incremental.batch_lines(spark, raw, days))
     best = _best_versions(lines, ["ingest_day"])
-    incremental.rewrite_days(spark, table, VERSIONS_SCHEMA, best, days)
+    versioned.write_version(
+        spark, table, best, incremental.SLICE, slices=incremental.day_set(spark, days)
+    )
 
 
 def upsert_daily_batches(
@@ -85,5 +88,7 @@ def upsert_daily_batches(
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The stored table's current, valid version of every line."""
-    stored = incremental._read_or_empty(spark, table, VERSIONS_SCHEMA)
+    stored = versioned.read_current(
+        spark, table, VERSIONS_SCHEMA, incremental.SLICE, incremental.DAY_SCHEMA
+    )
     return valid_current(_best_versions(stored))

@@ -1,53 +1,42 @@
 """Incremental maintenance of the clean price table from daily arrival batches.
 
 Every stored row carries ``ingest_day``, the arrival day of the batch that
-first delivered its key, and the table is partitioned by the month of that
-day.  Applying the batch of day D:
+first delivered its key.  Applying the batch of day D:
 
 1. clean the lines that arrived on D;
 2. drop keys already stored under an earlier ``ingest_day``;
-3. rewrite the partition of D's month as its rows from other days plus the
-   new rows (dynamic partition overwrite).
+3. store the remaining rows as a new version of the slice ``ingest_day = D``
+   (see :mod:`coinscope.operators.versioned`).
 
-Step 3 replaces the rows of D rather than appending them, so applying a
+Step 3 replaces day D's rows rather than adding to them, so applying a
 batch twice, or again after a stop in the middle of it, leaves the same
-table.  A done-log records finished days; a restarted run skips them.
-Several pending days can be applied in one Spark job: a key then goes to the
-earliest of those days on which it arrived, exactly as if the days had been
-applied one by one.  Monthly partitions keep the number of files bounded by
-the calendar rather than by the number of arrival days.
+table, and nothing is deleted.  The commit log doubles as the record of
+finished days: a restarted run skips them.  Several pending days can be
+applied in one Spark job: a key then goes to the earliest of those days on
+which it arrived, exactly as if the days had been applied one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinscope.operators import versioned
 from coinscope.operators.cleaning import PRICE_KEY, attach_symbol, valid_price_lines
-from coinscope.session import checkpoint_root
 
 STORED_SCHEMA = (
     "coin_id bigint, symbol string, quoted_ts timestamp_ntz, date date, close double, "
     "first_ingested_at timestamp_ntz, ingest_day date, ingest_month date"
 )
-DONE_SCHEMA = "ingest_day date"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+DAY_SCHEMA = "ingest_day date"
+SLICE = ["ingest_day"]
 
 
 def done_days(spark: SparkSession, table: str) -> DataFrame:
     """Arrival days already applied to the table at ``table``."""
-    return _read_or_empty(spark, f"{table}/_done", DONE_SCHEMA)
+    return versioned.committed_slices(spark, table, DAY_SCHEMA).select("ingest_day").distinct()
 
 
 def pending_days(spark: SparkSession, raw: DataFrame, table: str) -> list:
@@ -61,61 +50,26 @@ def pending_days(spark: SparkSession, raw: DataFrame, table: str) -> list:
     return [r.ingest_day for r in todo.collect()]
 
 
-def day_sets(spark: SparkSession, days: Sequence) -> tuple[DataFrame, DataFrame]:
-    """The arrival days of one job, and their months, as small tables.
+def day_set(spark: SparkSession, days: Sequence) -> DataFrame:
+    """The arrival days of one job as a small table (one row per calendar day)."""
+    return spark.createDataFrame([(d,) for d in sorted(set(days))], DAY_SCHEMA)
 
-    One row per calendar day: bounded by the calendar, so they are broadcast
-    to the scans instead of shuffling the batch lines.
-    """
-    day_set = spark.createDataFrame([(d,) for d in sorted(set(days))], DONE_SCHEMA)
-    month_set = spark.createDataFrame(sorted({(d.replace(day=1),) for d in days}), "ingest_month date")
-    return day_set, month_set
 
+def batch_lines(spark: SparkSession, raw: DataFrame, days: Sequence) -> DataFrame:
+    """The raw lines that arrived on ``days``, with their ``ingest_day``.
 
-def rewrite_days(
-    spark: SparkSession,
-    table: str,
-    schema: str,
-    new_rows: DataFrame,
-    days: Sequence,
-) -> None:
-    """Replace the rows of ``days`` in a table partitioned by ``ingest_month``.
-
-    The partitions of the touched months are rewritten as their rows from
-    other days plus ``new_rows`` (which carry ``ingest_day``), then the days
-    are added to the done-log.  Running it again with the same rows leaves
-    the same table.
+    The day table is bounded by the calendar, so it is broadcast to the scan
+    instead of shuffling the batch lines.
     """
-    checkpoint_root(spark)
-    day_set, month_set = day_sets(spark, days)
-    stored = _read_or_empty(spark, table, schema)
-    columns = [c for c in new_rows.columns if c != "ingest_month"]
-    kept = (
-        stored.join(F.broadcast(month_set), "ingest_month", "left_semi")
-        .join(F.broadcast(day_set), "ingest_day", "left_anti")
-        .select(*columns)
-    )
-    rows = new_rows.select(*columns).unionByName(kept).withColumn(
-        "ingest_month", F.trunc("ingest_day", "month")
-    )
-    # Cut lineage before writing: the plan reads the partitions it overwrites.
-    rows = rows.checkpoint(eager=True)
-    (
-        rows.hint("rebalance", "ingest_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_month")
-        .parquet(table)
+    return raw.withColumn("ingest_day", F.to_date("ingested_at")).join(
+        F.broadcast(day_set(spark, days)), "ingest_day", "left_semi"
     )
-    day_set.write.mode("append").parquet(f"{table}/_done")
 
 
-def batch_lines(spark: SparkSession, raw: DataFrame, days: Sequence) -> DataFrame:
-    """The raw lines that arrived on ``days``, with their ``ingest_day``."""
-    day_set, _ = day_sets(spark, days)
-    return raw.withColumn("ingest_day", F.to_date("ingested_at")).join(
-        F.broadcast(day_set), "ingest_day", "left_semi"
-    )
+def read_stored(spark: SparkSession, table: str, keep_days: bool = False) -> DataFrame:
+    """The current clean price table: coin_id, symbol, quoted_ts, date, close, first_ingested_at."""
+    rows = versioned.read_current(spark, table, STORED_SCHEMA, SLICE, DAY_SCHEMA)
+    return rows.drop("ingest_month") if keep_days else rows.drop("ingest_day", "ingest_month")
 
 
 def apply_batches(
@@ -132,12 +86,19 @@ def apply_batches(
         .agg(F.min("ingested_at").alias("first_ingested_at"))
         .withColumn("ingest_day", F.to_date("first_ingested_at"))
     )
-    earlier = _read_or_empty(spark, table, STORED_SCHEMA).where(F.col("ingest_day") < F.lit(first))
+    earlier = read_stored(spark, table, keep_days=True).where(F.col("ingest_day") < F.lit(first))
     new = keys.join(earlier.select(*PRICE_KEY), PRICE_KEY, "left_anti").withColumn(
         "date", F.to_date("quoted_ts")
     )
-    columns = ["coin_id", "symbol", "quoted_ts", "date", "close", "first_ingested_at", "ingest_day"]
-    rewrite_days(spark, table, STORED_SCHEMA, attach_symbol(new, coins).select(*columns), days)
+    rows = (
+        attach_symbol(new, coins)
+        .select("coin_id", "symbol", "quoted_ts", "date", "close", "first_ingested_at", "ingest_day")
+        .withColumn("ingest_month", F.trunc("ingest_day", "month"))
+        .hint("rebalance", "ingest_month")
+    )
+    versioned.write_version(
+        spark, table, rows, SLICE, slices=day_set(spark, days), partition_cols=("ingest_month",)
+    )
 
 
 def merge_daily_batches(
@@ -155,7 +116,3 @@ def merge_daily_batches(
     step = days_per_job or max(len(todo), 1)
     for i in range(0, len(todo), step):
         apply_batches(spark, raw, coins, table, todo[i : i + step])
-
-
-def read_stored(spark: SparkSession, table: str) -> DataFrame:
-    return _read_or_empty(spark, table, STORED_SCHEMA).drop("ingest_day", "ingest_month")

@@ -1,0 +1,120 @@
+"""Tables that are replaced slice by slice without deleting files.
+
+Reruns must replace earlier output rather than add to it, and a job must be
+able to stop at any point.  Instead of overwriting folders, every write goes
+to a new version folder, and a commit log records which slices (arrival
+days, partitions, micro-batches, a whole run) that version replaces:
+
+    <root>/data/version=<v>/...      rows of version v
+    <root>/_log/version=<v>/...      the slice keys that version v covers
+
+The log entry is written after the data, so a version whose write stopped
+part way is never read.  A reader keeps, for every slice, the rows of the
+latest committed version that covers it.  Nothing is ever deleted; old
+versions can be removed by a retention job once no reader needs them.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from coinscope.operators.joins import join_lookup
+
+VERSION = "version"
+
+
+def new_version() -> int:
+    """A version number that grows with time (microseconds), unique per write."""
+    return int(time.time() * 1_000_000) * 1000 + uuid.uuid4().int % 1000
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_version(
+    spark: SparkSession,
+    root: str,
+    rows: DataFrame,
+    slice_cols: Sequence[str],
+    slices: DataFrame | None = None,
+    partition_cols: Sequence[str] = (),
+) -> int:
+    """Write ``rows`` as a new version replacing ``slices`` (default: the slices present in ``rows``).
+
+    Slices are given explicitly when a replaced slice may end up with no
+    rows.  Returns the version number.
+    """
+    root = root.rstrip("/")
+    version = new_version()
+    writer = rows.write.mode("errorifexists")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(f"{root}/data/{VERSION}={version}")
+    covered = slices if slices is not None else rows.select(*slice_cols).distinct()
+    if not slice_cols:
+        covered = spark.range(1).select(F.lit(True).alias("_whole"))
+    covered.write.mode("errorifexists").parquet(f"{root}/_log/{VERSION}={version}")
+    return version
+
+
+def committed_slices(spark: SparkSession, root: str, slice_schema: str) -> DataFrame:
+    """Every (slice, version) pair recorded in the commit log."""
+    log = f"{root.rstrip('/')}/_log"
+    schema = f"{slice_schema}, {VERSION} long" if slice_schema else f"_whole boolean, {VERSION} long"
+    if not _exists(spark, log):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(log)
+
+
+def latest_slices(spark: SparkSession, root: str, slice_cols: Sequence[str], slice_schema: str) -> DataFrame:
+    """The latest committed version of every slice: one row per slice."""
+    log = committed_slices(spark, root, slice_schema)
+    keys = list(slice_cols) or ["_whole"]
+    return log.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+
+
+def read_current(
+    spark: SparkSession,
+    root: str,
+    data_schema: str | T.StructType,
+    slice_cols: Sequence[str],
+    slice_schema: str,
+) -> DataFrame:
+    """The table's current rows: for each slice, those of its latest committed version.
+
+    The latest-version table has one row per slice (a day, a partition, a
+    micro-batch), so it is small next to the data; it is broadcast to the
+    scan after a size check.
+    """
+    root = root.rstrip("/")
+    if isinstance(data_schema, str):
+        data_schema = T._parse_datatype_string(data_schema)
+    with_version = T.StructType(list(data_schema.fields) + [T.StructField(VERSION, T.LongType())])
+    latest = latest_slices(spark, root, slice_cols, slice_schema)
+    data_path = f"{root}/data"
+    if not _exists(spark, data_path):
+        return spark.createDataFrame([], data_schema)
+    try:
+        data = spark.read.schema(with_version).parquet(data_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], data_schema)
+    if not slice_cols:
+        kept = join_lookup(data, latest.select(VERSION), VERSION, "left_semi")
+    else:
+        cond = F.col(f"d.{VERSION}") == F.col(f"l.{VERSION}")
+        for c in slice_cols:
+            cond = cond & F.col(f"d.{c}").eqNullSafe(F.col(f"l.{c}"))
+        kept = join_lookup(data.alias("d"), latest.alias("l"), cond, "left_semi")
+    return kept.drop(VERSION)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.operators import cleaning, interest, regimes, survey, timeseries
+from coinscope.operators import cleaning, interest, regimes, survey, timeseries, versioned
 from coinscope.operators.cleaning import attach_symbol
 from coinscope.plans.regimes import DEFAULT_GEO, join_price_interest
 from coinscope.plans.survey import DEFAULT_END, DEFAULT_START
@@ -27,13 +27,21 @@ REPORT_OUTPUTS = (
 
 
 def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table.
+    """Store ``df`` as the new version of the table at ``path`` and return it.
 
     Later outputs read the stored table, so every step runs once per run and
     the lineage of the next step starts at the files just written.
     """
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    versioned.write_version(spark, path, df, [])
+    return report_table(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1], df.schema)
+
+
+def report_table(spark: SparkSession, out_dir: str, name: str, schema=None) -> DataFrame:
+    """The latest complete version of report table ``name`` below ``out_dir``."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    if schema is None:
+        schema = spark.read.parquet(f"{path}/data").drop(versioned.VERSION).schema
+    return versioned.read_current(spark, path, schema, [], "")
 
 
 def run_market_report(
@@ -47,8 +55,9 @@ def run_market_report(
 ) -> DataFrame:
     """Run the whole analysis from the raw tables and write the ten report tables.
 
-    Each output replaces its previous version, so a run started again after a
-    stop ends with every output complete and no row twice.  The regime model
+    Each output is stored as a new version that replaces the previous one
+    (nothing is deleted), so a run started again after a stop ends with every
+    output complete and no row twice.  The regime model
     is fitted once; sizes, profile and map are computed from the stored
     assignments and agree with them.  Missing or unreadable inputs fail the
     run.  Returns one row per output with the number of rows written.
@@ -88,7 +97,7 @@ def run_market_report(
 
     counts = None
     for name in REPORT_OUTPUTS:
-        one = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        one = report_table(spark, out, name).agg(F.count(F.lit(1)).alias("row_count"))
         one = one.select(F.lit(name).alias("output"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.operators import incremental
+from coinscope.operators import incremental, versioned
 from coinscope.operators.cleaning import clean_prices as clean_price_rows
 from coinscope.operators.regimes import DEFAULT_K, regime_centroids
 from coinscope.plans import interest as interest_plans
@@ -40,32 +40,35 @@ def clean_prices_incremental(
 
 
 PARTITIONED_SCHEMA = "coin_id bigint, quoted_ts timestamp_ntz, date date, close double, symbol string, year int"
+PARTITION_SLICE = ["symbol", "year"]
+PARTITION_SLICE_SCHEMA = "symbol string, year int"
 
 
-def write_partitioned_prices(clean: DataFrame, path: str) -> None:
-    """Write clean prices partitioned by symbol and year.
+def write_partitioned_prices(spark: SparkSession, clean: DataFrame, path: str) -> None:
+    """Write clean prices partitioned by symbol and year, as a new table version.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by few tasks while adaptive execution splits a partition that
-    holds a very large share of all rows (a dominant coin).  Only the
-    partitions present in ``clean`` are replaced on a rerun.
+    holds a very large share of all rows (a dominant coin).  The version
+    replaces exactly the (symbol, year) partitions it contains; other
+    partitions keep their earlier rows.
     """
-    (
-        clean.withColumn("year", F.year("date"))
-        .hint("rebalance", "symbol", "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol", "year")
-        .parquet(path)
+    rows = clean.withColumn("year", F.year("date")).hint("rebalance", "symbol", "year")
+    versioned.write_version(spark, path, rows, PARTITION_SLICE, partition_cols=PARTITION_SLICE)
+
+
+def read_partitioned_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The current partitioned price table; filters on symbol and year prune its folders."""
+    return versioned.read_current(
+        spark, path, PARTITIONED_SCHEMA, PARTITION_SLICE, PARTITION_SLICE_SCHEMA
     )
 
 
 def price_partitioned_write(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Store clean prices by symbol and year; return one row per written partition."""
+    """Store clean prices by symbol and year; return one row per stored partition."""
     path = _out(spark, out_dir, "prices-by-symbol-year")
-    write_partitioned_prices(price_plans.clean_prices(spark, base), path)
-    stored = spark.read.schema(PARTITIONED_SCHEMA).parquet(path)
-    return stored.groupBy("symbol", "year").agg(
+    write_partitioned_prices(spark, price_plans.clean_prices(spark, base), path)
+    return read_partitioned_prices(spark, path).groupBy("symbol", "year").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("coin_id").alias("coins")
     )
 
@@ -98,10 +101,19 @@ CENTROID_SCHEMA = "coin_id bigint, cluster int, centre_price double, centre_inte
 
 
 def store_regime_centroids(spark: SparkSession, base: str, path: str, k: int = DEFAULT_K) -> DataFrame:
-    """Fit the regime model of every coin and store its centres at ``path``."""
+    """Fit the regime model of every coin and store its centres at ``path``.
+
+    Each fit is stored as a new version of the whole table; readers see the
+    latest complete one.
+    """
     centroids = regime_centroids(regime_plans.market_regimes(spark, base, k=k))
-    centroids.write.mode("overwrite").parquet(path)
-    return spark.read.schema(CENTROID_SCHEMA).parquet(path)
+    versioned.write_version(spark, path, centroids, [])
+    return read_regime_centroids(spark, path)
+
+
+def read_regime_centroids(spark: SparkSession, path: str) -> DataFrame:
+    """The centres of the latest stored fit."""
+    return versioned.read_current(spark, path, CENTROID_SCHEMA, [], "")
 
 
 def regime_centroids_stored(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -113,7 +125,7 @@ def regime_stream_assign(
     spark: SparkSession, months: DataFrame, centroids_path: str, out_dir: str
 ) -> DataFrame:
     """Label a stream of coin-months with the nearest stored regime centre."""
-    centroids = spark.read.schema(CENTROID_SCHEMA).parquet(centroids_path)
+    centroids = read_regime_centroids(spark, centroids_path)
     streams.run_regime_stream_assign(months, centroids, f"{out_dir}/rows", f"{out_dir}/checkpoint")
     return spark.read.schema("coin_id bigint, month date, cluster int, regime string").parquet(
         f"{out_dir}/rows"

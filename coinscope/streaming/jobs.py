@@ -94,7 +94,8 @@ def run_monthly_price_stream(lines: DataFrame, out_path: str, checkpoint: str, g
     """Keep (coin, month) sums and counts of distinct counted keys up to date.
 
     The aggregate runs in update mode; every micro-batch writes the changed
-    (coin, month) rows under its batch id, so replays overwrite themselves.
+    (coin, month) rows as a new version of its batch, so a replay replaces its
+    earlier attempt.
     """
     counted = counted_monthly_lines(lines, grace_days).dropDuplicates(["coin_id", "quoted_ts", "close"])
     agg = counted.groupBy("coin_id", "month").agg(

@@ -1,10 +1,10 @@
 """Idempotent micro-batch sinks.
 
-``write_batch_version`` stores the rows a micro-batch emits under its batch
-id, overwriting any earlier attempt of the same batch, so a batch replayed
-after a failure never duplicates rows.  ``latest_versions`` reads the table
-back as its current state: for every key, the rows of the last batch that
-emitted that key.
+``write_batch_version`` stores the rows a micro-batch emits as a new version
+of that batch's slice (see :mod:`coinscope.operators.versioned`), so a batch
+replayed after a failure replaces its earlier attempt instead of adding to
+it, and nothing is deleted.  ``latest_versions`` reads the table back as its
+current state: for every key, the rows of the last batch that emitted it.
 """
 
 from __future__ import annotations
@@ -14,25 +14,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinscope.operators import versioned
+
 BATCH_COLUMN = "batch_id"
+BATCH_SCHEMA = f"{BATCH_COLUMN} long"
 
 
 def write_batch_version(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=<id>``, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    """Store one micro-batch's rows as the current version of its batch slice."""
+    spark = df.sparkSession
+    rows = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+    slices = spark.createDataFrame([(int(batch_id),)], BATCH_SCHEMA)
+    versioned.write_version(spark, path, rows, [BATCH_COLUMN], slices=slices)
 
 
 def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Current rows per key: those of the highest batch id that emitted the key."""
-    try:
-        versions = spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    rows = versioned.read_current(
+        spark, path, f"{schema}, {BATCH_SCHEMA}", [BATCH_COLUMN], BATCH_SCHEMA
+    )
     w = Window.partitionBy(*keys)
     return (
-        versions.withColumn("_last", F.max(BATCH_COLUMN).over(w))
+        rows.withColumn("_last", F.max(BATCH_COLUMN).over(w))
         .where(F.col(BATCH_COLUMN) == F.col("_last"))
         .drop("_last", BATCH_COLUMN)
     )

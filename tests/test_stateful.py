@@ -111,7 +111,7 @@ def test_partitioned_write_reads_back_clean_prices(spark, sf_small):
 
     out = f"{checkpoint_root(spark)}/test-partitioned-{uuid.uuid4().hex}"
     parts = stateful.price_partitioned_write(spark, sf_small, out_dir=out)
-    stored = spark.read.parquet(out)
+    stored = stateful.read_partitioned_prices(spark, out)
     want = clean_job(spark, sf_small)
     cols = ["coin_id", "quoted_ts", "date", "close", "symbol"]
     assert stored.select(*cols).exceptAll(want.select(*cols)).count() == 0
@@ -119,7 +119,15 @@ def test_partitioned_write_reads_back_clean_prices(spark, sf_small):
     assert parts.agg(F.sum("rows")).first()[0] == want.count()
     # A rerun replaces its partitions instead of adding to them.
     stateful.price_partitioned_write(spark, sf_small, out_dir=out)
-    assert spark.read.parquet(out).count() == want.count()
+    assert stateful.read_partitioned_prices(spark, out).count() == want.count()
+    # A later write of one partition replaces that partition only.
+    one = want.where(F.col("symbol") == want.first().symbol).limit(3)
+    stateful.write_partitioned_prices(spark, one, out)
+    again = stateful.read_partitioned_prices(spark, out)
+    year = one.select(F.year("date")).first()[0]
+    sym = one.first().symbol
+    assert again.where((F.col("symbol") == sym) & (F.col("year") == year)).count() == one.where(F.year("date") == year).count()
+    assert again.where(F.col("symbol") != sym).count() == want.where(F.col("symbol") != sym).count()
 
 
 def test_report_run_is_rerunnable(spark, sf_small):
