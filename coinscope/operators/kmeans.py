@@ -242,12 +242,12 @@ def seed_stability_group(k: int, seeds: tuple[int, ...], max_rounds: int = 1000)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         points = pdf[["avg_close", "interest"]].to_numpy(dtype=float)
-        reference, _ = fit_regimes(points, k)
+        baseline, _ = fit_regimes(points, k)
         out = []
         for seed in seeds:
             assign, _, _ = lloyd(points, seeded_start_centres(points, k, seed), max_rounds)
-            same = float(np.mean(_relabel(points, assign) == reference))
-            out.append((f"seed={seed}", adjusted_rand_index(reference, assign), same))
+            same = float(np.mean(_relabel(points, assign) == baseline))
+            out.append((f"seed={seed}", adjusted_rand_index(baseline, assign), same))
         return pd.DataFrame(
             {
                 "coin_id": np.int64(pdf["coin_id"].iloc[0]),

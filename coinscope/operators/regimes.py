@@ -231,7 +231,7 @@ def regime_stability(
     seeded = base.groupBy("coin_id").applyInPandas(
         seed_stability_group(k, tuple(seeds)), STABILITY_SCHEMA
     )
-    reference = assign_regimes(base, k).select(
+    baseline = assign_regimes(base, k).select(
         "coin_id", "month", "avg_close", "interest", F.col("cluster").alias("_ref")
     ).distinct()
     frames = [seeded]
@@ -239,7 +239,7 @@ def regime_stability(
         other = assign_regimes(base.repartition(n), k).select(
             "coin_id", "month", "avg_close", "interest", "cluster"
         ).distinct()
-        compared = reference.join(other, ["coin_id", "month", "avg_close", "interest"])
+        compared = baseline.join(other, ["coin_id", "month", "avg_close", "interest"])
         agreement = compared.groupBy("coin_id").agg(
             F.count(F.lit(1)).alias("points"),
             F.avg((F.col("_ref") == F.col("cluster")).cast("double")).alias("same_label_share"),

@@ -12,6 +12,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> DuckDB SQL text, for every job that has a SQL statement."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -1,14 +1,14 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB."""
+"""Each job with a SQL statement of its result returns the same rows as DuckDB runs."""
 
 import datetime as dt
 
 import pytest
 
 from coinscope.jobs import JOBS
-from coinscope.plans.sql import reference_sql
+from coinscope.plans.sql import sql_statements
 from tests.compare import duckdb_result, rows_match
 
-SQL = reference_sql()
+SQL = sql_statements()
 
 
 def _plain(v):
@@ -18,17 +18,17 @@ def _plain(v):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf_mid, name):
+def test_job_matches_sql_statements(spark, sf_mid, name):
     df = JOBS[name](spark, sf_mid)
     got = [tuple(_plain(v) for v in r) for r in df.collect()]
     cols, want = duckdb_result(sf_mid, SQL[name])
-    assert cols == df.columns, f"{name}: columns {df.columns} vs reference {cols}"
+    assert cols == df.columns, f"{name}: columns {df.columns} vs SQL {cols}"
     ok, why = rows_match(got, want)
     assert ok, f"{name}: {why}"
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_sql_statements_on_odd_rows(spark, data_root, name):
     """The same comparison on tables with NULLs, repeated rows and repeated keys."""
     import os
 
