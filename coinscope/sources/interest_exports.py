@@ -33,7 +33,7 @@ def scan_exports(spark: SparkSession, root: str) -> DataFrame:
         .option("escape", "\"")
         .csv(root)
         .select(
-            relative_source(F.col("_metadata.file_path"), root).alias("export_file"),
+            relative_source(spark, F.col("_metadata.file_path"), root).alias("export_file"),
             "period",
             "token",
         )

@@ -194,3 +194,28 @@ def test_only_missing_paths_give_typed_empty_reports(spark, tmp_path):
     assert monthly_mean_price(df).count() == 0
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         optional_source(spark, base, missing_ok=False).count()
+
+
+def test_file_tree_scan_with_odd_names(spark, tmp_path):
+    """Nested folders, spaces, parentheses, '+' and a file with another header."""
+    from coinscope.plans.files import price_file_report, price_layout_report
+
+    root = tmp_path / "tree"
+    (root / "feed one" / "Venue (X)+1").mkdir(parents=True)
+    (root / "boards").mkdir()
+    (root / "feed one" / "Venue (X)+1" / "coin a.csv").write_text(
+        "Date,Open,High,Low,Close,Volume,Currency\n2024-01-01,1,2,0.5,1.5,10,USD\n2024-01-02,1,2,0.5,NaN,10,USD\n"
+    )
+    (root / "feed one" / "coin_b.csv").write_text(
+        "SNo,Name,Symbol,Date,High,Low,Open,Close,Volume,Marketcap\n"
+        '1,"Coin, B",BBB,2024-01-01 23:59:59,2,1,1,1.5,10,100\n'
+    )
+    (root / "boards" / "top.csv").write_text("Rank,Name,Symbol,Price (USD)\n1,A,AAA,1.0\n")
+    report = {r.source_file: (r.layout, r.lines, r.valid_lines) for r in price_file_report(spark, str(root)).collect()}
+    assert report == {
+        "feed one/Venue (X)+1/coin a.csv": ("dated", 2, 1),
+        "feed one/coin_b.csv": ("timestamped", 1, 1),
+    }
+    status = {r.path: r.status for r in price_layout_report(spark, str(root)).collect()}
+    assert status["boards/top.csv"] == "rejected"
+    assert status["feed one/coin_b.csv"] == "accepted"
