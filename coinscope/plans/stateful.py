@@ -73,26 +73,32 @@ def price_partitioned_write(spark: SparkSession, base: str, out_dir: str | None
     )
 
 
-def price_stream_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def price_stream_clean(
+    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Clean price lines as a stream, each clean key emitted once; returns the sink."""
     root = _out(spark, out_dir, "price-stream-clean")
-    lines = table_stream(spark, base, "daily_prices")
+    lines = table_stream(spark, base, "daily_prices", files_per_batch)
     streams.run_price_stream_clean(lines, f"{root}/rows", f"{root}/checkpoint")
     return streams.read_clean_stream_output(spark, f"{root}/rows", price_plans.coins(spark, base))
 
 
-def monthly_price_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def monthly_price_stream(
+    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Streaming monthly mean closes that ignore lines arriving after the cutoff."""
     root = _out(spark, out_dir, "monthly-price-stream")
-    lines = table_stream(spark, base, "daily_prices")
+    lines = table_stream(spark, base, "daily_prices", files_per_batch)
     streams.run_monthly_price_stream(lines, f"{root}/monthly", f"{root}/checkpoint")
     return streams.read_monthly_stream_output(spark, f"{root}/monthly")
 
 
-def interest_stream_latest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def interest_stream_latest(
+    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Current interest line per (term, geo) maintained from streamed export lines."""
     root = _out(spark, out_dir, "interest-stream-latest")
-    lines = table_stream(spark, base, "search_interest")
+    lines = table_stream(spark, base, "search_interest", files_per_batch)
     streams.run_interest_stream_latest(lines, f"{root}/series", f"{root}/checkpoint")
     return streams.read_interest_stream_output(spark, f"{root}/series")
 
