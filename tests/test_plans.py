@@ -64,3 +64,11 @@ def test_price_scan_reads_only_needed_columns(spark, sf_small):
 def test_small_lookup_is_broadcast(spark, sf_small):
     plan = _plan(JOBS["clean_prices"](spark, sf_small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_raw_lines_are_shuffled_on_the_full_price_key(spark, sf_small):
+    """A coin holding a large share of the lines must not land in one task:
+    raw lines are de-duplicated on (coin_id, quoted_ts, close), not on the coin."""
+    plan = _plan(JOBS["monthly_mean_price"](spark, sf_small))
+    keys = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert any("coin_id" in k and "quoted_ts" in k and "close" in k for k in keys), keys
