@@ -6,7 +6,7 @@ to a new version folder, and a commit log records which slices (arrival
 days, partitions, micro-batches, a whole run) that version replaces:
 
     <root>/data/version=<v>/...      rows of version v
-    <root>/_log/version=<v>/...      the slice keys that version v covers
+    <root>/log/version=<v>/...      the slice keys that version v covers
 
 The log entry is written after the data, so a version whose write stopped
 part way is never read.  A reader keeps, for every slice, the rows of the
@@ -63,13 +63,13 @@ def write_version(
     covered = slices if slices is not None else rows.select(*slice_cols).distinct()
     if not slice_cols:
         covered = spark.range(1).select(F.lit(True).alias("_whole"))
-    covered.write.mode("errorifexists").parquet(f"{root}/_log/{VERSION}={version}")
+    covered.write.mode("errorifexists").parquet(f"{root}/log/{VERSION}={version}")
     return version
 
 
 def committed_slices(spark: SparkSession, root: str, slice_schema: str) -> DataFrame:
     """Every (slice, version) pair recorded in the commit log."""
-    log = f"{root.rstrip('/')}/_log"
+    log = f"{root.rstrip('/')}/log"
     schema = f"{slice_schema}, {VERSION} long" if slice_schema else f"_whole boolean, {VERSION} long"
     if not _exists(spark, log):
         return spark.createDataFrame([], schema)
