@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from coinscope.operators import regimes as ops
 from coinscope.operators import timeseries
 from coinscope.operators.interest import coin_interest
-from coinscope.operators.joins import join_lookup
 from coinscope.plans import interest as interest_plans
 from coinscope.plans import prices as price_plans
 

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.operators import incremental, versioned
-from coinscope.operators.cleaning import clean_prices as clean_price_rows
 from coinscope.operators.regimes import DEFAULT_K, regime_centroids
-from coinscope.plans import interest as interest_plans
 from coinscope.plans import prices as price_plans
 from coinscope.plans import regimes as regime_plans
 from coinscope.session import new_work_path
