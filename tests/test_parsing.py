@@ -112,3 +112,25 @@ def test_monthly_mean_and_month_start(spark):
     assert mean == {(dt.date(2030, 1, 1), 20.0), (dt.date(2030, 2, 1), 5.0)}
     start = {(r.month, r.avg_close) for r in month_start_price(prices).collect()}
     assert start == {(dt.date(2030, 1, 1), 10.0)}
+
+
+def test_cleaning_is_idempotent(spark, sf_small):
+    """Clean rows written back as raw text clean to themselves."""
+    from pyspark.sql import functions as F
+
+    from coinscope.operators.cleaning import clean_prices as clean
+    from coinscope.sources.tables import read_table
+
+    coins = read_table(spark, sf_small, "coins")
+    once = clean(read_table(spark, sf_small, "daily_prices"), coins)
+    as_text = once.select(
+        F.lit("again.csv").alias("source_file"),
+        F.lit(1).cast("bigint").alias("line_no"),
+        "coin_id",
+        F.date_format("quoted_ts", "yyyy-MM-dd HH:mm:ss").alias("quoted_at"),
+        F.format_string("%.17g", "close").alias("close"),
+        F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
+    )
+    twice = clean(as_text, coins)
+    assert once.exceptAll(twice).count() == 0
+    assert twice.exceptAll(once).count() == 0
