@@ -51,11 +51,26 @@ def calendar_points(prices: DataFrame, month: int = 1, day: int = 1) -> DataFram
 
 
 def daily_close(prices: DataFrame) -> DataFrame:
-    """Mean close per (coin, date), with the day's largest and smallest close."""
+    """Mean close per (coin, date), with the day's largest and smallest close,
+    and the sum and number of its closes (from which monthly means follow)."""
     return prices.groupBy("coin_id", "date").agg(
         F.avg("close").alias("daily_close"),
         F.max("close").alias("day_high"),
         F.min("close").alias("day_low"),
+        F.sum("close").alias("day_sum"),
+        F.count(F.lit(1)).alias("day_rows"),
+    )
+
+
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """Monthly mean close and row count rolled up from :func:`daily_close`.
+
+    Equal to :func:`monthly_mean_price` over the same rows; lets one shuffle
+    of raw lines feed both daily and monthly series.
+    """
+    return daily.groupBy("coin_id", F.trunc("date", "month").alias("month")).agg(
+        (F.sum("day_sum") / F.sum("day_rows")).alias("avg_close"),
+        F.sum("day_rows").alias("closes"),
     )
 
 

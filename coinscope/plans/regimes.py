@@ -103,12 +103,10 @@ def regimes_fixed_start(spark: SparkSession, base: str, k: int = ops.DEFAULT_K)
 
 def monthly_feature_panel(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
     """Monthly price, return, volatility and interest per coin in one table."""
-    px = price_plans.prices(spark, base)
-    monthly = timeseries.monthly_mean_price(px)
+    daily = timeseries.daily_close(price_plans.prices(spark, base))
+    monthly = timeseries.monthly_from_daily(daily)
     returns = timeseries.monthly_returns(monthly).select("coin_id", "month", "ret")
-    vol = timeseries.monthly_volatility(timeseries.daily_close(px)).select(
-        "coin_id", "month", "volatility"
-    )
+    vol = timeseries.monthly_volatility(daily).select("coin_id", "month", "volatility")
     joined = join_price_interest(monthly.select("coin_id", "month", "avg_close"), _linked_interest(spark, base, geo))
     interest = joined.groupBy("coin_id", "month").agg(F.avg("interest").alias("interest"))
     return (
