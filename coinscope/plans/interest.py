@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinscope.operators import cleaning
 from coinscope.operators import interest as ops
+from coinscope.plans.store import stored
 from coinscope.sources.tables import read_table
 
 
@@ -13,11 +14,16 @@ def raw_interest(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "search_interest")
 
 
-def clean_interest(spark: SparkSession, base: str) -> DataFrame:
+def clean_interest_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed monthly interest lines: export_file, term, geo, month, interest, fetched_at."""
     return cleaning.clean_interest(raw_interest(spark, base))
 
 
+def clean_interest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw export lines and write the clean interest table; returns the stored rows."""
+    return stored(spark, clean_interest_lines(spark, base), "clean-interest", out_dir)
+
+
 def current_series(spark: SparkSession, base: str) -> DataFrame:
     """Unordered interest_series: distinct (term, geo, month, interest) of the current exports."""
     raw = raw_interest(spark, base)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coinscope.operators import cleaning, timeseries
 from coinscope.operators.cleaning import attach_symbol, distinct_prices
 from coinscope.operators.topk import top_k_per_group
+from coinscope.plans.store import stored
 from coinscope.sources.tables import read_price_paths, read_table, table_path
 
 
@@ -24,11 +25,16 @@ def prices(spark: SparkSession, base: str) -> DataFrame:
     return distinct_prices(raw_prices(spark, base))
 
 
-def clean_prices(spark: SparkSession, base: str) -> DataFrame:
+def clean_price_rows(spark: SparkSession, base: str) -> DataFrame:
     """Typed, de-duplicated price rows per coin: coin_id, symbol, quoted_ts, date, close."""
     return cleaning.clean_prices(raw_prices(spark, base), coins(spark, base))
 
 
+def clean_prices(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw price lines and write the clean price table; returns the stored rows."""
+    return stored(spark, clean_price_rows(spark, base), "clean-prices", out_dir)
+
+
 def optional_source(spark: SparkSession, base: str, extra_paths=None, missing_ok: bool = True) -> DataFrame:
     """Clean prices read from several locations where some may not exist.
 

@@ -12,11 +12,14 @@ from coinscope.operators.interpolate import interpolate_linear, span_grid
 from coinscope.plans import interest as interest_plans
 from coinscope.plans import prices as price_plans
 from coinscope.plans import regimes as regime_plans
+from coinscope.plans.store import stored
 from coinscope.session import new_work_path
 
 
-def bad_price_rows_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.quarantine_price_lines(price_plans.raw_prices(spark, base))
+def bad_price_rows_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write every rejected raw price line, with its reason, to a quarantine table."""
+    rejected = cleaning.quarantine_price_lines(price_plans.raw_prices(spark, base))
+    return stored(spark, rejected, "price-quarantine", out_dir)
 
 
 def duplicate_price_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +81,7 @@ def coin_coverage_summary(spark: SparkSession, base: str) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    terms = interest_plans.clean_interest(spark, base).select("term").distinct()
+    terms = interest_plans.clean_interest_lines(spark, base).select("term").distinct()
     linked = coins.join(
         terms, coins["search_term"] == terms["term"], "left_semi"
     ).select("coin_id", F.lit(True).alias("has_interest"))

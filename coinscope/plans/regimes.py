@@ -28,7 +28,7 @@ def join_price_interest(monthly: DataFrame, linked_interest: DataFrame) -> DataF
 def _linked_interest(spark: SparkSession, base: str, geo: str) -> DataFrame:
     raw = interest_plans.raw_interest(spark, base)
     return coin_interest(
-        interest_plans.clean_interest(spark, base), raw, price_plans.coins(spark, base), geo
+        interest_plans.clean_interest_lines(spark, base), raw, price_plans.coins(spark, base), geo
     )
 
 

@@ -65,7 +65,7 @@ def read_partitioned_prices(spark: SparkSession, path: str) -> DataFrame:
 def price_partitioned_write(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Store clean prices by symbol and year; return one row per stored partition."""
     path = _out(spark, out_dir, "prices-by-symbol-year")
-    write_partitioned_prices(spark, price_plans.clean_prices(spark, base), path)
+    write_partitioned_prices(spark, price_plans.clean_price_rows(spark, base), path)
     return read_partitioned_prices(spark, path).groupBy("symbol", "year").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("coin_id").alias("coins")
     )

@@ -21,8 +21,11 @@ PYTHON_JOBS = {
     "kmeans_k_selection",
     "regime_stability",
 }
-# Jobs that write files or run streams when called; their plans are checked elsewhere.
+# Jobs that store tables or run streams when called; their plans are checked elsewhere.
 SIDE_EFFECT_JOBS = {
+    "clean_prices",
+    "clean_interest",
+    "bad_price_rows_quarantine",
     "clean_prices_incremental",
     "price_partitioned_write",
     "price_stream_clean",
@@ -62,7 +65,9 @@ def test_price_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_small_lookup_is_broadcast(spark, sf_small):
-    plan = _plan(JOBS["clean_prices"](spark, sf_small))
+    from coinscope.plans.prices import clean_price_rows
+
+    plan = _plan(clean_price_rows(spark, sf_small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
@@ -72,3 +77,19 @@ def test_raw_lines_are_shuffled_on_the_full_price_key(spark, sf_small):
     plan = _plan(JOBS["monthly_mean_price"](spark, sf_small))
     keys = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert any("coin_id" in k and "quoted_ts" in k and "close" in k for k in keys), keys
+
+
+@pytest.mark.parametrize(
+    "build", ["clean_price_rows", "clean_interest_lines", "quarantine"]
+)
+def test_stored_jobs_plans_have_no_python(spark, sf_small, build):
+    from coinscope.operators.cleaning import quarantine_price_lines
+    from coinscope.plans import interest, prices
+
+    df = {
+        "clean_price_rows": lambda: prices.clean_price_rows(spark, sf_small),
+        "clean_interest_lines": lambda: interest.clean_interest_lines(spark, sf_small),
+        "quarantine": lambda: quarantine_price_lines(prices.raw_prices(spark, sf_small)),
+    }[build]()
+    plan = _plan(df)
+    assert not any(node in plan for node in PYTHON_NODES)

@@ -107,7 +107,7 @@ def test_monthly_stream_ignores_late_lines(spark, tmp_path):
 
 
 def test_partitioned_write_reads_back_clean_prices(spark, sf_small):
-    from coinscope.plans.prices import clean_prices as clean_job
+    from coinscope.plans.prices import clean_price_rows as clean_job
 
     out = f"{checkpoint_root(spark)}/test-partitioned-{uuid.uuid4().hex}"
     parts = stateful.price_partitioned_write(spark, sf_small, out_dir=out)
