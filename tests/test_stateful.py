@@ -219,3 +219,17 @@ def test_file_tree_scan_with_odd_names(spark, tmp_path):
     status = {r.path: r.status for r in price_layout_report(spark, str(root)).collect()}
     assert status["boards/top.csv"] == "rejected"
     assert status["feed one/coin_b.csv"] == "accepted"
+
+
+def test_rejected_files_go_to_quarantine(spark, tmp_path):
+    from coinscope.operators import versioned
+    from coinscope.plans.files import price_layout_report
+
+    root = tmp_path / "tree2"
+    root.mkdir()
+    (root / "ok.csv").write_text("Date,Open,High,Low,Close,Volume,Currency\n2024-01-01,1,2,0.5,1.5,10,USD\n")
+    (root / "board.csv").write_text("Rank,Name,Symbol\n1,A,AAA\n")
+    quarantine = f"{checkpoint_root(spark)}/test-quarantine-{uuid.uuid4().hex}"
+    price_layout_report(spark, str(root), quarantine).collect()
+    rows = versioned.read_current(spark, quarantine, "path string, header string", [], "").collect()
+    assert [(r.path, r.header) for r in rows] == [("board.csv", "Rank,Name,Symbol")]
