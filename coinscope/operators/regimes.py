@@ -231,15 +231,15 @@ def regime_stability(
     seeded = base.groupBy("coin_id").applyInPandas(
         seed_stability_group(k, tuple(seeds)), STABILITY_SCHEMA
     )
-    baseline = assign_regimes(base, k).select(
-        "coin_id", "month", "avg_close", "interest", F.col("cluster").alias("_ref")
-    ).distinct()
+    # A joined coin-month is identified by (coin_id, month, interest): the
+    # monthly price is unique per coin and month.  The price itself is left
+    # out of the key, since sums in another order may differ in the last bit.
+    point = ["coin_id", "month", "interest"]
+    baseline = assign_regimes(base, k).select(*point, F.col("cluster").alias("_ref")).distinct()
     frames = [seeded]
     for n in partitionings:
-        other = assign_regimes(base.repartition(n), k).select(
-            "coin_id", "month", "avg_close", "interest", "cluster"
-        ).distinct()
-        compared = baseline.join(other, ["coin_id", "month", "avg_close", "interest"])
+        other = assign_regimes(base.repartition(n), k).select(*point, "cluster").distinct()
+        compared = baseline.join(other, point)
         agreement = compared.groupBy("coin_id").agg(
             F.count(F.lit(1)).alias("points"),
             F.avg((F.col("_ref") == F.col("cluster")).cast("double")).alias("same_label_share"),

@@ -65,3 +65,5 @@ def test_fixed_start_is_partitioning_invariant(spark, sf_mid):
     rows = plans.regime_stability(spark, sf_mid).where("variant like 'partitions=%'").collect()
     assert rows
     assert all(r.same_label_share == 1.0 for r in rows)
+    per_coin = {r.coin_id: r.points for r in plans.regime_stability(spark, sf_mid).where("variant = 'seed=1'").collect()}
+    assert all(r.points == per_coin[r.coin_id] for r in rows)
