@@ -33,11 +33,13 @@ def valid_price_lines(raw: DataFrame) -> DataFrame:
     ``close_value``.  The shape checks run once, in the filter; the kept
     lines are then only cast, so no parse is evaluated twice per line.
     """
-    return (
-        raw.where(is_valid_quote_day("quoted_at") & is_valid_close("close"))
-        .withColumn("quoted_ts", F.trim("quoted_at").try_cast("timestamp_ntz"))
-        .withColumn("close_value", F.trim("close").try_cast("double"))
-        .withColumn("date", F.to_date("quoted_ts"))
+    quoted_ts = F.trim("quoted_at").try_cast("timestamp_ntz")
+    return raw.where(is_valid_quote_day("quoted_at") & is_valid_close("close")).withColumns(
+        {
+            "quoted_ts": quoted_ts,
+            "close_value": F.trim("close").try_cast("double"),
+            "date": F.to_date(quoted_ts),
+        }
     )
 
 

@@ -58,26 +58,21 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return code == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns, cast to the declared types."""
-    schema = T._parse_datatype_string(TABLE_SCHEMAS[name])
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_table(spark: SparkSession, base: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read table ``name`` below ``base`` with its declared columns and types.
 
-    A missing table raises the reader's path-not-found error unless
+    The declared schema is given to the reader, so no file footers are read
+    to infer one and columns the job does not use are never read.  A
+    missing table raises the reader's path-not-found error unless
     ``missing_ok`` is true, in which case a typed empty table is returned.
     Other read errors always propagate.
     """
     try:
-        df = spark.read.parquet(table_path(base, name))
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
     except AnalysisException as err:
         if missing_ok and _is_missing_path(err):
             return empty_table(spark, name)
         raise
-    return _conform(df, name)
 
 
 def read_price_paths(
@@ -92,7 +87,7 @@ def read_price_paths(
     frames = []
     for path in paths:
         try:
-            frames.append(_conform(spark.read.parquet(path), "daily_prices"))
+            frames.append(spark.read.schema(TABLE_SCHEMAS["daily_prices"]).parquet(path))
         except AnalysisException as err:
             if missing_ok and _is_missing_path(err):
                 continue
