@@ -190,3 +190,44 @@ def test_spark_ml_fit_of_one_series(spark):
         assert {r.regime for r in got} == set(REGIME_NAMES)
     empty_model, empty = fit_series_regimes(df.where("planted = 99"))
     assert empty_model is None and empty.count() == 0
+
+
+def test_derived_regime_tables_match_plain_python(spark, sf_mid):
+    from coinscope.operators import regimes as ops
+
+    assigned = plans.market_regimes(spark, sf_mid).cache()
+    rows = assigned.collect()
+
+    # regime_by_year: months per (coin, year, cluster)
+    want_years = defaultdict(int)
+    for r in rows:
+        want_years[(r.coin_id, r.month.year, r.cluster)] += 1
+    got_years = {(r.coin_id, r.year, r.cluster): r.months for r in ops.regime_by_year(assigned).collect()}
+    assert got_years == dict(want_years)
+
+    # regime_transitions: rows whose cluster differs from the previous row (by month, then cluster)
+    want_moves = []
+    by_coin = defaultdict(list)
+    for r in rows:
+        by_coin[r.coin_id].append(r)
+    for coin, rs in by_coin.items():
+        rs.sort(key=lambda r: (r.month, r.cluster))
+        for prev, cur in zip(rs, rs[1:]):
+            if prev.cluster != cur.cluster:
+                want_moves.append((coin, cur.month, prev.cluster, cur.cluster, prev.regime, cur.regime))
+    got_moves = [tuple(r) for r in ops.regime_transitions(assigned).collect()]
+    assert sorted(got_moves) == sorted(want_moves)
+
+    # regime_map: one point per row and one centroid per (coin, cluster), log10 of positive prices
+    profile = ops.regime_profile(assigned)
+    mapped = ops.regime_map(assigned, profile).collect()
+    points = [m for m in mapped if m.kind == "point"]
+    centroids = [m for m in mapped if m.kind == "centroid"]
+    assert len(points) == len(rows)
+    assert len(centroids) == profile.count()
+    for m in mapped:
+        if m.price is not None and m.price > 0:
+            assert m.log10_price == pytest.approx(np.log10(m.price))
+        else:
+            assert m.log10_price is None
+    assigned.unpersist()
