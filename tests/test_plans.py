@@ -93,3 +93,12 @@ def test_stored_jobs_plans_have_no_python(spark, sf_small, build):
     }[build]()
     plan = _plan(df)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - SIDE_EFFECT_JOBS - {"stage_row_counts"}))
+def test_no_single_partition_exchange(spark, sf_small, name):
+    """No job gathers its rows into one partition (a window without a key, a
+    global sort merge); only global counts, whose partials are one row per task,
+    may do so."""
+    plan = _plan(JOBS[name](spark, sf_small))
+    assert "SinglePartition" not in plan, name
