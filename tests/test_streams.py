@@ -41,3 +41,16 @@ def test_interest_stream_matches_batch(spark, split_base):
     streamed = stateful.interest_stream_latest(spark, split_base, files_per_batch=1)
     batch = interest.current_series(spark, split_base)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_streams_restart_without_changes(spark, split_base):
+    """A second run from the same stored progress adds nothing and changes nothing."""
+    import uuid
+
+    from coinscope.session import checkpoint_root
+
+    for job in (stateful.monthly_price_stream, stateful.interest_stream_latest):
+        out = f"{checkpoint_root(spark)}/test-restart-{uuid.uuid4().hex}"
+        first = _rows(job(spark, split_base, out_dir=out, files_per_batch=2))
+        again = _rows(job(spark, split_base, out_dir=out, files_per_batch=2))
+        assert first == again
