@@ -233,3 +233,17 @@ def test_rejected_files_go_to_quarantine(spark, tmp_path):
     price_layout_report(spark, str(root), quarantine).collect()
     rows = versioned.read_current(spark, quarantine, "path string, header string", [], "").collect()
     assert [(r.path, r.header) for r in rows] == [("board.csv", "Rank,Name,Symbol")]
+
+
+def test_single_asset_read_prunes_partitions(spark, sf_small):
+    import contextlib
+    import io
+
+    out = f"{checkpoint_root(spark)}/test-prune-{uuid.uuid4().hex}"
+    stateful.price_partitioned_write(spark, sf_small, out_dir=out)
+    one = stateful.read_partitioned_prices(spark, out).where(F.col("symbol") == "ZRB")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one.explain("formatted")
+    scans = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
+    assert any("symbol" in line and "ZRB" in line for line in scans), scans
