@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinscope.functions.parsing import normalized_key
+from coinscope.operators.joins import join_lookup
 
 
 def alias_lookup(coins: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def resolve_symbols(listings: DataFrame, coins: DataFrame) -> DataFrame:
         F.lower(F.trim("coin_name")).alias("_lname"),
     )
     matched = (
-        listed.join(catalogue, "symbol", "left")
+        join_lookup(listed, catalogue, "symbol", "left")
         .groupBy("listing_id", "symbol")
         .agg(
             F.count("coin_id").alias("candidates"),
