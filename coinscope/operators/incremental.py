@@ -101,6 +101,13 @@ def apply_batches(
     )
 
 
+def compact_stored(spark: SparkSession, table: str) -> int:
+    """Rewrite the stored table's current rows as one version (see :func:`versioned.compact`)."""
+    return versioned.compact(
+        spark, table, STORED_SCHEMA, SLICE, DAY_SCHEMA, partition_cols=("ingest_month",)
+    )
+
+
 def merge_daily_batches(
     spark: SparkSession,
     raw: DataFrame,

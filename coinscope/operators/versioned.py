@@ -118,3 +118,33 @@ def read_current(
             cond = cond & F.col(f"d.{c}").eqNullSafe(F.col(f"l.{c}"))
         kept = join_lookup(data.alias("d"), latest.alias("l"), cond, "left_semi")
     return kept.drop(VERSION)
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    data_schema: str | T.StructType,
+    slice_cols: Sequence[str],
+    slice_schema: str,
+    rows: DataFrame | None = None,
+    partition_cols: Sequence[str] = (),
+) -> int:
+    """Rewrite the current view as one version that covers every committed slice.
+
+    Afterwards readers scan a single version folder instead of the history of
+    small ones (a long-running stream writes one per micro-batch).  ``rows``
+    may narrow the current view further (for example to the newest rows per
+    key); by default it is :func:`read_current`.  Superseded versions stay on
+    disk until a retention job removes them.  Returns the new version.
+    """
+    current = rows if rows is not None else read_current(spark, root, data_schema, slice_cols, slice_schema)
+    keys = list(slice_cols) or ["_whole"]
+    slices = latest_slices(spark, root, slice_cols, slice_schema).select(*keys)
+    return write_version(
+        spark,
+        root,
+        current,
+        slice_cols,
+        slices=slices if slice_cols else None,
+        partition_cols=partition_cols,
+    )

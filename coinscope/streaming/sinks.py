@@ -28,8 +28,7 @@ def write_batch_version(df: DataFrame, batch_id: int, path: str) -> None:
     versioned.write_version(spark, path, rows, [BATCH_COLUMN], slices=slices)
 
 
-def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Current rows per key: those of the highest batch id that emitted the key."""
+def _newest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     rows = versioned.read_current(
         spark, path, f"{schema}, {BATCH_SCHEMA}", [BATCH_COLUMN], BATCH_SCHEMA
     )
@@ -37,5 +36,22 @@ def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema:
     return (
         rows.withColumn("_last", F.max(BATCH_COLUMN).over(w))
         .where(F.col(BATCH_COLUMN) == F.col("_last"))
-        .drop("_last", BATCH_COLUMN)
+        .drop("_last")
+    )
+
+
+def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Current rows per key: those of the highest batch id that emitted the key."""
+    return _newest_per_key(spark, path, keys, schema).drop(BATCH_COLUMN)
+
+
+def compact_sink(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int:
+    """Keep only the newest rows per key, in one version covering every batch so far.
+
+    The current state read afterwards is unchanged; superseded rows and
+    per-batch folders are no longer scanned.
+    """
+    newest = _newest_per_key(spark, path, keys, schema)
+    return versioned.compact(
+        spark, path, f"{schema}, {BATCH_SCHEMA}", [BATCH_COLUMN], BATCH_SCHEMA, rows=newest
     )
