@@ -161,8 +161,9 @@ def rescale_exports(clean: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy(*keys, "month")
         .agg(F.avg("interest").alias("interest"))
     )
-    current = values.join(latest_exports(raw), keys, "left_semi")
-    older = values.join(latest_exports(raw), keys, "left_anti")
+    chosen = latest_exports(raw)
+    current = values.join(chosen, keys, "left_semi")
+    older = values.join(chosen, keys, "left_anti")
     ref = current.select(*SERIES_KEY, "month", F.col("interest").alias("_ref"))
     factors = (
         older.join(ref, SERIES_KEY + ["month"])
