@@ -20,10 +20,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        import tempfile
-
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="coinscope-ckpt-"))
+    # Without spark.checkpoint.dir, a local session gets a new folder of its
+    # own from coinscope.session.checkpoint_root.
     yield session
 
 
