@@ -15,6 +15,7 @@ be partitioned.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -166,13 +167,31 @@ def _best_fit_for_k(points: np.ndarray, k: int, previous: np.ndarray | None, max
     return best
 
 
-def k_selection_group(k_values: tuple[int, ...], min_gain: float):
-    """Per coin: the within-cluster error of a fit for each k and the chosen k.
+def elbow_k(ks: list[int], errors: list[float]) -> int:
+    """The k after which the improvement in log error drops the most.
 
-    The chosen k is the smallest k after which one more cluster lowers the
-    within-cluster error by less than ``min_gain`` of its current value (or
-    the largest k tried).
+    With errors w_k for consecutive k, the gain of step k is
+    log w_(k-1) - log w_k; the chosen k maximises gain(k) - gain(k+1).  A k
+    with zero error is a perfect fit and is chosen at once; with fewer than
+    three values the largest k is taken.
     """
+    for k, w in zip(ks, errors):
+        if w <= 0:
+            return k
+    if len(ks) < 3:
+        return ks[-1]
+    logs = [math.log(w) for w in errors]
+    best, best_score = ks[-1], None
+    for i in range(1, len(ks) - 1):
+        score = (logs[i - 1] - logs[i]) - (logs[i] - logs[i + 1])
+        if best_score is None or score > best_score:
+            best, best_score = ks[i], score
+    return best
+
+
+def k_selection_group(k_values: tuple[int, ...]):
+    """Per coin: the within-cluster error of a fit for each k and the chosen k
+    (the elbow of the log error, see :func:`elbow_k`)."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         points = pdf[["avg_close", "interest"]].to_numpy(dtype=float)
@@ -181,11 +200,7 @@ def k_selection_group(k_values: tuple[int, ...], min_gain: float):
         for k in sorted(k_values):
             err, used, previous = _best_fit_for_k(points, k, previous)
             rows.append((k, used, err))
-        chosen = rows[-1][0]
-        for (k, _, err), (_, _, nxt) in zip(rows, rows[1:]):
-            if err == 0 or (err - nxt) < min_gain * err:
-                chosen = k
-                break
+        chosen = elbow_k([k for k, _, _ in rows], [e for _, _, e in rows])
         base = rows[0][2]
         return pd.DataFrame(
             {

@@ -198,17 +198,17 @@ def fixed_start_regimes(features: DataFrame, k: int = DEFAULT_K, max_rounds: int
 K_SELECTION_SCHEMA = "coin_id bigint, k int, clusters int, wcss double, explained double, chosen boolean"
 
 
-def k_selection(features: DataFrame, k_values=(1, 2, 3, 4, 5, 6), min_gain: float = 0.2) -> DataFrame:
-    """Within-cluster error of each coin's converged fit for several k, and a choice.
+def k_selection(features: DataFrame, k_values=(1, 2, 3, 4, 5, 6)) -> DataFrame:
+    """Within-cluster error of each coin's fit for several k, and a choice.
 
     ``explained`` is the share of the one-cluster error removed by k
-    clusters; ``chosen`` marks the smallest k after which one more cluster
-    removes less than ``min_gain`` of the remaining error.
+    clusters; ``chosen`` marks the elbow: the k after which the improvement
+    of the log error drops the most.
     """
     return (
         features.select("coin_id", "avg_close", "interest")
         .groupBy("coin_id")
-        .applyInPandas(k_selection_group(tuple(k_values), min_gain), K_SELECTION_SCHEMA)
+        .applyInPandas(k_selection_group(tuple(k_values)), K_SELECTION_SCHEMA)
     )
 
 

@@ -67,3 +67,16 @@ def test_fixed_start_is_partitioning_invariant(spark, sf_mid):
     assert all(r.same_label_share == 1.0 for r in rows)
     per_coin = {r.coin_id: r.points for r in plans.regime_stability(spark, sf_mid).where("variant = 'seed=1'").collect()}
     assert all(r.points == per_coin[r.coin_id] for r in rows)
+
+
+def test_k_selection_finds_planted_regimes(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for c, (px, it) in enumerate([(10.0, 5.0), (1000.0, 20.0), (5000.0, 60.0), (20000.0, 95.0)]):
+        for i in range(12):
+            rows.append((1, dt.date(2010 + c, 1 + i, 1), px * (1 + 0.01 * rng.standard_normal()), it + rng.standard_normal()))
+    df = spark.createDataFrame(rows, "coin_id bigint, month date, avg_close double, interest double")
+    chosen = [r.k for r in k_selection(df).collect() if r.chosen]
+    assert chosen == [4]
