@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from coinscope.llm.bpe import decoder, encode_texts
 
+from coinscope.llm.simhash import near_duplicates
+
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -33,3 +35,10 @@ def bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(decode("token_ids").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document over three-word shingles, and the
+    smallest document it is linked to by differences of three bits or fewer."""
+    found = near_duplicates(read(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
+    return found.select("doc_id", F.format_string("%016x", "fp").alias("fingerprint"), "component_id")
