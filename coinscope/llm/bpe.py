@@ -60,7 +60,7 @@ def _fast_split() -> Callable[[str], list[str]]:
 
 
 # Words and token pairs a task remembers before it starts afresh.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 300_000
 
 START = 1 << 31  # stands before the first token of a word
 

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.llm.bpe import decoder, encode_texts
 
 from coinscope.llm.simhash import near_duplicates
+from coinscope.llm.substring_dedup import remove_repeated_passages
+from coinscope.llm.suffix_dedup import remove_repeated_bytes
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -42,3 +44,27 @@ def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
     smallest document it is linked to by differences of three bits or fewer."""
     found = near_duplicates(read(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.format_string("%016x", "fp").alias("fingerprint"), "component_id")
+
+
+def _removed_length() -> Column:
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document in passages of 13 words or more that an earlier
+    document has too, and a digest of the text without them."""
+    found = remove_repeated_passages(read(spark, base_dir, "documents"), min_words=13)
+    return found.select("doc_id", "n_words", _removed_length().alias("n_removed"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of every document in strings of 200 bytes or more that occur
+    anywhere else, and a digest of what is left."""
+    found = remove_repeated_bytes(read(spark, base_dir, "documents"), min_bytes=200)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        _removed_length().alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
