@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coinscope.llm.bpe import decoder, encode_texts
 
+from coinscope.llm.quality_rules import quality_rules
 from coinscope.llm.simhash import near_duplicates
 from coinscope.llm.substring_dedup import remove_repeated_passages
 from coinscope.llm.suffix_dedup import remove_repeated_bytes
@@ -68,3 +69,8 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    return quality_rules(read(spark, base_dir, "documents"))
