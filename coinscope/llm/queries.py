@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coinscope.llm.bpe import decoder, encode_texts
 
+from coinscope.llm.decontamination import benchmark_leaks
 from coinscope.llm.quality_rules import quality_rules
 from coinscope.llm.simhash import near_duplicates
 from coinscope.llm.substring_dedup import remove_repeated_passages
@@ -74,3 +75,8 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     return quality_rules(read(spark, base_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold at least six tenths of a benchmark item, in any order."""
+    return benchmark_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
