@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from coinscope.llm.bpe import decoder, encode_texts
 
 from coinscope.llm.decontamination import benchmark_leaks
+from coinscope.llm.labelled import labelled_sample
+from coinscope.llm.quality_classifier import quality_scores
 from coinscope.llm.quality_rules import quality_rules
 from coinscope.llm.simhash import near_duplicates
 from coinscope.llm.substring_dedup import remove_repeated_passages
 from coinscope.llm.suffix_dedup import remove_repeated_bytes
+from coinscope.llm.toxicity import toxicity_scores
+
+# Most labelled documents that a classifier is fitted on.
+TRAINING_ROWS = 8_000
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -80,3 +86,31 @@ def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold at least six tenths of a benchmark item, in any order."""
     return benchmark_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def _fold(n: int) -> Column:
+    """Which of ``n`` folds a document is in, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def toxic_documents(spark: SparkSession, base_dir: str, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Toxicity of every document.  Fold 2 of 4 is held out: its labels are never read."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs, read(spark, base_dir, "labels"), "toxic", _fold(4) != 2, training_rows)
+    return toxicity_scores(docs, sample).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, base_dir: str, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Quality of every document, learnt from good documents and unlabelled
+    text.  Fold 1 of 3 is held out: its labels are never read."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read(spark, base_dir, "labels")
+    usable = _fold(3) != 1
+    good = labelled_sample(docs, labels, "quality", usable & (F.col("quality") == 1), training_rows)
+    # Any text will do as unlabelled; its labels, if it has some, are not read.
+    web = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("any")), "any", usable, training_rows)
+    return quality_scores(docs, good, web).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
