@@ -107,8 +107,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 1)
 
     Every region must hold at least ``prior`` times the positives' share of
     it.  Regions are the upper parts of the score of a classifier that tells
-    positives from unlabelled; the tightest bound, less its sampling error,
-    is the estimate.
+    positives from unlabelled; the tightest bound is the estimate.  Regions
+    hold a fifth of the positives at least, so chance moves it little.
     """
     x = np.concatenate([positive, unlabelled])
     label = np.concatenate([np.ones(len(positive)), np.zeros(len(unlabelled))])
@@ -119,11 +119,10 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 1)
         scaled, hidden, out = net.forward(x[even])
         net.descend(scaled, hidden, (_sigmoid(out) - label[even]) * weight[even], 0.02)
     scores, label = net.score(x[~even]), label[~even] == 1
-    cuts = np.quantile(scores[label], np.linspace(0.02, 0.8, 40))
+    cuts = np.quantile(scores[label], np.linspace(0.002, 0.8, 100))
     good = np.array([(scores[label] >= c).mean() for c in cuts])
     all_ = np.array([(scores[~label] >= c).mean() for c in cuts])
-    error = np.sqrt(all_ / (~label).sum() + good / label.sum())
-    return float(np.clip(np.min((all_ + error) / good), 0.05, 0.95))
+    return float(np.clip(np.min(all_ / good), 0.05, 0.99))
 
 
 def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, rounds: int = 600, seed: int = 1) -> Network:
@@ -138,12 +137,14 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = No
         scaled, hidden, out = net.forward(x)
         chance = _sigmoid(out)
         good, rest = chance[:n], chance[n:]
-        loss_as_bad = lambda p: -np.log(np.maximum(1 - p, 1e-9)).mean()
-        if loss_as_bad(rest) - prior * loss_as_bad(good) >= 0:
-            slope = np.concatenate([prior * (good - 1) / n - prior * good / n, rest / m])
+        # The loss is the chance given to the wrong side: being bounded, it
+        # keeps a small error of the prior small in the risk.
+        steep = chance * (1 - chance)
+        if rest.mean() - prior * good.mean() >= 0:
+            slope = np.concatenate([-2 * prior * steep[:n] / n, steep[n:] / m])
         else:
             # The bad part of the risk went below zero: step back from it.
-            slope = np.concatenate([prior * good / n, -rest / m])
+            slope = np.concatenate([prior * steep[:n] / n, -steep[n:] / m])
         net.descend(scaled, hidden, slope, 0.02 if step < rounds // 2 else 0.005)
     return net
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coinscope.llm.bpe import decoder, encode_texts
 
 from coinscope.llm.decontamination import benchmark_leaks
+from coinscope.llm.html_extraction import extract_main_text
 from coinscope.llm.labelled import labelled_sample
 from coinscope.llm.quality_classifier import quality_scores
 from coinscope.llm.quality_rules import quality_rules
@@ -114,3 +115,9 @@ def document_quality(spark: SparkSession, base_dir: str, training_rows: int = TR
     return quality_scores(docs, good, web).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = read(spark, base_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
