@@ -48,6 +48,9 @@ CLOSES = {
 # Elements beyond which an implied end does not reach.
 FENCES = {"ul", "ol", "dl", "table", "body", "div", "article", "section", "main", "aside", "blockquote"}
 
+# Elements that rarely change from main text to other text by themselves.
+FLOW = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr th hr label button".split())
+
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>|<[!?][^>]*>",
     re.S | re.I,
@@ -134,12 +137,15 @@ def evidence(node: Node) -> list[str]:
     if node.text is None:
         words = {w for names in NAMES.findall(node.attributes) for w in re.findall(r"[a-z]+", names.lower())} if node.attributes else ()
         return ["tag " + node.tag, *("name " + w for w in words)]
+    # One joint fact: length, links and punctuation go together.
     size = len(node.text)
-    return [
-        f"length {min(int(math.log2(size)), 9)}",
-        f"links {0 if not node.linked else 1 if node.linked < 0.5 * size else 2}",
-        f"sentence {node.text[-1] in '.!?…。'}",
-    ]
+    links = "no" if not node.linked else "some" if node.linked < 0.5 * size else "all"
+    return [f"text {min(int(math.log2(size)), 8)} {links} links {node.text[-1] in '.!?…。'}"]
+
+
+def kind(node: Node) -> str:
+    """Which potential ties a node to its parent."""
+    return "text" if node.text is not None else "flow" if node.tag in FLOW else "part"
 
 
 class PageModel:
@@ -148,7 +154,7 @@ class PageModel:
     def __init__(self, pages: list[str]):
         seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
         total = [0, 0]
-        pairs: Counter[tuple[bool, int, int]] = Counter()
+        pairs: Counter[tuple[str, int, int]] = Counter()
         for page in pages:
             nodes = parse(page)
             labels: list[int] = []
@@ -158,12 +164,12 @@ class PageModel:
                 labels.append(label)
                 seen[label].update(evidence(node))
                 total[label] += 1
-                pairs[node.text is not None, above, label] += 1
+                pairs[kind(node), above, label] += 1
         self.ratio = {
             e: ((seen[1][e] + 0.5) / (total[1] + 1)) / ((seen[0][e] + 0.5) / (total[0] + 1)) for e in seen[0].keys() | seen[1].keys()
         }
         self.agree = {
-            text: [[(pairs[text, a, b] + 0.5) / (pairs[text, a, 0] + pairs[text, a, 1] + 1) for b in (0, 1)] for a in (0, 1)] for text in (False, True)
+            k: [[(pairs[k, a, b] + 0.5) / (pairs[k, a, 0] + pairs[k, a, 1] + 1) for b in (0, 1)] for a in (0, 1)] for k in ("text", "flow", "part")
         }
 
     def marginals(self, nodes: list[Node]) -> list[float]:
@@ -172,15 +178,15 @@ class PageModel:
         for i, node in enumerate(nodes):
             for e in evidence(node):
                 belief[i] *= self.ratio.get(e, 1.0)
-        belief[0] = 0.05  # few pages are nothing but main text
+        belief[0] = 0.3  # few pages are nothing but main text
         upward = [1.0] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
-            (t00, t01), (t10, t11) = self.agree[nodes[i].text is not None]
+            (t00, t01), (t10, t11) = self.agree[kind(nodes[i])]
             upward[i] = (t10 + t11 * belief[i]) / (t00 + t01 * belief[i])
             above = nodes[i].parent
             belief[above] = min(max(belief[above] * upward[i], 1e-100), 1e100)
         for i in range(1, len(nodes)):
-            (t00, t01), (t10, t11) = self.agree[nodes[i].text is not None]
+            (t00, t01), (t10, t11) = self.agree[kind(nodes[i])]
             rest = belief[nodes[i].parent] / upward[i]
             belief[i] = min(max(belief[i] * (t01 + t11 * rest) / (t00 + t10 * rest), 1e-100), 1e100)
         return [b / (1 + b) for b in belief]

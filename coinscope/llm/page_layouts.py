@@ -32,6 +32,9 @@ LAYOUTS = [
     "<div class='bottom footer copyright'><p>{s}</p></div></body>",
     "<body><div class='breadcrumb'>{links}</div><div class='article story' data-main><h1>{t}</h1><p>{s}</p><p>{p}</p><div class='promo sponsored ad' data-rest><p>{s}</p></div><p>{p}</p><pre>{s}</pre></div>"
     "<div class='newsletter subscribe'><form><p>{s}</p></form></div><div class='widget'><p>{s}</p></div></body>",
+    "<body><header><a>{w}</a></header><div class='post body' data-main><h2>{t}</h2><p>{s}</p><p>{p}</p></div><div id='comments' class='comments'><p>{p}</p><p>{s}</p></div><footer>{s}</footer></body>",
+    "<body><main data-main><h1>{t}</h1><p>{p}</p><form class='signup' data-rest><p>{s}</p><p>{s}</p></form><section class='comments reviews' data-rest><p>{p}</p><p>{s}</p></section></main></body>",
+    "<div id='main' data-main><h1>{t}</h1><p>{p}</p><p>{w}</p></div><div class='sidebar'><p>{s}</p></div><div class='notice warning'><p>{s}</p></div>",
     # Text without any names.
     "<body><div><ul>{links}</ul></div><div data-main><p>{p}</p><p>{p}</p><p>{s}</p><p>{p}</p></div><div><p>{links}</p></div></body>",
     "<body><table><tr><td>{links}</td><td data-main><h1>{t}</h1><p>{p}</p><p>{p}</p></td></tr></table><p>{links}</p></body>",
