@@ -24,7 +24,7 @@ from coinscope.llm.suffix_dedup import remove_repeated_bytes
 from coinscope.llm.toxicity import toxicity_scores
 
 # Most labelled documents that a classifier is fitted on.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 5_000
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

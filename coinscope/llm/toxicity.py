@@ -41,17 +41,21 @@ def word_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     and end (one number more than there are words); which distinct word stands
     at each place of the texts; and the place where each text begins.
     """
-    data = PARTS[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
-    offsets = 1 + np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
+    data = PARTS[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
+    offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     words, starts, ends = word_hashes(data)
     first = np.searchsorted(starts, offsets)
     _, one, which = np.unique(words, return_index=True, return_inverse=True)
-    starts, ends = starts[one], ends[one]
-    prefixes = Prefixes(BYTE_VALUES[data])
-    # The spaces around a word mark its ends.
-    low, high = starts - 1, np.minimum(ends + 1, len(data))
+    # The distinct words side by side; the spaces around a word mark its ends.
+    size = ends[one] - starts[one] + 1
+    high = np.cumsum(size) + 1
+    low = high - size - 1
+    spelt = np.full(1 + size.sum(), 32, np.uint8)
+    inner = np.arange(size.sum()) - np.repeat(low, size)
+    spelt[1:] = data[np.repeat(starts[one], size) + inner]
+    prefixes = Prefixes(BYTE_VALUES[spelt])
     counts = [np.maximum(high - low - n + 1, 0) for n in GRAMS]
-    total = np.sum(counts, axis=0) if len(starts) else np.zeros(0, np.int64)
+    total = np.sum(counts, axis=0)
     bounds = np.concatenate([[0], np.cumsum(total)]).astype(np.int64)
     buckets = np.empty(bounds[-1], np.int32)
     before = bounds[:-1].copy()
@@ -98,7 +102,7 @@ class ToxicityModel:
         return np.concatenate(out)
 
 
-def train(texts: list[str | None], labels: np.ndarray, rounds: int = 150, seed: int = 1) -> ToxicityModel:
+def train(texts: list[str | None], labels: np.ndarray, rounds: int = 60, seed: int = 1) -> ToxicityModel:
     """Fit embeddings and classifier on texts labelled 0 or 1.
 
     The gradient of an n-gram's embedding is the classifier vector times a
@@ -111,7 +115,7 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = 150, seed:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), bias)
     buckets, bounds, which, first = word_grams([(t or "").encode() for t in texts])
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.01, (1 << BUCKET_BITS, DIMENSIONS))
+    vectors = rng.normal(0, 0.01, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     classifier = rng.normal(0, 1, DIMENSIONS)
     seen_v, seen_c = np.full(len(vectors), 1e-12), np.full(DIMENSIONS, 1e-12)
     per_word = np.diff(bounds)
@@ -134,7 +138,7 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = 150, seed:
         seen_v = 0.95 * seen_v + 0.05 * slope**2
         to_classifier = slope @ vectors
         seen_c = 0.95 * seen_c + 0.05 * to_classifier**2
-        vectors -= 0.05 * (slope / (np.sqrt(seen_v) + 1e-5))[:, None] * classifier
+        vectors -= 0.05 * (slope / (np.sqrt(seen_v) + 1e-5))[:, None].astype(np.float32) * classifier.astype(np.float32)
         classifier -= 0.02 * to_classifier / (np.sqrt(seen_c) + 1e-8)
         bias -= 2.0 * float(error.sum())
     return ToxicityModel(vectors @ classifier, bias)
