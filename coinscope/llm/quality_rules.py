@@ -5,8 +5,8 @@ nothing about a document.  Lines are normalised and hashed, the documents of
 each host that have a line are counted, and a document from which the frequent
 lines take too much is rejected.  Copies of one document must not make its
 lines look frequent, so documents are counted by the smallest hash of their
-word triples, which copies share: the count of a line is the effective number
-of different documents, ``(sum n)^2 / sum n^2`` over groups of ``n`` copies.
+word triples, which copies mostly share.  Where few of a line's documents
+differ in it, they are taken for copies of one text and the line is left alone.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ BATCH_BYTES = 1 << 20
 REPEAT_WORDS = 5
 COPY_WORDS = 3
 
+# Copies with a similarity of 0.8 or more differ in at most a fifth of cases.
+MIN_DIFFERENT_PERCENT = 30
+
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 FOLDED = np.arange(256, dtype=np.uint8)
 FOLDED[ord("A") : ord("Z") + 1] += 32
@@ -160,10 +163,10 @@ def quality_rules(
     lines = measured.select("doc_id", "host", "copies", F.inline("lines"))
     common = (
         lines.groupBy("host", "line", "copies")
-        .agg(F.count("*").cast("double").alias("n"))
+        .agg(F.count("*").alias("n"))
         .groupBy("host", "line")
-        .agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("documents"))
-        .where(F.col("documents") > max_line_documents)
+        .agg(F.count("*").alias("different"), F.sum("n").alias("documents"))
+        .where((F.col("different") > max_line_documents) & (F.col("different") * 100 >= F.col("documents") * MIN_DIFFERENT_PERCENT))
     )
     taken = lines.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_common_words"))
     left = F.col("n_words") - F.col("n_common_words")

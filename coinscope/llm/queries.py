@@ -37,14 +37,20 @@ def bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
+    return encoded_documents(read(spark, base_dir, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, with their number and the digests of the
+    ids and of the text decoded from them."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_texts(read(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
-    decode = decoder(spark, vocabulary)
-    return encoded.select(
+    decode = decoder(docs.sparkSession, vocabulary)
+    return encode_texts(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(decode("token_ids").cast("binary"), 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
@@ -69,7 +75,7 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes of every document in strings of 200 bytes or more that occur
     anywhere else, and a digest of what is left."""
-    found = remove_repeated_bytes(read(spark, base_dir, "documents"), min_bytes=200)
+    found = remove_repeated_bytes(read(spark, base_dir, "documents").select("doc_id", "text"), min_bytes=200)
     return found.select(
         "doc_id",
         "n_bytes",

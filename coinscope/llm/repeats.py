@@ -59,6 +59,7 @@ class Block:
         # A fixed order, so that every pass cuts the sequence alike.
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.what = what
+        self.docs = docs
         self.ids = docs.column("doc_id").to_numpy()
         self.texts = [(t.as_py() or "").encode() for t in docs.column("text")]
         data = np.frombuffer(b"\n".join(self.texts), np.uint8)
@@ -215,11 +216,11 @@ def _marks(answers: pa.Table, stage: int, keys: np.ndarray, n: int, width: int =
 
 
 def mark_repeats(docs: DataFrame, what: Windows, finish: Callable[[Block, np.ndarray], pa.Table], schema: str | T.StructType) -> DataFrame:
-    """Apply ``finish`` to every block of ``docs (doc_id, text)`` and the mask
-    of its units that repeated windows cover."""
+    """Apply ``finish`` to every block of ``docs (doc_id, text, ...)`` and the
+    mask of its units that repeated windows cover."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = math.ceil((total + 1) / BLOCK_BYTES)
-    blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), "doc_id", "text")
+    blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), *docs.columns)
 
     def send_anchors(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         return _by_bucket(1, key[0].as_py(), n, *Block(rows, what).first_keys())

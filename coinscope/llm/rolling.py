@@ -47,7 +47,7 @@ class Prefixes:
         np.cumsum(values * up[:-1], out=self.sums[1:])
 
     def all_windows(self, length: int) -> np.ndarray:
-        n = len(self.sums) - length
+        n = max(len(self.sums) - length, 0)
         return (self.sums[length:] - self.sums[:n]) * self.down[:n]
 
     def windows(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
