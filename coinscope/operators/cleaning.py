@@ -13,7 +13,6 @@ from coinscope.functions.parsing import (
     period_month,
     quoted_timestamp,
 )
-from coinscope.operators.joins import join_lookup
 
 CLEAN_PRICE_COLUMNS = ["coin_id", "symbol", "quoted_ts", "date", "close"]
 PRICE_KEY = ["coin_id", "quoted_ts", "close"]
@@ -60,7 +59,7 @@ def distinct_prices(raw: DataFrame) -> DataFrame:
 
 def attach_symbol(df: DataFrame, coins: DataFrame) -> DataFrame:
     """Add ``symbol`` from the coin catalogue (NULL for an unknown coin)."""
-    return join_lookup(df, coins.select("coin_id", "symbol"), "coin_id", "left")
+    return df.join(coins.select("coin_id", "symbol"), "coin_id", "left")
 
 
 def clean_prices(raw: DataFrame, coins: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def upsert_daily_batches(
     spark: SparkSession, raw: DataFrame, table: str, days_per_job: int | None = None
 ) -> None:
     """Upsert every pending arrival day into the stored table, oldest first."""
-    todo = incremental.pending_days(spark, raw, table)
+    todo = incremental.pending_days(spark, raw, table, onward=False)
     step = days_per_job or max(len(todo), 1)
     for i in range(0, len(todo), step):
         upsert_batches(spark, raw, table, todo[i : i + step])

@@ -10,17 +10,19 @@ first delivered its key.  Applying the batch of day D:
 
 Step 3 replaces day D's rows rather than adding to them, so applying a
 batch twice, or again after a stop in the middle of it, leaves the same
-table, and nothing is deleted.  The commit log doubles as the record of
-finished days: a restarted run skips them.  Several pending days can be
-applied in one Spark job: a key then goes to the earliest of those days on
-which it arrived, exactly as if the days had been applied one by one.
+table, and nothing is deleted.  The commit log keeps how many lines each day
+had and when its last one arrived.  A day that has changed since, or turns up
+late, is applied again together with all days after it, because keys they
+delivered may now belong to the earlier day.  Several days can be applied in
+one Spark job: a key then goes to the earliest of those days on which it
+arrived, exactly as if the days had been applied one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.operators import versioned
@@ -28,34 +30,39 @@ from coinscope.operators.cleaning import PRICE_KEY, attach_symbol, valid_price_l
 
 STORED_SCHEMA = (
     "coin_id bigint, symbol string, quoted_ts timestamp_ntz, date date, close double, "
-    "first_ingested_at timestamp_ntz, ingest_day date, ingest_month date"
+    "first_ingested_at timestamp_ntz, ingest_day date, quote_month date"
 )
 DAY_SCHEMA = "ingest_day date"
+ARRIVALS_SCHEMA = "ingest_day date, lines long, last_line timestamp_ntz"
 SLICE = ["ingest_day"]
 
 
-def done_days(spark: SparkSession, table: str) -> DataFrame:
-    """Arrival days already applied to the table at ``table``."""
-    return versioned.committed_slices(spark, table, DAY_SCHEMA).select("ingest_day").distinct()
+def pending_days(spark: SparkSession, raw: DataFrame, table: str, onward: bool = True) -> list[Row]:
+    """Arrival days of ``raw`` to apply, in order: new and changed ones and,
+    with ``onward``, every day after the first of them.
 
-
-def pending_days(spark: SparkSession, raw: DataFrame, table: str) -> list:
-    """Arrival days present in ``raw`` and not yet applied, in ascending order.
-
-    The list has one entry per calendar day, so it stays small however many
-    lines arrive per day.
+    Each has the number of its lines and the time of the last.  The list has
+    one entry per calendar day, however many lines arrive per day.
     """
-    days = raw.select(F.to_date("ingested_at").alias("ingest_day")).distinct()
-    todo = days.join(done_days(spark, table), "ingest_day", "left_anti").orderBy("ingest_day")
-    return [r.ingest_day for r in todo.collect()]
+    now = raw.groupBy(F.to_date("ingested_at").alias("ingest_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.max("ingested_at").alias("last_line")
+    )
+    log = versioned.committed_slices(spark, table, ARRIVALS_SCHEMA)
+    applied = log.groupBy("ingest_day").agg(F.max_by(F.struct("lines", "last_line"), versioned.VERSION).alias("applied"))
+    days = now.join(applied, "ingest_day", "left").select(
+        *now.columns, F.struct("lines", "last_line").eqNullSafe(F.col("applied")).alias("done")
+    )
+    found = sorted(days.collect(), key=lambda d: d.ingest_day)
+    first = next((d.ingest_day for d in found if not d.done), None)
+    return [d for d in found if first and (d.ingest_day >= first if onward else not d.done)]
 
 
-def day_set(spark: SparkSession, days: Sequence) -> DataFrame:
+def day_set(spark: SparkSession, days: Sequence[Row]) -> DataFrame:
     """The arrival days of one job as a small table (one row per calendar day)."""
-    return spark.createDataFrame([(d,) for d in sorted(set(days))], DAY_SCHEMA)
+    return spark.createDataFrame([(d.ingest_day, d.lines, d.last_line) for d in days], ARRIVALS_SCHEMA)
 
 
-def batch_lines(spark: SparkSession, raw: DataFrame, days: Sequence) -> DataFrame:
+def batch_lines(spark: SparkSession, raw: DataFrame, days: Sequence[Row]) -> DataFrame:
     """The raw lines that arrived on ``days``, with their ``ingest_day``.
 
     The day table is bounded by the calendar, so it is broadcast to the scan
@@ -69,42 +76,43 @@ def batch_lines(spark: SparkSession, raw: DataFrame, days: Sequence) -> DataFram
 def read_stored(spark: SparkSession, table: str, keep_days: bool = False) -> DataFrame:
     """The current clean price table: coin_id, symbol, quoted_ts, date, close, first_ingested_at."""
     rows = versioned.read_current(spark, table, STORED_SCHEMA, SLICE, DAY_SCHEMA)
-    return rows.drop("ingest_month") if keep_days else rows.drop("ingest_day", "ingest_month")
+    return rows if keep_days else rows.drop("ingest_day", "quote_month")
 
 
 def apply_batches(
-    spark: SparkSession, raw: DataFrame, coins: DataFrame, table: str, days: Sequence
+    spark: SparkSession, raw: DataFrame, coins: DataFrame, table: str, days: Sequence[Row]
 ) -> None:
     """Apply the arrival batches of ``days`` (pending days, in order) in one job."""
     if not days:
         return
-    first = min(days)
+    first = min(d.ingest_day for d in days)
     keys = (
         valid_price_lines(batch_lines(spark, raw, days))
         .select("coin_id", "quoted_ts", F.col("close_value").alias("close"), "ingested_at")
         .groupBy(*PRICE_KEY)
         .agg(F.min("ingested_at").alias("first_ingested_at"))
         .withColumn("ingest_day", F.to_date("first_ingested_at"))
+        .withColumn("quote_month", F.trunc("quoted_ts", "month"))
     )
     earlier = read_stored(spark, table, keep_days=True).where(F.col("ingest_day") < F.lit(first))
-    new = keys.join(earlier.select(*PRICE_KEY), PRICE_KEY, "left_anti").withColumn(
-        "date", F.to_date("quoted_ts")
-    )
+    if versioned.is_started(spark, table):
+        # The stored table is partitioned by quoted month: read only the
+        # months that the batch quotes.
+        months = [r[0] for r in keys.select("quote_month").distinct().collect()]
+        earlier = earlier.where(F.col("quote_month").isin(months))
+    new = keys.join(earlier.select(*PRICE_KEY), PRICE_KEY, "left_anti").withColumn("date", F.to_date("quoted_ts"))
     rows = (
         attach_symbol(new, coins)
-        .select("coin_id", "symbol", "quoted_ts", "date", "close", "first_ingested_at", "ingest_day")
-        .withColumn("ingest_month", F.trunc("ingest_day", "month"))
-        .hint("rebalance", "ingest_month")
-    )
-    versioned.write_version(
-        spark, table, rows, SLICE, slices=day_set(spark, days), partition_cols=("ingest_month",)
+        .select("coin_id", "symbol", "quoted_ts", "date", "close", "first_ingested_at", "ingest_day", "quote_month")
+        .hint("rebalance", "quote_month")
     )
+    versioned.write_version(spark, table, rows, SLICE, slices=day_set(spark, days), partition_cols=("quote_month",))
 
 
 def compact_stored(spark: SparkSession, table: str) -> int:
     """Rewrite the stored table's current rows as one version (see :func:`versioned.compact`)."""
     return versioned.compact(
-        spark, table, STORED_SCHEMA, SLICE, DAY_SCHEMA, partition_cols=("ingest_month",)
+        spark, table, STORED_SCHEMA, SLICE, ARRIVALS_SCHEMA, partition_cols=("quote_month",)
     )
 
 
@@ -115,7 +123,7 @@ def merge_daily_batches(
     table: str,
     days_per_job: int | None = None,
 ) -> None:
-    """Apply every pending arrival day, oldest first, ``days_per_job`` days per job.
+    """Apply every pending arrival day (see :func:`pending_days`), oldest first, ``days_per_job`` days per job.
 
     ``None`` applies all pending days in one job (a catch-up run).
     """

@@ -96,8 +96,7 @@ def fit_regimes(points: np.ndarray, k: int, max_rounds: int = 1000) -> tuple[np.
         if np.array_equal(check, numbered):
             return numbered, centres
         assign, _, _ = lloyd(points, centres, max_rounds)
-    centres, numbered = _sorted_means(points, assign)
-    return numbered, centres
+    raise RuntimeError(f"clusters still change after {max_rounds} rounds")
 
 
 def fixed_start_rounds(points: np.ndarray, k: int, max_rounds: int = 100) -> tuple[np.ndarray, int]:

@@ -16,29 +16,35 @@ versions can be removed by a retention job once no reader needs them.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinscope.operators.joins import join_lookup
-
 VERSION = "version"
 
 
-def new_version() -> int:
-    """A version number that grows with time (microseconds), unique per write."""
-    return int(time.time() * 1_000_000) * 1000 + uuid.uuid4().int % 1000
+def _folders(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers of the folders below ``path`` (none if it does not exist)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [int(n.removeprefix(f"{VERSION}=")) for n in names if n.startswith(f"{VERSION}=")]
+
+
+def new_version(spark: SparkSession, root: str) -> int:
+    """The number after the highest one in use, committed or not.
+
+    No clock is involved, so runs from different machines stay in order.  Two
+    writers that pick the same number at once cannot both succeed.
+    """
+    return 1 + max([0, *_folders(spark, f"{root}/data"), *_folders(spark, f"{root}/log")])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def is_started(spark: SparkSession, root: str) -> bool:
+    """Whether the table at ``root`` has a committed version."""
+    return bool(_folders(spark, f"{root.rstrip('/')}/log"))
 
 
 def write_version(
@@ -55,12 +61,15 @@ def write_version(
     rows.  Returns the version number.
     """
     root = root.rstrip("/")
-    version = new_version()
+    version = new_version(spark, root)
     writer = rows.write.mode("errorifexists")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(f"{root}/data/{VERSION}={version}")
-    covered = slices if slices is not None else rows.select(*slice_cols).distinct()
+    covered = slices
+    if slices is None and slice_cols:
+        # Listed from the files just written, so the plan does not run again.
+        covered = spark.read.schema(rows.schema).parquet(f"{root}/data/{VERSION}={version}").select(*slice_cols).distinct()
     if not slice_cols:
         covered = spark.range(1).select(F.lit(True).alias("_whole"))
     covered.write.mode("errorifexists").parquet(f"{root}/log/{VERSION}={version}")
@@ -71,16 +80,18 @@ def committed_slices(spark: SparkSession, root: str, slice_schema: str) -> DataF
     """Every (slice, version) pair recorded in the commit log."""
     log = f"{root.rstrip('/')}/log"
     schema = f"{slice_schema}, {VERSION} long" if slice_schema else f"_whole boolean, {VERSION} long"
-    if not _exists(spark, log):
+    if not _folders(spark, log):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(log)
 
 
 def latest_slices(spark: SparkSession, root: str, slice_cols: Sequence[str], slice_schema: str) -> DataFrame:
-    """The latest committed version of every slice: one row per slice."""
+    """The latest committed version of every slice, with whatever else its log
+    entry holds: one row per slice."""
     log = committed_slices(spark, root, slice_schema)
     keys = list(slice_cols) or ["_whole"]
-    return log.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+    rest = [c for c in log.columns if c not in (*keys, VERSION)]
+    return log.groupBy(*keys).agg(F.max(VERSION).alias(VERSION), *(F.max_by(c, VERSION).alias(c) for c in rest))
 
 
 def read_current(
@@ -92,32 +103,24 @@ def read_current(
 ) -> DataFrame:
     """The table's current rows: for each slice, those of its latest committed version.
 
-    The latest-version table has one row per slice (a day, a partition, a
-    micro-batch), so it is small next to the data; it is broadcast to the
-    scan after a size check.
+    Versions that no slice needs any more are not read: the numbers of the
+    others are part of the scan's partition filter.
     """
     root = root.rstrip("/")
     if isinstance(data_schema, str):
         data_schema = T._parse_datatype_string(data_schema)
-    with_version = T.StructType(list(data_schema.fields) + [T.StructField(VERSION, T.LongType())])
     latest = latest_slices(spark, root, slice_cols, slice_schema)
-    data_path = f"{root}/data"
-    if not _exists(spark, data_path):
-        return spark.createDataFrame([], data_schema)
-    try:
-        data = spark.read.schema(with_version).parquet(data_path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    needed = [row[0] for row in latest.select(VERSION).distinct().collect()]
+    if not needed:
         return spark.createDataFrame([], data_schema)
-    if not slice_cols:
-        kept = join_lookup(data, latest.select(VERSION), VERSION, "left_semi")
-    else:
+    with_version = T.StructType([*data_schema.fields, T.StructField(VERSION, T.LongType())])
+    data = spark.read.schema(with_version).parquet(f"{root}/data").where(F.col(VERSION).isin(needed))
+    if slice_cols:
         cond = F.col(f"d.{VERSION}") == F.col(f"l.{VERSION}")
         for c in slice_cols:
             cond = cond & F.col(f"d.{c}").eqNullSafe(F.col(f"l.{c}"))
-        kept = join_lookup(data.alias("d"), latest.alias("l"), cond, "left_semi")
-    return kept.drop(VERSION)
+        data = data.alias("d").join(latest.alias("l"), cond, "left_semi")
+    return data.drop(VERSION)
 
 
 def compact(
@@ -138,8 +141,7 @@ def compact(
     disk until a retention job removes them.  Returns the new version.
     """
     current = rows if rows is not None else read_current(spark, root, data_schema, slice_cols, slice_schema)
-    keys = list(slice_cols) or ["_whole"]
-    slices = latest_slices(spark, root, slice_cols, slice_schema).select(*keys)
+    slices = latest_slices(spark, root, slice_cols, slice_schema).drop(VERSION)
     return write_version(
         spark,
         root,

@@ -39,12 +39,13 @@ def optional_source(spark: SparkSession, base: str, extra_paths=None, missing_ok
     """Clean prices read from several locations where some may not exist.
 
     By default reads the price table plus a location that does not exist;
-    with ``missing_ok`` the missing one contributes nothing.
+    with ``missing_ok`` the missing one contributes nothing.  The coin catalogue
+    is always required.
     """
     paths = [table_path(base, "daily_prices")]
     paths += list(extra_paths) if extra_paths is not None else [table_path(base, "daily_prices_missing")]
     raw = read_price_paths(spark, paths, missing_ok=missing_ok)
-    return cleaning.clean_prices(raw, read_table(spark, base, "coins", missing_ok=missing_ok))
+    return cleaning.clean_prices(raw, coins(spark, base))
 
 
 def monthly_mean_price(spark: SparkSession, base: str) -> DataFrame:

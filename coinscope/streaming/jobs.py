@@ -6,13 +6,12 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from coinscope.functions.parsing import interest_value, period_month
 from coinscope.operators.cleaning import PRICE_KEY, valid_price_lines
-from coinscope.operators.joins import join_lookup
 from coinscope.operators.regimes import nearest_regime
 from coinscope.streaming.sinks import latest_versions, write_batch_version
 
@@ -64,7 +63,7 @@ def run_price_stream_clean(lines: DataFrame, out_path: str, checkpoint: str) ->
 
 def read_clean_stream_output(spark: SparkSession, out_path: str, coins: DataFrame) -> DataFrame:
     rows = spark.read.schema(CLEAN_PRICE_SCHEMA).parquet(out_path)
-    return join_lookup(rows, coins.select("coin_id", "symbol"), "coin_id", "left").select(
+    return rows.join(coins.select("coin_id", "symbol"), "coin_id", "left").select(
         "coin_id", "symbol", "quoted_ts", "date", "close"
     )
 
@@ -117,7 +116,7 @@ def read_monthly_stream_output(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 SERIES_STATE_SCHEMA = (
-    "fetched_at timestamp, export_file string, months array<date>, values array<double>"
+    "fetched_at long, export_file string, months array<date>, values array<double>"
 )
 SERIES_OUTPUT_SCHEMA = "term string, geo string, month date, interest double"
 
@@ -132,14 +131,14 @@ def _latest_export_state(key, batches, state):
     term, geo = key
     if state.exists:
         fetched, export, months, values = state.get
-        current = (pd.Timestamp(fetched), export)
+        current = (fetched, export)
         lines = list(zip(months, values))
     else:
         current, lines = None, []
     changed = False
     for pdf in batches:
         for (fetched, export), part in pdf.groupby(["fetched_at", "export_file"], sort=False):
-            ident = (pd.Timestamp(fetched), export)
+            ident = (int(fetched), export)
             data = part[part["month"].notna()]
             rows = list(zip(data["month"], data["interest"]))
             if current is None or ident > current:
@@ -154,7 +153,7 @@ def _latest_export_state(key, batches, state):
         key=lambda t: (t[0], t[1] is None, t[1] if t[1] is not None else 0.0),
     )
     state.update(
-        (current[0].to_pydatetime(), current[1], [m for m, _ in distinct], [v for _, v in distinct])
+        (current[0], current[1], [m for m, _ in distinct], [v for _, v in distinct])
     )
     if changed and not distinct:
         # The newest export has no data lines: a row without a month marks
@@ -171,6 +170,14 @@ def _latest_export_state(key, batches, state):
         )
 
 
+def _microseconds(column: str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, without a zone."""
+    return F.expr(
+        f"unix_date(to_date({column})) * 86400000000L + (hour({column}) * 60 + minute({column})) * 60000000L"
+        f" + bigint(extract(SECOND FROM {column}) * 1000000)"
+    )
+
+
 def run_interest_stream_latest(lines: DataFrame, out_path: str, checkpoint: str) -> None:
     """Maintain the current interest line of every (term, geo) from streamed export lines."""
     # Every line takes part in choosing the newest export, data lines or not;
@@ -179,7 +186,8 @@ def run_interest_stream_latest(lines: DataFrame, out_path: str, checkpoint: str)
         "term",
         "geo",
         "export_file",
-        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+        # Zone-less microseconds: a zoned time would jump when clocks change.
+        _microseconds("fetched_at").alias("fetched_at"),
         period_month("period").alias("month"),
         interest_value("token").alias("interest"),
     )

@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from coinscope.operators import incremental
+from coinscope.operators import cleaning, corrections, incremental, versioned
 from coinscope.operators.cleaning import clean_prices
 from coinscope.plans import stateful
 from coinscope.session import checkpoint_root
@@ -185,6 +185,9 @@ def test_only_missing_paths_give_typed_empty_reports(spark, tmp_path):
     from coinscope.plans.prices import optional_source
 
     base = str(tmp_path)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):  # the catalogue is never optional
+        optional_source(spark, base, extra_paths=[]).count()
+    _coins(spark).write.parquet(f"{base}/coins.parquet")
     df = optional_source(spark, base, extra_paths=[str(tmp_path / "also-absent.parquet")])
     assert df.columns == CLEAN_PRICE_COLUMNS
     assert dict(df.dtypes) == {
@@ -247,3 +250,47 @@ def test_single_asset_read_prunes_partitions(spark, sf_small):
         one.explain("formatted")
     scans = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
     assert any("symbol" in line and "ZRB" in line for line in scans), scans
+
+
+def _raw_lines(spark, lines):
+    """Price lines made up for the test: (line_no, day quoted, close, arrival)."""
+    rows = [("f/a.csv", n, 1, day, close, dt.datetime.fromisoformat(at)) for n, day, close, at in lines]
+    return spark.createDataFrame(
+        rows, "source_file string, line_no long, coin_id long, quoted_at string, close string, ingested_at timestamp_ntz"
+    )
+
+
+FIRST_HALF = [(1, "2024-01-01", "10", "2024-01-02T06:00:00"), (2, "2024-01-02", "11", "2024-01-04T06:00:00")]
+SECOND_HALF = (3, "2024-01-03", "12", "2024-01-04T18:00:00")
+LATE_DAY = (4, "2024-01-02", "11", "2024-01-03T06:00:00")  # the key that day 4 already delivered
+
+
+@pytest.mark.parametrize("added", [SECOND_HALF, LATE_DAY])
+@pytest.mark.parametrize("days_per_job", [None, 1])
+def test_changed_and_late_days_are_applied_again(spark, tmp_path, added, days_per_job):
+    table, versions = str(tmp_path / "clean"), str(tmp_path / "versions")
+    for lines in (FIRST_HALF, [*FIRST_HALF, added], [*FIRST_HALF, added]):
+        raw = _raw_lines(spark, lines)
+        incremental.merge_daily_batches(spark, raw, _coins(spark), table, days_per_job)
+        corrections.upsert_daily_batches(spark, raw, versions, days_per_job)
+    want = {(r.coin_id, r.quoted_ts, r.close) for r in cleaning.distinct_prices(raw).collect()}
+    got = [(r.coin_id, r.quoted_ts, r.close) for r in incremental.read_stored(spark, table).collect()]
+    assert len(got) == len(want) and set(got) == want
+    current = sorted((r.line_no, r.close) for r in corrections.read_current(spark, versions).collect())
+    assert current == sorted((r.line_no, r.close) for r in corrections.current_versions(raw).collect())
+    assert incremental.pending_days(spark, raw, table) == []
+
+
+def test_readers_skip_versions_that_compaction_replaced(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for day in range(3):
+        rows = spark.range(100).selectExpr(f"{day} AS day", "id")
+        versioned.write_version(spark, table, rows, ["day"])
+    before = versioned.read_current(spark, table, "day int, id long", ["day"], "day int")
+    assert len(before.inputFiles()) > 0 and before.count() == 300
+    version = versioned.compact(spark, table, "day int, id long", ["day"], "day int")
+    after = versioned.read_current(spark, table, "day int, id long", ["day"], "day int")
+    assert after.count() == 300
+    scan = after._jdf.queryExecution().executedPlan().toString()
+    assert f"version#" in scan and str(version) in scan
+    assert version == 4

@@ -1,5 +1,6 @@
 """Streams fed one file per micro-batch, in shuffled order, end where the batch jobs do."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -81,3 +82,16 @@ def test_compacting_the_incremental_table_keeps_its_rows(spark, sf_small):
     incremental.compact_stored(spark, table)
     assert _rows(incremental.read_stored(spark, table)) == before
     assert incremental.pending_days(spark, prices.raw_prices(spark, sf_small), table) == []
+
+
+def test_newest_export_when_clocks_change(spark, tmp_path):
+    """In New York, 02:45 on 10 March 2024 does not exist; 03:30 is still later."""
+    rows = [(f, 1, "t", "BR", "2024-01", v, dt.datetime(2024, 3, 10, *at)) for f, v, at in (("old", "1", (2, 45)), ("new", "2", (3, 30)))]
+    schema = "export_file string, line_no int, term string, geo string, period string, token string, fetched_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/search_interest.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.interest for r in stateful.interest_stream_latest(spark, str(tmp_path)).collect()] == [2.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
