@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 # How the byte-level scheme splits text before any merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -60,7 +61,7 @@ def _fast_split() -> Callable[[str], list[str]]:
 
 
 # Words and token pairs a task remembers before it starts afresh.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 200_000
 
 START = 1 << 31  # stands before the first token of a word
 
@@ -76,20 +77,34 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairCodec:
-    """Exact encoder and decoder for one byte-level BPE vocabulary file."""
+def token_table(spec: str) -> list[bytes]:
+    """The bytes of every token, by id."""
+    parsed = json.loads(spec)
+    alphabet = byte_alphabet()
+    added = {a["content"]: a["id"] for a in parsed.get("added_tokens", [])}
+    ids = parsed["model"]["vocab"]
+    table = [b""] * (max([*ids.values(), *added.values()]) + 1)
+    for token, token_id in ids.items():
+        if token not in added:
+            table[token_id] = bytes(alphabet[c] for c in token)
+    for content, token_id in added.items():
+        table[token_id] = content.encode()
+    return table
+
+
+def decode_ids(ids: bytes, table: list[bytes]) -> str:
+    return b"".join(map(table.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
+
+class BytePairEncoder:
+    """Exact encoder for one byte-level BPE vocabulary file."""
 
     def __init__(self, spec: str):
         parsed = json.loads(spec)
-        alphabet = byte_alphabet()
-        as_bytes = {t: bytes(alphabet[c] for c in t) for t in parsed["model"]["vocab"] if all(c in alphabet for c in t)}
-        ids = parsed["model"]["vocab"]
-        self.token_bytes = [b""] * (max([*ids.values(), *(a["id"] for a in parsed.get("added_tokens", []))]) + 1)
-        for token, raw in as_bytes.items():
-            self.token_bytes[ids[token]] = raw
+        self.spec = spec
+        self.token_bytes = token_table(spec)
         self.special = {a["content"]: a["id"] for a in parsed.get("added_tokens", [])}
-        for content, token_id in self.special.items():
-            self.token_bytes[token_id] = content.encode()
+        ids = parsed["model"]["vocab"]
 
         # Rank of every merge, and how each merged token was put together.
         self.merge_rank: dict[tuple[int, int], int] = {}
@@ -102,15 +117,16 @@ class BytePairCodec:
         self.made_by = made_by
 
         self.suffixes = ahocorasick.Automaton()
-        for token, raw in as_bytes.items():
-            if len(raw) == 1 or ids[token] in made_by:
-                self.suffixes.add_word(raw.decode("latin-1"), (len(raw), ids[token]))
+        for token_id in ids.values():
+            raw = self.token_bytes[token_id]
+            if len(raw) == 1 or token_id in made_by:
+                self.suffixes.add_word(raw.decode("latin-1"), (len(raw), token_id))
         self.suffixes.make_automaton()
         self.compatible: dict[int, bool] = {}
         self.edge = lru_cache(maxsize=None)(self._edge)  # two entries a token at most
         self.memo: dict[str, bytes] = {}
         self.split = _fast_split()
-        self.own_splitter = Tokenizer.from_str(spec).pre_tokenizer
+        self.own_splitter: PreTokenizer | None = None
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -168,6 +184,7 @@ class BytePairCodec:
     def words(self, text: str) -> list[str]:
         if STABLE_TEXT.fullmatch(text):
             return self.split(text)
+        self.own_splitter = self.own_splitter or Tokenizer.from_str(self.spec).pre_tokenizer
         return [text[a:b] for _, (a, b) in self.own_splitter.pre_tokenize_str(text)]
 
     def packed(self, word: str) -> bytes:
@@ -190,13 +207,15 @@ class BytePairCodec:
                 out += [known(w) or self.packed(w) for w in self.words(part)]
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> BytePairEncoder:
+    return BytePairEncoder(spec)
 
 
-@lru_cache(maxsize=2)
-def _codec(spec: str) -> BytePairCodec:
-    return BytePairCodec(spec)
+@lru_cache(maxsize=1)
+def _table(spec: str) -> list[bytes]:
+    return token_table(spec)
 
 
 def _spec(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]:
@@ -216,9 +235,9 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids
     kept = [c for c in df.columns if c not in (text_col, ids_col)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(spec.value)
+        encoder = _encoder(spec.value)
         for batch in batches:
-            ids = pa.array((codec.encode(t.as_py() or "") for t in batch.column(text_col)), pa.binary())
+            ids = pa.array((encoder.encode(t.as_py() or "") for t in batch.column(text_col)), pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), ids], [*kept, ids_col])
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(ids_col, T.BinaryType())])
@@ -231,7 +250,8 @@ def decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[str], Column]
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(spec.value)
-        return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.string())
+        # The table alone is small; tasks run this beside the encoder.
+        table = _table(spec.value)
+        return pa.array((decode_ids(i.as_py() or b"", table) for i in ids), pa.string())
 
     return decode

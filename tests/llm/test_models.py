@@ -41,9 +41,10 @@ def test_encoding_equals_the_library(spark, vocabulary):
 def test_memo_is_bounded(monkeypatch, vocabulary):
     monkeypatch.setattr(bpe, "MEMO_WORDS", 5)
     with open(vocabulary, encoding="utf-8") as f:
-        codec = bpe.BytePairCodec(f.read())
+        spec = f.read()
+    codec = bpe.BytePairEncoder(spec)
     text = " ".join(f"word{i}" for i in range(50))
-    assert codec.decode(codec.encode(text)) == text
+    assert bpe.decode_ids(codec.encode(text), bpe.token_table(spec)) == text
     assert len(codec.memo) <= 5
 
 
