@@ -33,10 +33,17 @@ JOBS: dict[str, Job] = {
     "interest_gap_fill": interest.interest_gap_fill,
     "interest_export_validation": interest.interest_export_validation,
     "interest_rescaled": interest.interest_rescaled,
+    "interest_cross_term": interest.interest_cross_term,
     # Price and interest, regimes
     "price_interest_join": regimes.price_interest_join,
     "feature_vectors": regimes.feature_vectors,
     "market_regimes": regimes.market_regimes,
+    "pooled_regimes": regimes.pooled_regimes,
+    "single_asset_analysis": regimes.single_asset_analysis,
+    "regime_duration": regimes.regime_duration,
+    "regime_forward_returns": regimes.regime_forward_returns,
+    "venue_lead_lag": quality.venue_lead_lag,
+    "investor_profile_vs_market": survey.investor_profile_vs_market,
     "month_start_regimes": regimes.month_start_regimes,
     "regime_sizes": regimes.regime_sizes,
     "regime_profile": regimes.regime_profile,

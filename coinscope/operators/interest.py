@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinscope.operators.interpolate import interpolate_linear, span_grid
+from coinscope.session import checkpoint_root
 
 SERIES_KEY = ["term", "geo"]
 
@@ -141,16 +142,47 @@ def export_validation(clean: DataFrame, raw: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
+def link_scales(values: DataFrame, series: list[str], export: list[str], point: list[str], first: DataFrame) -> DataFrame:
+    """A factor for every export that can be put on the scale of ``first``.
+
+    ``values`` has one ``interest`` per series, export and point.  In rounds,
+    each export without a factor that shares points with the scaled ones gets
+    the ratio of the sums over those points (scaled over its own), if both are
+    above 0.  Exports that no chain of shared points reaches get none.  There
+    are few exports and as many rounds as the longest chain.
+    """
+    checkpoint_root(values.sparkSession)
+    values = values.checkpoint()
+    keys = series + export
+    factors = first.select(*keys).distinct().withColumn("factor", F.lit(1.0)).checkpoint()
+    while True:
+        scaled = (
+            values.join(factors, keys)
+            .groupBy(*series, *point)
+            .agg(F.avg(F.col("interest") * F.col("factor")).alias("_scaled"))
+        )
+        added = (
+            values.join(factors, keys, "left_anti")
+            .join(scaled, series + point)
+            .groupBy(*keys)
+            .agg(F.sum("_scaled").alias("_ref"), F.sum("interest").alias("_own"))
+            .where("_ref > 0 AND _own > 0")
+            .select(*keys, (F.col("_ref") / F.col("_own")).alias("factor"))
+            .checkpoint()
+        )
+        if added.isEmpty():
+            return factors
+        factors = factors.union(added)
+
+
 def rescale_exports(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """Stitch all exports of each (term, geo) onto the scale of its current export.
 
     Every export is scaled to its own peak of 100, so exports of one term and
-    region disagree on the months they share.  Each older export is scaled
-    by the factor that makes its overlapping months agree with the current
-    export on average: sum(current) / sum(older) over months where both have
-    a value (an export with no usable overlap gets no factor and is left
-    out).  The stitched line takes the current export's value where it has
-    one and otherwise the mean of the rescaled values.
+    region disagree on the months they share.  Older exports are linked to the
+    current one by shared months, directly or through other exports (see
+    :func:`link_scales`).  The stitched line takes the current export's value
+    where it has one and otherwise the mean of the rescaled values.
 
     Output: term, geo, month, interest, exports (how many exports gave a
     value for the month) and source ('current' or 'rescaled').
@@ -162,33 +194,45 @@ def rescale_exports(clean: DataFrame, raw: DataFrame) -> DataFrame:
         .agg(F.avg("interest").alias("interest"))
     )
     chosen = latest_exports(raw)
-    current = values.join(chosen, keys, "left_semi")
-    older = values.join(chosen, keys, "left_anti")
-    ref = current.select(*SERIES_KEY, "month", F.col("interest").alias("_ref"))
-    factors = (
-        older.join(ref, SERIES_KEY + ["month"])
-        .groupBy(*SERIES_KEY, "export_file", "fetched_at")
-        .agg(F.sum("_ref").alias("_ref_sum"), F.sum("interest").alias("_own_sum"))
-        .where(F.col("_own_sum") > 0)
-        .select(*keys, (F.col("_ref_sum") / F.col("_own_sum")).alias("_factor"))
-    )
-    rescaled = older.join(factors, keys).select(
-        *SERIES_KEY, "month", (F.col("interest") * F.col("_factor")).alias("_scaled")
-    )
-    merged = (
-        ref.groupBy(*SERIES_KEY, "month").agg(F.avg("_ref").alias("_ref"), F.count(F.lit(1)).alias("_nref"))
-        .join(
-            rescaled.groupBy(*SERIES_KEY, "month").agg(
-                F.avg("_scaled").alias("_scaled"), F.count(F.lit(1)).alias("_nscaled")
-            ),
-            SERIES_KEY + ["month"],
-            "full",
+    factors = link_scales(values, SERIES_KEY, ["export_file", "fetched_at"], ["month"], chosen)
+    scaled = values.join(factors, keys).join(chosen.withColumn("_current", F.lit(True)), keys, "left")
+    own = F.when(F.col("_current"), F.col("interest"))
+    return (
+        scaled.groupBy(*SERIES_KEY, "month")
+        .agg(
+            F.coalesce(F.max(own), F.avg(F.col("interest") * F.col("factor"))).alias("interest"),
+            F.count(F.lit(1)).alias("exports"),
+            F.when(F.max(own).isNotNull(), F.lit("current")).otherwise(F.lit("rescaled")).alias("source"),
         )
     )
-    return merged.select(
-        *SERIES_KEY,
-        "month",
-        F.coalesce("_ref", "_scaled").alias("interest"),
-        (F.coalesce("_nref", F.lit(0)) + F.coalesce("_nscaled", F.lit(0))).alias("exports"),
-        F.when(F.col("_ref").isNotNull(), F.lit("current")).otherwise(F.lit("rescaled")).alias("source"),
+
+
+def cross_term_interest(comparisons: DataFrame) -> DataFrame:
+    """Interest of every term of a region on one scale, through shared terms.
+
+    ``comparisons`` holds clean lines of exports that compare several terms.
+    The region's anchor is the term in most of its exports; the export in
+    which it totals highest sets the scale, and the others are linked to it by
+    the (term, month) points they share.  Points that only unlinked exports
+    have get NULL.
+    """
+    export = ["export_file", "fetched_at"]
+    values = (
+        comparisons.where(F.col("interest").isNotNull())
+        .select("geo", *export, "term", "month", "interest")
+        .distinct()
+        .groupBy("geo", *export, "term", "month")
+        .agg(F.avg("interest").alias("interest"))
+    )
+    totals = values.groupBy("geo", *export, "term").agg(F.sum("interest").alias("_total"))
+    terms = totals.groupBy("geo", "term").agg(F.count(F.lit(1)).alias("_exports"))
+    by_use = Window.partitionBy("geo").orderBy(F.desc("_exports"), "term")
+    anchors = terms.withColumn("_n", F.row_number().over(by_use)).where("_n = 1").select("geo", "term")
+    pick = F.max(F.struct("_total", "fetched_at", "export_file")).alias("_pick")
+    first = totals.join(anchors, ["geo", "term"]).groupBy("geo").agg(pick).select("geo", "_pick.export_file", "_pick.fetched_at")
+    factors = link_scales(values, ["geo"], export, ["term", "month"], first)
+    return (
+        values.join(factors, ["geo", *export], "left")
+        .groupBy("geo", "term", "month")
+        .agg(F.avg(F.col("interest") * F.col("factor")).alias("interest"))
     )

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from coinscope.functions.regimes import REGIME_NAMES, regime_name
 
 
+CENTRE_COLUMNS = ("centre_price", "centre_interest")
+
+
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Rows with every feature present, with the features as one vector column.
 
@@ -44,15 +47,16 @@ def fit_series_regimes(
     Clusters are renumbered by ascending centre (first feature, then the
     second), so the numbering does not depend on the model's internal ids;
     names are given only when the model has exactly ``len(names)`` clusters.
-    Empty input gives no model and a typed empty result.
+    Each row also carries the centre of its cluster (CENTRE_COLUMNS, for the
+    two features).  Empty input gives no model and a typed empty result.
     """
     assembled = assemble_features(df, cols).cache()
     if assembled.isEmpty():
         assembled.unpersist()
         return None, df.withColumn("cluster", F.lit(None).cast("int")).withColumn(
             "regime", F.lit(None).cast("string")
-        ).limit(0)
-    model = KMeans(featuresCol="features", predictionCol="_prediction", k=k, seed=seed).fit(assembled)
+        ).withColumns({c: F.lit(None).cast("double") for c in CENTRE_COLUMNS}).limit(0)
+    model = KMeans(featuresCol="features", predictionCol="_prediction", k=k, seed=seed, maxIter=100, tol=1e-6).fit(assembled)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     order = sorted(range(len(centres)), key=lambda i: centres[i])
     renumber = [0] * len(centres)
@@ -63,6 +67,7 @@ def fit_series_regimes(
         model.transform(assembled)
         .withColumn("cluster", F.element_at(mapping, F.col("_prediction") + 1).cast("int"))
         .withColumn("regime", regime_name("cluster", F.lit(len(centres)), names))
+        .withColumns({c: F.element_at(F.array(*(F.lit(p[i]) for p in sorted(centres))), F.col("cluster") + 1) for i, c in enumerate(CENTRE_COLUMNS)})
         .drop("_prediction", "features")
     )
     assembled.unpersist()

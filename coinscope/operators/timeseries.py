@@ -85,16 +85,17 @@ def monthly_returns(monthly: DataFrame) -> DataFrame:
     month is absent (gaps are not bridged); ``ret`` is NULL unless
     ``prev_close`` is above 0.
     """
+    return with_monthly_return(monthly.select("coin_id", "month", "avg_close"))
+
+
+def with_monthly_return(monthly: DataFrame) -> DataFrame:
+    """``monthly`` with ``prev_close`` and ``ret`` as in :func:`monthly_returns`."""
     w = _by_coin("month")
     prev_month = F.lag("month").over(w)
     prev_close = F.when(
         prev_month == F.add_months("month", -1), F.lag("avg_close").over(w)
     )
-    return (
-        monthly.select("coin_id", "month", "avg_close")
-        .withColumn("prev_close", prev_close)
-        .withColumn("ret", safe_ratio_change("avg_close", "prev_close"))
-    )
+    return monthly.withColumn("prev_close", prev_close).withColumn("ret", safe_ratio_change("avg_close", "prev_close"))
 
 
 def daily_log_returns(daily: DataFrame) -> DataFrame:
@@ -187,3 +188,28 @@ def annual_returns(points: DataFrame) -> DataFrame:
     return yearly.withColumn("prev_price", prev).withColumn(
         "ret", safe_ratio_change("price", "prev_price")
     )
+
+
+def fill_days(daily: DataFrame) -> DataFrame:
+    """Every day from each coin's first to its last close.
+
+    Missing days lie on the straight line between the closes around them and
+    are marked ``filled``.  Each known day brings the gap after it, so one
+    pass over the series is enough.
+    """
+    w = _by_coin("date")
+    spans = daily.select(
+        "coin_id",
+        "date",
+        "daily_close",
+        F.datediff(F.lead("date").over(w), "date").alias("_gap"),
+        F.lead("daily_close").over(w).alias("_next"),
+    )
+    days = spans.select("*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_gap") - 1, F.lit(0)))).alias("_n"))
+    line = F.col("daily_close") + (F.col("_next") - F.col("daily_close")) * F.col("_n") / F.col("_gap")
+    return days.select(
+        "coin_id",
+        F.date_add("date", F.col("_n")).alias("date"),
+        F.when(F.col("_n") == 0, F.col("daily_close")).otherwise(line).alias("daily_close"),
+        (F.col("_n") > 0).alias("filled"),
+    )

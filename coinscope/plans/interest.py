@@ -58,3 +58,8 @@ def interest_rescaled(spark: SparkSession, base: str) -> DataFrame:
     """All exports of each term and region stitched onto the current export's scale."""
     raw = raw_interest(spark, base)
     return ops.rescale_exports(cleaning.clean_interest(raw), raw)
+
+
+def interest_cross_term(spark: SparkSession, base: str) -> DataFrame:
+    """Interest of all terms of each region on one common scale."""
+    return ops.cross_term_interest(cleaning.clean_interest(read_table(spark, base, "interest_comparisons")))

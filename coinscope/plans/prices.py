@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinscope.functions.parsing import normalized_key
 from coinscope.operators import cleaning, timeseries
 from coinscope.operators.cleaning import attach_symbol, distinct_prices
 from coinscope.operators.topk import top_k_per_group
@@ -20,9 +23,19 @@ def coins(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "coins")
 
 
-def prices(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct clean price rows without the symbol (the input of every aggregate)."""
-    return distinct_prices(raw_prices(spark, base))
+def prices(spark: SparkSession, base: str, coin_ids: Sequence[int] | None = None) -> DataFrame:
+    """Distinct clean price rows without the symbol (the input of every aggregate).
+
+    ``coin_ids`` limits the scan itself to those coins.
+    """
+    raw = raw_prices(spark, base)
+    return distinct_prices(raw if coin_ids is None else raw.where(F.col("coin_id").isin(list(coin_ids))))
+
+
+def coins_with_symbol(spark: SparkSession, base: str, symbol: str) -> list[int]:
+    """Ids of the coins that trade under ``symbol``, trimmed and in any case."""
+    same = normalized_key("symbol") == F.upper(F.trim(F.lit(symbol)))
+    return sorted(r.coin_id for r in coins(spark, base).where(same).select("coin_id").collect())
 
 
 def clean_price_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -60,9 +73,9 @@ def month_start_price(spark: SparkSession, base: str) -> DataFrame:
     return attach_symbol(monthly, coins(spark, base)).select("coin_id", "symbol", "month", "avg_close")
 
 
-def annual_price_points(spark: SparkSession, base: str) -> DataFrame:
+def annual_price_points(spark: SparkSession, base: str, coin_ids: Sequence[int] | None = None) -> DataFrame:
     """1 January closes per coin and year, with a log10 scale, ordered by symbol and date."""
-    points = timeseries.calendar_points(prices(spark, base))
+    points = timeseries.calendar_points(prices(spark, base, coin_ids))
     return (
         attach_symbol(points, coins(spark, base))
         .select("coin_id", "symbol", "date", "close", "log10_close")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.operators import cleaning, corrections, quality, timeseries, venues
-from coinscope.functions.parsing import is_valid_close, is_valid_quote_day, period_month
+from coinscope.functions.parsing import period_month
 from coinscope.operators.cleaning import valid_price_lines
-from coinscope.operators.interpolate import interpolate_linear, span_grid
 from coinscope.plans import interest as interest_plans
 from coinscope.plans import prices as price_plans
 from coinscope.plans import regimes as regime_plans
 from coinscope.plans.store import stored
 from coinscope.session import new_work_path
+from coinscope.sources.tables import read_table
 
 
 def bad_price_rows_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -57,27 +57,16 @@ def outlier_closes(spark: SparkSession, base: str, threshold: float = 0.2) -> Da
 
 def daily_gap_fill(spark: SparkSession, base: str) -> DataFrame:
     """Gap-free daily closes per coin, missing days filled by linear interpolation."""
-    daily = timeseries.daily_close(price_plans.prices(spark, base)).select("coin_id", "date", "daily_close")
-    grid = span_grid(daily, ["coin_id"], "date", step="day")
-    joined = grid.join(daily, ["coin_id", "date"], "left").withColumn("_day", F.unix_date("date"))
-    filled = interpolate_linear(joined, ["coin_id"], "date", "daily_close", out_col="_filled", position_col="_day")
-    return filled.select(
-        "coin_id",
-        "date",
-        F.col("_filled").alias("daily_close"),
-        F.col("daily_close").isNull().alias("filled"),
-    )
+    return timeseries.fill_days(price_plans.daily_close(spark, base))
 
 
 def coin_coverage_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per catalogued coin: files, clean rows, date range and whether interest links."""
     coins = price_plans.coins(spark, base)
-    raw = price_plans.raw_prices(spark, base)
-    files = valid_price_lines(raw).groupBy("coin_id").agg(
-        F.count_distinct("source_file").alias("files")
-    )
-    clean = price_plans.prices(spark, base).groupBy("coin_id").agg(
-        F.count(F.lit(1)).alias("clean_rows"),
+    # One grouping: both distinct counts are pre-aggregated on their own values.
+    clean = valid_price_lines(price_plans.raw_prices(spark, base)).groupBy("coin_id").agg(
+        F.count_distinct("source_file").alias("files"),
+        F.count_distinct("quoted_ts", "close_value").alias("clean_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
@@ -87,7 +76,6 @@ def coin_coverage_summary(spark: SparkSession, base: str) -> DataFrame:
     ).select("coin_id", F.lit(True).alias("has_interest"))
     return (
         coins.select("coin_id", "symbol")
-        .join(files, "coin_id", "left")
         .join(clean, "coin_id", "left")
         .join(linked, "coin_id", "left")
         .select(
@@ -105,28 +93,38 @@ def coin_coverage_summary(spark: SparkSession, base: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts at each stage of the analysis as one seven-row table.
 
-    Stages that share an input are counted in one pass: raw and valid price
-    lines in one scan, clean rows and their months in one aggregation over
-    the distinct keys, raw and clean interest lines in one scan.
+    One table of coin-months holds the valid lines, the distinct prices and
+    the interest rows of each; the later stages are sums over it.
     """
     raw = price_plans.raw_prices(spark, base)
-    valid = is_valid_quote_day("quoted_at") & is_valid_close("close")
-    lines = raw.agg(
-        F.count(F.lit(1)).alias("raw_price_lines"), F.count_if(valid).alias("valid_price_lines")
+    lines = raw.agg(F.count(F.lit(1)).alias("raw_price_lines"))
+    months = (
+        valid_price_lines(raw)
+        .groupBy("coin_id", "quoted_ts", F.col("close_value").alias("close"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .groupBy("coin_id", F.trunc("quoted_ts", "month").alias("month"))
+        .agg(F.sum("_lines").alias("_lines"), F.count(F.lit(1)).alias("_prices"))
     )
-    distinct = price_plans.prices(spark, base)
-    clean = distinct.agg(
-        F.count(F.lit(1)).alias("clean_prices"),
-        F.count_distinct("coin_id", F.trunc("date", "month")).alias("monthly_prices"),
+    linked = regime_plans.linked_interest(spark, base).where(F.col("interest").isNotNull())
+    interest_rows = linked.groupBy("coin_id", "month").agg(F.count(F.lit(1)).alias("_joined"))
+    clean = months.join(interest_rows, ["coin_id", "month"], "left").agg(
+        *(
+            F.coalesce(total, F.lit(0)).cast("long").alias(stage)
+            for stage, total in {
+                "valid_price_lines": F.sum("_lines"),
+                "clean_prices": F.sum("_prices"),
+                "monthly_prices": F.count(F.lit(1)),
+                "joined_months": F.sum("_joined"),
+            }.items()
+        )
     )
     raw_interest = interest_plans.raw_interest(spark, base)
     interest = raw_interest.agg(
         F.count(F.lit(1)).alias("raw_interest_lines"),
         F.count_if(period_month("period").isNotNull()).alias("clean_interest"),
     )
-    joined = regime_plans.feature_vectors(spark, base).agg(F.count(F.lit(1)).alias("joined_months"))
     out = None
-    for counts in (lines, clean, interest, joined):
+    for counts in (lines, clean, interest):
         pairs = ", ".join(f"'{c}', `{c}`" for c in counts.columns)
         rows = counts.selectExpr(f"stack({len(counts.columns)}, {pairs}) AS (stage, rows)")
         out = rows if out is None else out.unionByName(rows)
@@ -177,3 +175,8 @@ def price_corrections_upsert(
     table = out_dir.rstrip("/") if out_dir else new_work_path(spark, "price-corrections")
     corrections.upsert_daily_batches(spark, price_plans.raw_prices(spark, base), table, days_per_job)
     return corrections.read_current(spark, table)
+
+
+def venue_lead_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Which of two venues moves first, per coin and day lag."""
+    return venues.venue_lead_lag(read_table(spark, base, "venue_prices"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinscope.functions.parsing import log10_positive
+from coinscope.functions.regimes import regime_name
 from coinscope.operators import regimes as ops
 from coinscope.operators import timeseries
 from coinscope.operators.interest import coin_interest
+from coinscope.operators.spark_kmeans import fit_series_regimes
 from coinscope.plans import interest as interest_plans
 from coinscope.plans import prices as price_plans
 
@@ -25,27 +30,31 @@ def join_price_interest(monthly: DataFrame, linked_interest: DataFrame) -> DataF
     )
 
 
-def _linked_interest(spark: SparkSession, base: str, geo: str) -> DataFrame:
+def linked_interest(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
+    """Interest lines of each coin's search term in one region."""
     raw = interest_plans.raw_interest(spark, base)
     return coin_interest(
         interest_plans.clean_interest_lines(spark, base), raw, price_plans.coins(spark, base), geo
     )
 
 
-def price_interest_join(spark: SparkSession, base: str, geo: str = DEFAULT_GEO, how: str = "mean") -> DataFrame:
+def price_interest_join(
+    spark: SparkSession, base: str, geo: str = DEFAULT_GEO, how: str = "mean", coin_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Monthly price of each coin paired with that month's interest for its search term.
 
     ``how='mean'`` uses the mean close of the calendar month (partial months
-    count); ``how='month_start'`` uses the day-1 close only.
+    count); ``how='month_start'`` uses the day-1 close only.  ``coin_ids``
+    limits the price scan to those coins.
     """
-    px = price_plans.prices(spark, base)
+    px = price_plans.prices(spark, base, coin_ids)
     if how == "mean":
         monthly = timeseries.monthly_mean_price(px)
     elif how == "month_start":
         monthly = timeseries.month_start_price(px)
     else:
         raise ValueError(f"unknown monthly price method: {how}")
-    return join_price_interest(monthly.select("coin_id", "month", "avg_close"), _linked_interest(spark, base, geo))
+    return join_price_interest(monthly.select("coin_id", "month", "avg_close"), linked_interest(spark, base, geo))
 
 
 def feature_vectors(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
@@ -56,9 +65,11 @@ def feature_vectors(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> D
     )
 
 
-def market_regimes(spark: SparkSession, base: str, geo: str = DEFAULT_GEO, k: int = ops.DEFAULT_K) -> DataFrame:
+def market_regimes(
+    spark: SparkSession, base: str, geo: str = DEFAULT_GEO, k: int = ops.DEFAULT_K, coin_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Each coin's months grouped into k regimes by monthly mean price and interest."""
-    features = ops.feature_rows(price_interest_join(spark, base, geo))
+    features = ops.feature_rows(price_interest_join(spark, base, geo, coin_ids=coin_ids))
     return ops.assign_regimes(features, k)
 
 
@@ -103,26 +114,27 @@ def regimes_fixed_start(spark: SparkSession, base: str, k: int = ops.DEFAULT_K)
 
 def monthly_feature_panel(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
     """Monthly price, return, volatility and interest per coin in one table."""
-    daily = timeseries.daily_close(price_plans.prices(spark, base))
-    monthly = timeseries.monthly_from_daily(daily)
-    returns = timeseries.monthly_returns(monthly).select("coin_id", "month", "ret")
-    vol = timeseries.monthly_volatility(daily).select("coin_id", "month", "volatility")
-    joined = join_price_interest(monthly.select("coin_id", "month", "avg_close"), _linked_interest(spark, base, geo))
-    interest = joined.groupBy("coin_id", "month").agg(F.avg("interest").alias("interest"))
+    daily = timeseries.daily_log_returns(price_plans.daily_close(spark, base))
+    monthly = daily.groupBy("coin_id", F.trunc("date", "month").alias("month")).agg(
+        (F.sum("day_sum") / F.sum("day_rows")).alias("avg_close"),
+        F.when(F.count("log_return") >= 2, F.stddev_samp("log_return")).alias("volatility"),
+    )
+    interest = linked_interest(spark, base, geo).groupBy("coin_id", "month").agg(F.avg("interest").alias("interest"))
     return (
-        monthly.select("coin_id", "month", "avg_close")
-        .join(returns, ["coin_id", "month"], "left")
-        .join(vol, ["coin_id", "month"], "left")
+        timeseries.with_monthly_return(monthly)
         .join(interest, ["coin_id", "month"], "left")
         .select("coin_id", "month", "avg_close", "ret", "volatility", "interest")
     )
 
 
-def _pearson(x: str, y: str):
-    n = F.count(F.lit(1))
-    cov = F.covar_samp(x, y)
-    sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    return F.when((n >= 3) & (sx > 0) & (sy > 0), F.try_divide(cov, sx * sy))
+def _pairs_and_correlation(x: str, y: str) -> tuple[Column, Column]:
+    """Rows with both values, and their Pearson correlation: NULL with fewer
+    than 3 pairs or a constant side."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    a, b = F.when(both, F.col(x)), F.when(both, F.col(y))
+    n, sa, sb = F.count(a), F.stddev_samp(a), F.stddev_samp(b)
+    correlation = F.when((n >= 3) & (sa > 0) & (sb > 0), F.try_divide(F.covar_samp(a, b), sa * sb))
+    return n.alias("pairs"), correlation.alias("correlation")
 
 
 def price_interest_correlation(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
@@ -131,22 +143,8 @@ def price_interest_correlation(spark: SparkSession, base: str, geo: str = DEFAUL
     NULL with fewer than 3 pairs or a constant side; never fails on a
     constant series.
     """
-    px = price_plans.prices(spark, base)
-    monthly = timeseries.monthly_mean_price(px)
-    returns = timeseries.monthly_returns(monthly).select("coin_id", "month", "ret")
-    joined = join_price_interest(monthly.select("coin_id", "month", "avg_close"), _linked_interest(spark, base, geo))
-    coins_with_rows = joined.select("coin_id").distinct()
-    pairs = (
-        joined.join(returns, ["coin_id", "month"])
-        .where(F.col("ret").isNotNull() & F.col("interest").isNotNull())
-        .groupBy("coin_id")
-        .agg(F.count(F.lit(1)).alias("pairs"), _pearson("ret", "interest").alias("correlation"))
-    )
-    return coins_with_rows.join(pairs, "coin_id", "left").select(
-        "coin_id",
-        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-        "correlation",
-    )
+    joined = price_plans.monthly_returns(spark, base).join(linked_interest(spark, base, geo), ["coin_id", "month"])
+    return joined.groupBy("coin_id").agg(*_pairs_and_correlation("ret", "interest"))
 
 
 def interest_lead_lag(spark: SparkSession, base: str, geo: str = DEFAULT_GEO, max_lag: int = 3) -> DataFrame:
@@ -155,30 +153,20 @@ def interest_lead_lag(spark: SparkSession, base: str, geo: str = DEFAULT_GEO, ma
     Lag L pairs the return of month m with the interest of month m - L, so a
     positive L means interest comes first.
     """
-    px = price_plans.prices(spark, base)
-    monthly = timeseries.monthly_mean_price(px)
-    returns = timeseries.monthly_returns(monthly).where(F.col("ret").isNotNull()).select(
-        "coin_id", "month", "ret"
-    )
-    joined = join_price_interest(monthly.select("coin_id", "month", "avg_close"), _linked_interest(spark, base, geo))
-    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))
-    coin_lags = joined.select("coin_id").distinct().select("coin_id", lags.alias("lag"))
-    shifted = (
-        joined.where(F.col("interest").isNotNull())
-        .select("coin_id", "month", "interest", lags.alias("lag"))
-        .withColumn("month", F.add_months("month", F.col("lag")))
-    )
+    # Each month carries the returns around it, so one pass over the prices
+    # serves all lags.
+    returns = price_plans.monthly_returns(spark, base)
+    interest = linked_interest(spark, base, geo)
+    w = Window.partitionBy("coin_id").orderBy(F.months_between("month", F.lit("1970-01-01")).cast("int"))
+    around = F.collect_list(F.struct("month", "ret")).over(w.rangeBetween(-max_lag, max_lag))
     pairs = (
-        shifted.join(returns, ["coin_id", "month"])
-        .groupBy("coin_id", "lag")
-        .agg(F.count(F.lit(1)).alias("pairs"), _pearson("ret", "interest").alias("correlation"))
-    )
-    return coin_lags.join(pairs, ["coin_id", "lag"], "left").select(
-        "coin_id",
-        F.col("lag").cast("int").alias("lag"),
-        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-        "correlation",
+        returns.select("coin_id", "month", around.alias("_near"))
+        .join(interest, ["coin_id", "month"])
+        .select("coin_id", "month", "interest", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"), "_near")
+        .withColumn("_at", F.add_months("month", F.col("lag")))
+        .withColumn("ret", F.get(F.filter("_near", lambda r: r["month"] == F.col("_at")), F.lit(0))["ret"])
     )
+    return pairs.groupBy("coin_id", F.col("lag").cast("int").alias("lag")).agg(*_pairs_and_correlation("ret", "interest"))
 
 
 def kmeans_k_selection(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
@@ -189,3 +177,92 @@ def kmeans_k_selection(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -
 def regime_stability(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
     """Agreement of regime assignments across seeded starts and data partitionings."""
     return ops.regime_stability(ops.feature_rows(price_interest_join(spark, base, geo)))
+
+
+def single_asset_analysis(
+    spark: SparkSession, base: str, symbol: str = "ZRB", geo: str = DEFAULT_GEO, k: int = ops.DEFAULT_K
+) -> DataFrame:
+    """Monthly price, interest and regime of the coins under one symbol.
+
+    Only these coins' prices are read.  Coins that share the symbol are
+    analysed apart; an unknown symbol gives an empty result.
+    """
+    months = market_regimes(spark, base, geo, k, price_plans.coins_with_symbol(spark, base, symbol))
+    return months.select(
+        "coin_id", "symbol", "month", "avg_close", log10_positive("avg_close").alias("log10_close"), "interest", "cluster", "regime"
+    )
+
+
+def single_asset_report(spark: SparkSession, base: str, symbol: str = "ZRB", geo: str = DEFAULT_GEO) -> dict[str, DataFrame]:
+    """The tables behind an analysis of one asset: its months, its closes on
+    1 January, and the size and profile of each regime."""
+    ids = price_plans.coins_with_symbol(spark, base, symbol)
+    months = single_asset_analysis(spark, base, symbol, geo)
+    return {
+        "months": months,
+        "january_closes": price_plans.annual_price_points(spark, base, ids),
+        "regime_sizes": ops.regime_sizes(months),
+        "regime_profile": ops.regime_profile(months),
+    }
+
+
+def pooled_regimes(spark: SparkSession, base: str, geo: str = DEFAULT_GEO, k: int = ops.DEFAULT_K) -> DataFrame:
+    """Months of all coins together in k regimes of one shared model, with the
+    centre of each month's regime."""
+    _, labelled = fit_series_regimes(feature_vectors(spark, base, geo), ("f_price", "f_interest"), k)
+    return labelled.select(
+        "coin_id", "month", "f_price", "f_interest", "cluster", "regime", "centre_price", "centre_interest"
+    )
+
+
+def _regime_months(spark: SparkSession, base: str) -> DataFrame:
+    """Months of each coin's fixed-start clusters, renumbered by ascending mean
+    price, then mean interest, and named: one row per coin, cluster and month."""
+    rows = regimes_fixed_start(spark, base)
+    means = rows.groupBy("coin_id", "cluster").agg(F.avg("f_price").alias("_p"), F.avg("f_interest").alias("_i"))
+    coin = Window.partitionBy("coin_id")
+    numbers = means.select(
+        "coin_id",
+        "cluster",
+        (F.row_number().over(coin.orderBy("_p", "_i", "cluster")) - 1).alias("_number"),
+        F.count(F.lit(1)).over(coin).alias("_clusters"),
+    )
+    return (
+        rows.join(numbers, ["coin_id", "cluster"])
+        .select("coin_id", F.col("_number").cast("int").alias("cluster"), regime_name("_number", "_clusters").alias("regime"), "month")
+        .distinct()
+    )
+
+
+def regime_duration(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive months that a coin spent in one regime."""
+    number = F.year("month") * 12 + F.month("month")
+    run = number - F.row_number().over(Window.partitionBy("coin_id", "cluster").orderBy("month"))
+    return (
+        _regime_months(spark, base)
+        .withColumn("_run", run)
+        .groupBy("coin_id", "cluster", "regime", "_run")
+        .agg(F.min("month").alias("start_month"), F.max("month").alias("end_month"), F.count(F.lit(1)).cast("int").alias("months"))
+        .drop("_run")
+    )
+
+
+def regime_forward_returns(spark: SparkSession, base: str, horizons: Sequence[int] = (1, 3, 6)) -> DataFrame:
+    """Price changes over the months after a month in each regime."""
+    monthly = timeseries.monthly_mean_price(price_plans.prices(spark, base)).select("coin_id", "month", "avg_close")
+    later = monthly.select("coin_id", F.col("month").alias("_later"), F.col("avg_close").alias("_after"))
+    change = F.when(F.col("avg_close") > 0, F.col("_after") / F.col("avg_close") - 1)
+    return (
+        _regime_months(spark, base)
+        .join(monthly, ["coin_id", "month"])
+        .withColumn("horizon", F.explode(F.array(*map(F.lit, horizons))))
+        .withColumn("_later", F.add_months("month", F.col("horizon")))
+        .join(later, ["coin_id", "_later"], "left")
+        .withColumn("_change", change)
+        .groupBy("coin_id", "cluster", "regime", "horizon")
+        .agg(
+            F.count("_change").alias("months"),
+            F.avg("_change").alias("mean_change"),
+            F.avg((F.col("_change") > 1e-12).cast("double")).alias("share_up"),
+        )
+    )

@@ -32,6 +32,14 @@ TABLE_SCHEMAS: dict[str, str] = {
         "survey_row_id bigint, survey string, geo string, dimension string, "
         "segment string, year int, share double, sample_size int, published_on date"
     ),
+    "interest_comparisons": (
+        "export_file string, line_no int, geo string, term string, period string, token string, "
+        "fetched_at timestamp_ntz"
+    ),
+    "venue_prices": (
+        "source_file string, line_no bigint, venue string, coin_id bigint, quoted_at string, "
+        "close string, ingested_at timestamp_ntz"
+    ),
     "coin_rankings": (
         "listing_id bigint, board string, snapshot_at timestamp_ntz, rank int, "
         "coin_name string, symbol string, price_usd double, market_cap string, "
