@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coinscope.functions.parsing import log10_positive
 from coinscope.functions.regimes import regime_name
+from coinscope.operators import cleaning
 from coinscope.operators import regimes as ops
 from coinscope.operators import timeseries
 from coinscope.operators.interest import coin_interest
@@ -30,6 +31,12 @@ def join_price_interest(monthly: DataFrame, linked_interest: DataFrame) -> DataF
     )
 
 
+def price_interest_months(raw_prices: DataFrame, raw_interest: DataFrame, coins: DataFrame, geo: str = DEFAULT_GEO) -> DataFrame:
+    """Monthly mean price and interest of each coin, from raw lines of any source."""
+    monthly = timeseries.monthly_mean_price(cleaning.distinct_prices(raw_prices)).select("coin_id", "month", "avg_close")
+    return join_price_interest(monthly, coin_interest(cleaning.clean_interest(raw_interest), raw_interest, coins, geo))
+
+
 def linked_interest(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
     """Interest lines of each coin's search term in one region."""
     raw = interest_plans.raw_interest(spark, base)

@@ -1,7 +1,8 @@
 """Search-interest export files, read by position.
 
 An export is a small CSV file: a category line, a blank line, a header line
-``Month,<term>: (<geo>)`` and then ``yyyy-MM,<token>`` data lines.  The second
+``<month>,<term>: (<geo>)``, whose first field is in the language of the
+export, and then ``yyyy-MM,<token>`` data lines.  The second
 header field names the search term, so the file is read by position with no
 header, and non-data lines are recognised by their shape rather than by line
 counts (Spark's CSV reader has no "skip N lines", and line counts would break
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from coinscope.sources.files import relative_source
 
 EXPORT_SCHEMA = "period string, token string"
-# First field of an export's header line.
-HEADER_FIRST_FIELD = "Month"
 # Second header field: "<term>: (<geo>)".  The greedy first group ends at the
 # last ": (", and the second group runs to the final ")".
 HEADER_PATTERN = r"^(.*): \((.*)\)[^)]*$"
@@ -46,10 +45,9 @@ def export_headers(lines: DataFrame) -> DataFrame:
     ``term`` is the header's second field up to the last ``': ('``; ``geo`` is
     the text between that ``'('`` and the final ``')'``.
     """
-    header = lines.where(F.trim("period") == HEADER_FIRST_FIELD).select("export_file", "token")
-    shaped = F.col("token").rlike(HEADER_PATTERN)
-    term = F.when(shaped, F.regexp_extract("token", HEADER_PATTERN, 1))
-    geo = F.when(shaped, F.regexp_extract("token", HEADER_PATTERN, 2))
-    return header.groupBy("export_file").agg(
-        F.first(term, ignorenulls=True).alias("term"), F.first(geo, ignorenulls=True).alias("geo")
+    header = lines.where(F.col("token").rlike(HEADER_PATTERN)).select(
+        "export_file",
+        F.regexp_extract("token", HEADER_PATTERN, 1).alias("term"),
+        F.regexp_extract("token", HEADER_PATTERN, 2).alias("geo"),
     )
+    return header.groupBy("export_file").agg(F.min(F.struct("term", "geo")).alias("_h")).select("export_file", "_h.term", "_h.geo")

@@ -294,3 +294,35 @@ def test_readers_skip_versions_that_compaction_replaced(spark, tmp_path):
     scan = after._jdf.queryExecution().executedPlan().toString()
     assert f"version#" in scan and str(version) in scan
     assert version == 4
+
+
+def test_files_without_lines_and_with_names_from_elsewhere(spark, tmp_path):
+    """Header-only, empty and renamed files made up for the test."""
+    from coinscope.plans.files import price_file_report, price_layout_report, prices_by_file_name
+    from coinscope.sources.price_files import DATED_HEADER
+
+    root = tmp_path / "tree"
+    (root / "sub [a] {b}").mkdir(parents=True)
+    line = "2024-01-01,1,1,1,5,9,USD\n"
+    for name, text in {
+        "only header.csv": DATED_HEADER + "\n",
+        "empty.csv": "",
+        "short.csv": f"{DATED_HEADER}\n{line}{line}",
+        "sub [a] {b}/coin.csv": f"{DATED_HEADER}\n{line}2024-01-02,1,1,1,bad,9,USD\n",
+        "sub [a] {b}/short.csv": f"{DATED_HEADER}\n{line}",
+    }.items():
+        (root / name).write_text(text)
+    long_name = "x" * 300 + ".csv"
+    names = spark.createDataFrame([("short.csv", long_name)], "path string, original string")
+    report = {tuple(r) for r in price_file_report(spark, str(root), names).collect()}
+    assert report == {
+        ("only header.csv", "dated", 0, 0),
+        (long_name, "dated", 2, 2),
+        ("sub [a] {b}/coin.csv", "dated", 2, 1),
+        ("sub [a] {b}/short.csv", "dated", 1, 1),
+    }
+    status = dict(map(tuple, price_layout_report(spark, str(root), names=names).collect()))
+    assert set(status.values()) == {"accepted"} and len(status) == 4  # a file of zero bytes is nowhere
+    found = prices_by_file_name(spark, str(root), ["short.csv", "coin.csv", "nowhere.csv"], "ABC").collect()
+    assert {(r.path, r.symbol, r.close) for r in found} == {("short.csv", "ABC", 5.0), ("sub [a] {b}/coin.csv", "ABC", 5.0)}
+    assert prices_by_file_name(spark, str(root), ["nowhere.csv"], "ABC").collect() == []
