@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
+from coinscope.llm.tables import small_batches
+
 # How the byte-level scheme splits text before any merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -181,6 +183,11 @@ class BytePairEncoder:
             end -= len(self.token_bytes[last[end]])
         return ids[::-1]
 
+    def forget(self) -> None:
+        """Drop the remembered words and pairs."""
+        self.memo.clear()
+        self.compatible.clear()
+
     def words(self, text: str) -> list[str]:
         if STABLE_TEXT.fullmatch(text):
             return self.split(text)
@@ -190,8 +197,7 @@ class BytePairEncoder:
     def packed(self, word: str) -> bytes:
         ids = array("I", self.encode_word(word.encode()))
         if len(self.memo) >= MEMO_WORDS:
-            self.memo.clear()
-            self.compatible.clear()
+            self.forget()
         if len(word) <= 64:
             self.memo[word] = ids.tobytes()
         return ids.tobytes()
@@ -223,24 +229,33 @@ def _spec(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_texts(
+    df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None
+) -> DataFrame:
     """``df`` with the token ids of its texts in place of the texts.
 
     The ids are binary, as little-endian unsigned 32-bit integers.  A null
     text is encoded like an empty one, to no ids.  The strings of special
-    tokens in a text become those tokens.  Other columns pass through; a
-    column already named ``ids_col`` is replaced.
+    tokens in a text become those tokens.  ``decoded_col`` names a column for
+    the text decoded from the ids, to check the round trip in the same pass.
+    Other columns pass through; those with the names of new ones are replaced.
     """
     spec = _spec(df.sparkSession, tokenizer_file)
-    kept = [c for c in df.columns if c not in (text_col, ids_col)]
+    kept = [c for c in df.columns if c not in (text_col, ids_col, decoded_col)]
+    new = [ids_col, decoded_col] if decoded_col else [ids_col]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
-        for batch in batches:
-            ids = pa.array((encoder.encode(t.as_py() or "") for t in batch.column(text_col)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), ids], [*kept, ids_col])
-
-    schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(ids_col, T.BinaryType())])
+        for batch in small_batches(batches):
+            ids = [encoder.encode(t.as_py() or "") for t in batch.column(text_col)]
+            out = [pa.array(ids, pa.binary())]
+            if decoded_col:
+                out.append(pa.array((decode_ids(i, encoder.token_bytes) for i in ids), pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *out], [*kept, *new])
+        # The worker goes on to other tasks: leave it the vocabulary only.
+        encoder.forget()
+
+    schema = T.StructType([*(df.schema[c] for c in kept), *(T.StructField(c, t) for c, t in zip(new, (T.BinaryType(), T.StringType()), strict=False))])
     return df.select(*kept, text_col).mapInArrow(encode, schema)
 
 
@@ -250,7 +265,6 @@ def decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[str], Column]
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        # The table alone is small; tasks run this beside the encoder.
         table = _table(spec.value)
         return pa.array((decode_ids(i.as_py() or b"", table) for i in ids), pa.string())
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from coinscope.llm.quality_rules import text_batches
 from coinscope.llm.rolling import Prefixes, mix, word_hashes
+from coinscope.llm.tables import small_batches
 
 MIN_TILE = 4
 
@@ -103,7 +104,7 @@ def benchmark_leaks(
     """
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, at, hashes, size in seeds(batch.column(1).to_pylist(), min_tile):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text)), *map(pa.array, (at, hashes.view(np.int64), size))], ["item_id", "item_at", "seed", "n_tokens"]
@@ -121,7 +122,7 @@ def benchmark_leaks(
 
     def doc_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value.view(np.uint64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, at, hashes, _ in seeds(batch.column(1).to_pylist(), min_tile):
                 bits = hashes >> np.uint64(64 - FILTER_BITS)
                 hit = np.nonzero(known[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1))[0]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinscope.llm.page_layouts import labelled_pages
+from coinscope.llm.tables import small_batches
 
 # Elements that do not interrupt a line of text.
 INLINE = set(
@@ -212,7 +213,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pa.array((shared.value.extract(p.as_py()) for p in batch.column(html_col)), pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), texts], [*kept, text_col])
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinscope.llm.quality_rules import measure, text_batches
+from coinscope.llm.tables import small_batches
 
 HIDDEN = 16
 
@@ -162,7 +163,7 @@ def quality_scores(
     width = len(KINDS) + 7
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             x = features([(t.as_py() or "").encode() for t in batch.column(0)])
             yield pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), width).cast(pa.list_(pa.float64()))], ["x"])
 
@@ -174,7 +175,7 @@ def quality_scores(
     shared = docs.sparkSession.sparkContext.broadcast(train(gathered(positive), gathered(unlabelled), prior))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = shared.value.score(features([(t.as_py() or "").encode() for t in batch.column(1)]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinscope.llm.rolling import Prefixes, mix, word_hashes
-from coinscope.llm.tables import save
+from coinscope.llm.tables import save, small_batches
 
 BATCH_BYTES = 1 << 20
 REPEAT_WORDS = 5
@@ -144,7 +144,7 @@ def quality_rules(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [(t.as_py() or "").encode() for t in batch.column(2)]
             for a, b in text_batches(texts):
                 measures, copies, (line_text, lines, sizes) = measure(texts[a:b])

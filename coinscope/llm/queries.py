@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.llm.bpe import decoder, encode_texts
+from coinscope.llm.bpe import encode_texts
 
 from coinscope.llm.decontamination import benchmark_leaks
 from coinscope.llm.html_extraction import extract_main_text
@@ -44,12 +44,11 @@ def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Token ids of every document, with their number and the digests of the
     ids and of the text decoded from them."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decode = decoder(docs.sparkSession, vocabulary)
-    return encode_texts(docs.select("doc_id", "text"), vocabulary).select(
+    return encode_texts(docs.select("doc_id", "text"), vocabulary, decoded_col="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from coinscope.llm.rolling import BYTE_VALUES, CHUNK, Prefixes, mix, window_minima, word_hashes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 KEYS = "stage int, bucket int, block int, keys binary, owners binary"
 MARKS = "stage int, bucket int, block int, marks binary"
 
@@ -137,11 +137,12 @@ class Block:
     def covered(self, starts: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """Units covered by the windows at ``starts`` and those of whole ``runs``."""
         length = self.what.length
+        # No position comes twice in any of the four index arrays.
         steps = np.zeros(len(self.values) + 1, np.int32)
-        np.add.at(steps, starts, 1)
-        np.add.at(steps, starts + length, -1)
-        np.add.at(steps, self.begin[runs], 1)
-        np.add.at(steps, self.begin[runs] + self.size[runs] + length - 1, -1)
+        steps[starts] += 1
+        steps[starts + length] -= 1
+        steps[self.begin[runs]] += 1
+        steps[self.begin[runs] + self.size[runs] + length - 1] -= 1
         return np.cumsum(steps[:-1]) > 0
 
 
@@ -226,27 +227,29 @@ def mark_repeats(docs: DataFrame, what: Windows, finish: Callable[[Block, np.nda
         return _by_bucket(1, key[0].as_py(), n, *Block(rows, what).first_keys())
 
     def settle(rows: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray, tuple[np.ndarray, ...], np.ndarray, np.ndarray | None]:
+        """The block, its runs that repeat as a whole, and the start, document
+        and key of the other windows, with the keys and their first owners."""
         block = Block(rows, what)
         keys, _ = block.first_keys()
         whole, unsure = block.settle_runs(_marks(answers, 1, keys, n))
         starts, hashes, doc = block.windows_of(unsure)
-        if not what.earlier_only:
-            return block, whole, (starts, hashes, doc), np.unique(hashes), None
-        order = np.lexsort((block.ids[doc], hashes))
+        order = np.lexsort((block.ids[doc], hashes)) if what.earlier_only else np.argsort(hashes)
         fresh = np.ones(len(order), bool)
         fresh[1:] = np.diff(hashes[order]) != 0
-        return block, whole, (starts, hashes, doc), hashes[order][fresh], block.ids[doc][order][fresh]
+        key = np.empty(len(order), np.int64)
+        key[order] = np.cumsum(fresh) - 1
+        first = order[fresh]
+        return block, whole, (starts, doc, key), hashes[first], block.ids[doc[first]] if what.earlier_only else None
 
     def send_windows(key: tuple[pa.Scalar], rows: pa.Table, answers: pa.Table) -> pa.Table:
         *_, keys, owners = settle(rows, answers)
         return _by_bucket(2, key[0].as_py(), n, keys, owners)
 
     def mark(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, whole, (starts, hashes, doc), keys, owners = settle(rows, answers)
+        block, whole, (starts, doc, key), keys, owners = settle(rows, answers)
         elsewhere = _marks(answers, 2, keys, n, 2 if owners is None else 1)[:, 0]
-        at = np.searchsorted(keys, hashes)
-        here = np.bincount(at, minlength=len(keys))[at] > 1 if owners is None else owners[at] < block.ids[doc]
-        return finish(block, block.covered(starts[elsewhere[at] | here], np.nonzero(whole)[0]))
+        here = np.bincount(key, minlength=len(keys))[key] > 1 if owners is None else owners[key] < block.ids[doc]
+        return finish(block, block.covered(starts[elsewhere[key] | here], np.nonzero(whole)[0]))
 
     anchors = blocks.groupBy("block").applyInArrow(send_anchors, KEYS).groupBy("bucket").applyInArrow(_compare, MARKS)
     windows = blocks.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(send_windows, KEYS)

@@ -22,19 +22,14 @@ from coinscope.llm.repeats import Block, Windows, mark_repeats
 from coinscope.llm.substring_dedup import span_list
 
 
-@F.arrow_udf(T.StringType())
-def whole_characters(kept: pa.Array) -> pa.Array:
-    """The text of UTF-8 bytes, without characters that a cut has split."""
-    return pa.array([None if k.as_py() is None else k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
-
-
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 200) -> DataFrame:
-    """``(doc_id, n_bytes, removed, kept, row)`` of every document.
+    """``(doc_id, n_bytes, removed, kept, text, row)`` of every document.
 
     ``removed`` lists the byte ranges of the UTF-8 text that are covered by a
     string of ``min_bytes`` bytes which also starts somewhere else, in the same
     document or another; all its occurrences go.  ``kept`` holds the other
-    bytes, which may begin or end inside a character; ``row`` holds all columns
+    bytes, which may begin or end inside a character, and ``text`` their whole
+    characters; ``row`` holds all columns
     of ``docs`` but the text.  A null text counts as empty; an empty table gives
     an empty result.
     """
@@ -51,6 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 "n_bytes": block.last - block.first[:-1],
                 "removed": span_list(covered, bounds),
                 "kept": pa.array(kept, pa.binary()),
+                "text": pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()),
                 "row": block.docs.column("row"),
             }
         )
@@ -59,5 +55,5 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("row")
     )
-    schema = T._parse_datatype_string("doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    schema = T._parse_datatype_string("doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text string")
     return mark_repeats(rows, what, finish, T.StructType([*schema, rows.schema["row"]]))

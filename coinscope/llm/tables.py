@@ -1,7 +1,10 @@
-"""Intermediate tables of multi-step text jobs."""
+"""Intermediate tables and record batches of text jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coinscope.session import new_work_path
@@ -16,3 +19,14 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``.
+
+    Spark hands over thousands of texts at a time; working on a few hundred
+    bounds what a task holds besides them.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from coinscope.llm.quality_rules import text_batches
 from coinscope.llm.rolling import BYTE_VALUES, Prefixes, mix, word_hashes
+from coinscope.llm.tables import small_batches
 
 BUCKET_BITS = 18
 DIMENSIONS = 16
@@ -157,7 +158,7 @@ def toxicity_scores(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ToxicityModel(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = model.score([(t.as_py() or "").encode() for t in batch.column(1)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 

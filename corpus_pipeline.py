@@ -15,7 +15,7 @@ from coinscope.llm.decontamination import benchmark_leaks
 from coinscope.llm.quality_rules import quality_rules
 from coinscope.llm.queries import encoded_documents, read
 from coinscope.llm.simhash import near_duplicates
-from coinscope.llm.suffix_dedup import remove_repeated_bytes, whole_characters
+from coinscope.llm.suffix_dedup import remove_repeated_bytes
 from coinscope.llm.tables import save
 
 
@@ -37,7 +37,7 @@ def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Characters that a cut would split are cut as a whole, and ``n_chars``
     follows the text.
     """
-    left = remove_repeated_bytes(docs, min_bytes=200).select("row.*", whole_characters("kept").alias("text"))
+    left = remove_repeated_bytes(docs, min_bytes=200).select("row.*", "text")
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -18,7 +18,7 @@ from coinscope.llm.decontamination import benchmark_leaks, tile
 from coinscope.llm.quality_rules import quality_rules
 from coinscope.llm.simhash import fingerprint, link_keys, near_duplicates
 from coinscope.llm.substring_dedup import remove_repeated_passages
-from coinscope.llm.suffix_dedup import remove_repeated_bytes, whole_characters
+from coinscope.llm.suffix_dedup import remove_repeated_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, n_words string"
@@ -76,7 +76,7 @@ def test_repeated_passages(docs, texts, block_bytes):
 def test_repeated_bytes(docs, texts, block_bytes):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[k : k + 200] for b in data.values() for k in range(len(b) - 199))
-    rows = {r.doc_id: r for r in remove_repeated_bytes(docs).withColumn("text", whole_characters("kept")).collect()}
+    rows = {r.doc_id: r for r in remove_repeated_bytes(docs).collect()}
     assert rows.keys() == texts.keys()
     for i, b in data.items():
         gone = {j for k in range(len(b) - 199) if seen[b[k : k + 200]] > 1 for j in range(k, k + 200)}
