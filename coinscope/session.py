@@ -6,7 +6,6 @@ helpers read the settings a job depends on from the session it was given.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,30 +28,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-# Folders chosen for local-mode applications started without spark.checkpoint.dir.
-_local_roots: dict[str, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut lineage and store state below this folder, so it must be visible
-    to every executor.  A cluster session without the setting fails clearly.
-    A local-mode session (one machine, so every executor sees its disk) gets
-    a new folder of its own when the setting is missing.
+    to every executor.  Where the setting is missing, the folder given to
+    ``SparkContext.setCheckpointDir`` is used; without either, jobs fail.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or _local_roots.get(sc.applicationId)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; configure a shared folder for "
-                "checkpoints and job state"
-            )
-        # The setting is fixed when the context starts, so the folder chosen
-        # here is remembered for the application instead.
-        root = _local_roots.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="coinscope-"))
-    sc.setCheckpointDir(root)
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints and job state")
     return root.rstrip("/")
 
 
