@@ -20,6 +20,9 @@ PYTHON_JOBS = {
     "regimes_fixed_start",
     "kmeans_k_selection",
     "regime_stability",
+    "regime_duration",
+    "regime_forward_returns",
+    "single_asset_analysis",
 }
 # Jobs that store tables or run streams when called; their plans are checked elsewhere.
 SIDE_EFFECT_JOBS = {
