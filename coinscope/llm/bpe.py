@@ -20,6 +20,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -64,6 +65,8 @@ def _fast_split() -> Callable[[str], list[str]]:
 
 # Words and token pairs a task remembers before it starts afresh.
 MEMO_WORDS = 600_000
+# Words it leaves to the next task of its worker.
+KEPT_WORDS = 100_000
 
 START = 1 << 31  # stands before the first token of a word
 
@@ -252,8 +255,9 @@ def encode_texts(
             if decoded_col:
                 out.append(pa.array((decode_ids(i, encoder.token_bytes) for i in ids), pa.string()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *out], [*kept, *new])
-        # The worker goes on to other tasks: leave it the vocabulary only.
-        encoder.forget()
+        # The worker goes on to other tasks: leave it the words met first, which
+        # are the common ones.
+        encoder.memo = dict(islice(encoder.memo.items(), KEPT_WORDS))
 
     schema = T.StructType([*(df.schema[c] for c in kept), *(T.StructField(c, t) for c, t in zip(new, (T.BinaryType(), T.StringType()), strict=False))])
     return df.select(*kept, text_col).mapInArrow(encode, schema)
