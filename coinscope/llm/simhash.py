@@ -132,6 +132,11 @@ def link_keys(fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """How many of the 64 bits differ; of a negative number numpy would count those of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(fps: np.ndarray, nodes: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect what is connected inside one bucket, at most one a node.
 
@@ -142,7 +147,7 @@ def spanning_links(fps: np.ndarray, nodes: np.ndarray, max_bits: int) -> Iterato
         front, start = [fps[0]], nodes[0]
         fps, nodes = fps[1:], nodes[1:]
         while front and len(fps):
-            near = np.bitwise_count(fps ^ front.pop()) <= max_bits
+            near = differing_bits(fps, front.pop()) <= max_bits
             if near.any():
                 front.extend(fps[near])
                 yield np.full(int(near.sum()), start), nodes[near]
@@ -155,7 +160,7 @@ def links_in_order(keys: np.ndarray, fps: np.ndarray, nodes: np.ndarray, max_bit
     sizes = np.diff(bounds)
     found = []
     pairs = bounds[:-1][sizes == 2]
-    near = pairs[np.bitwise_count(fps[pairs] ^ fps[pairs + 1]) <= max_bits]
+    near = pairs[differing_bits(fps[pairs], fps[pairs + 1]) <= max_bits]
     found.append((nodes[near], nodes[near + 1]))
     for i in np.nonzero(sizes > 2)[0]:
         found += spanning_links(fps[bounds[i] : bounds[i + 1]], nodes[bounds[i] : bounds[i + 1]], max_bits)

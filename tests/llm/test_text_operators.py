@@ -16,7 +16,7 @@ from coinscope.llm import repeats
 from coinscope.llm.components import connected_components
 from coinscope.llm.decontamination import benchmark_leaks, tile
 from coinscope.llm.quality_rules import quality_rules
-from coinscope.llm.simhash import fingerprint, link_keys, near_duplicates
+from coinscope.llm.simhash import fingerprint, link_keys, near_duplicate_links, near_duplicates
 from coinscope.llm.substring_dedup import remove_repeated_passages
 from coinscope.llm.suffix_dedup import remove_repeated_bytes
 
@@ -124,6 +124,19 @@ def test_keys_are_shared_up_to_three_bits():
     assert {row for _, row in keys[0] & keys[1]} == set(range(len(one)))
 
 
+def test_links_count_the_sign_bit_as_one(spark):
+    rng = random.Random(6)
+    rows, want = [], set()
+    for i in range(0, 600, 3):
+        one, (x, y) = rng.getrandbits(64), rng.sample(range(63), 2)
+        near = [one ^ 1 << 63 ^ 1 << x, one ^ 1 << 63 ^ 1 << x ^ 1 << y][: 1 + i % 2]
+        far = [one ^ 0xFFFF << 48] if len(near) == 1 else []
+        rows += [(f - (f >> 63 << 64), i + k) for k, f in enumerate([one, *near, *far])]
+        want |= {(i + k, i) for k in range(1, len(near) + 1)}
+    links = near_duplicate_links(spark.createDataFrame(rows, "fp long, node long"))
+    assert {(r.node, r.root) for r in connected_components(links).collect() if r.node != r.root} == want
+
+
 def test_long_texts_are_read_in_blocks(monkeypatch, texts):
     whole = [fingerprint(t) for t in texts.values()]
     monkeypatch.setattr("coinscope.llm.simhash.BLOCK_BYTES", 50)
