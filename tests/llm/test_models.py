@@ -66,6 +66,22 @@ def test_page_extraction(spark):
     assert texts[4] == "Unclosed text <here>, which goes on for a while."
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        "<svg-icon name=menu></svg-icon>",
+        "<video-js></video-js><select-menu></select-menu>",
+        "<svg/>",
+        """<svg class="a>b" viewBox='0 0 1 1' /><MATH/>""",
+        "<svg width=5/><text>Logo</text></svg>",  # the slash belongs to the value
+        "<svg\n><path d='M0 0'/></svg><script>x</script>",
+    ],
+)
+def test_only_hidden_elements_hide_text(extra):
+    model = default_model()
+    assert model.extract(PAGE.replace("<header>", "<header>" + extra)) == model.extract(PAGE) != ""
+
+
 def test_marginals_agree_with_enumeration():
     """Sum-product against the sum over all labellings of a small page."""
     from itertools import product
