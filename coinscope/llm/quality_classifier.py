@@ -45,7 +45,7 @@ def features(texts: list[bytes]) -> np.ndarray:
     rows = [np.empty((0, len(KINDS) + 7))]
     for a, b in text_batches(texts):
         part = texts[a:b]
-        (n_words, chars, symbols, dup_lines, repeats), _, (line_text, _, _) = measure(part)
+        (n_words, chars, symbols, dup_lines, repeats), _, (line_text, *_) = measure(part)
         lines = np.bincount(line_text, minlength=len(part))
         data = np.frombuffer(b"".join(part), np.uint8)
         text = np.repeat(np.arange(len(part)), [len(t) for t in part])

@@ -3,10 +3,15 @@
 Lines that many documents of one host share (menus, licences, notices) say
 nothing about a document.  Lines are normalised and hashed, the documents of
 each host that have a line are counted, and a document from which the frequent
-lines take too much is rejected.  Copies of one document must not make its
-lines look frequent, so documents are counted by the smallest hash of their
-word triples, which copies mostly share.  Where few of a line's documents
-differ in it, they are taken for copies of one text and the line is left alone.
+lines take too much is rejected.
+
+Copies of one document must not make its lines look frequent.  Equal texts
+count once.  Others are told apart by what they have besides the lines of the
+host: every line has a gist, the smallest hash of its word pairs, which edited
+versions of the line mostly share, and a document's key is the smallest gist
+that few documents of the host have.  Edited copies mostly have no such gist or
+the same one, while pages that share only a menu differ in it, however short
+their own text is.
 """
 
 from __future__ import annotations
@@ -23,10 +28,11 @@ from coinscope.llm.tables import save, small_batches
 
 BATCH_BYTES = 1 << 20
 REPEAT_WORDS = 5
-COPY_WORDS = 3
+GIST_WORDS = 2
 
-# Copies with a similarity of 0.8 or more differ in at most a fifth of cases.
-MIN_DIFFERENT_PERCENT = 30
+# Share of edited copies that may have a key of their own, with a margin: one
+# changed word in a line of twelve changes the gist in a fifth of cases.
+COPY_KEYS_PERCENT = 30
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -66,8 +72,9 @@ def covered_by_repeats(values: np.ndarray, first: np.ndarray, length: int) -> np
 
 
 def measure(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Per text the MEASURES and its copy key; per distinct line the text it is
-    in, the hash of its folded words and how many words it has there."""
+    """Per text the MEASURES and the hash of its folded words; per distinct line
+    the text it is in, the hash of its folded words, how many words it has there
+    and its gist."""
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     words, starts, ends = word_hashes(data)
@@ -107,15 +114,12 @@ def measure(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
     _, where, at = np.unique(mix(lines + own), return_index=True, return_inverse=True)
     sizes = np.bincount(at, weights=word_to - word_from, minlength=len(where)).astype(np.int64)
 
-    # The smallest hash of a text's word triples; short texts have one "triple".
-    copies = np.zeros(len(texts), np.int64)
-    begin, end = first[:-1], np.maximum(first[1:] - COPY_WORDS + 1, first[:-1] + 1)
-    triples = mix(prefixes.windows(np.arange(len(folded)), np.minimum(np.arange(len(folded)) + COPY_WORDS, len(folded))), 7)
-    some = np.nonzero(np.diff(first) > 0)[0]
-    if len(some):
-        bounds = np.stack([begin[some], end[some]], axis=1).ravel()
-        copies[some] = np.minimum.reduceat(np.append(triples, ~np.uint64(0)), bounds)[::2].view(np.int64)
-    return measures, copies, [line_text[where], lines[where].view(np.int64), sizes]
+    whole = mix(prefixes.windows(first[:-1], first[1:]) + np.diff(first).astype(np.uint64), 8).view(np.int64)
+    # Every word is in one line, so a line's pairs end where the next line begins.
+    begin = np.arange(len(folded))
+    pairs = mix(prefixes.windows(begin, np.minimum(begin + GIST_WORDS, np.repeat(word_to, word_to - word_from))), 7)
+    gists = np.minimum.reduceat(pairs, word_from) if len(pairs) else pairs
+    return measures, whole, [line_text[where], lines[where].view(np.int64), sizes, gists[where].view(np.int64)]
 
 
 def quality_rules(
@@ -147,31 +151,42 @@ def quality_rules(
         for batch in small_batches(batches):
             texts = [(t.as_py() or "").encode() for t in batch.column(2)]
             for a, b in text_batches(texts):
-                measures, copies, (line_text, lines, sizes) = measure(texts[a:b])
+                measures, whole, (line_text, *lines) = measure(texts[a:b])
                 order = np.argsort(line_text, kind="stable")
                 bounds = np.searchsorted(line_text[order], np.arange(b - a + 1))
-                parts = pa.StructArray.from_arrays([pa.array(lines[order]), pa.array(sizes[order])], ["line", "words"])
+                parts = pa.StructArray.from_arrays([pa.array(x[order]) for x in lines], ["line", "words", "gist"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], batch.column(1)[a:b], *map(pa.array, measures), pa.array(copies), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts)],
-                    ["doc_id", "host", *MEASURES, "copies", "lines"],
+                    [batch.column(0)[a:b], batch.column(1)[a:b], *map(pa.array, measures), pa.array(whole), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts)],
+                    ["doc_id", "host", *MEASURES, "whole", "lines"],
                 )
 
-    schema = f"doc_id long, host string, {', '.join(f'{m} long' for m in MEASURES)}, copies long, lines array<struct<line: long, words: long>>"
+    schema = f"doc_id long, host string, {', '.join(f'{m} long' for m in MEASURES)}, whole long, lines array<struct<line: long, words: long, gist: long>>"
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"))
     measured = save(rows.mapInArrow(run, schema), "measures")
 
-    lines = measured.select("doc_id", "host", "copies", F.inline("lines"))
+    def in_many(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(lines.columns).agg(F.count("*").alias("n")).where(F.col("n") > max_line_documents).drop("n")
+
+    lines = measured.select("doc_id", "host", "whole", F.inline("lines"))
+    shared_gists = in_many(measured.select("host", F.explode(F.array_distinct("lines.gist")).alias("gist")))
+    keys = lines.join(shared_gists, ["host", "gist"], "left_anti").groupBy("doc_id").agg(F.min("gist").alias("key"))
+    candidates = lines.join(in_many(lines.select("host", "line")), ["host", "line"]).select("doc_id", "host", "line", "whole", "words")
     common = (
-        lines.groupBy("host", "line", "copies")
+        candidates.join(keys, "doc_id", "left")
+        .groupBy("host", "line", "key", "whole")
         .agg(F.count("*").alias("n"))
+        .groupBy("host", "line", "key")
+        .agg(F.count("*").alias("texts"))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("different"), F.sum("n").alias("documents"))
-        .where((F.col("different") > max_line_documents) & (F.col("different") * 100 >= F.col("documents") * MIN_DIFFERENT_PERCENT))
+        .agg(F.count("*").alias("keys"), F.sum("texts").alias("texts"))
+        # keys = different + COPY_KEYS_PERCENT of the other texts, solved for the different ones.
+        .where(F.col("keys") * 100 - F.col("texts") * COPY_KEYS_PERCENT > max_line_documents * (100 - COPY_KEYS_PERCENT))
+        .select("host", "line")
     )
-    taken = lines.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_common_words"))
+    taken = candidates.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_common_words"))
     left = F.col("n_words") - F.col("n_common_words")
     return (
-        measured.drop("lines", "copies", "host")
+        measured.drop("lines", "whole", "host")
         .join(taken, "doc_id", "left")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0).cast("long")))
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent))

@@ -183,6 +183,26 @@ def test_lines_that_a_host_repeats_deplete_documents(spark):
     assert kept == {*range(60, 165), *range(200, 300)}
 
 
+def test_hosts_of_depleted_pages_and_of_copies(spark):
+    rng = random.Random(3)
+
+    def own(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    def edited(text):
+        words = re.split("( |\n)", text)
+        words[2 * rng.randrange(len(words) // 2)] = own(1)
+        return "".join(words)
+
+    menu, article, page = ("\n".join(own(10) for _ in range(8)) for _ in range(3))
+    rows = [(i, f"{menu}\n{own(8)}", "menus") for i in range(400)]
+    rows += [(i, edited(article), "copies") for i in range(1000, 1400)]
+    rows += [(i, f"{menu}\n{own(8)}", "both") for i in range(2000, 2080)]
+    rows += [(i, f"{menu}\n{page}", "both") for i in range(3000, 3400)]  # one page many times
+    kept = {r.doc_id for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept").collect()}
+    assert kept == {*range(1000, 1400), *range(3000, 3400)}
+
+
 def test_tiles_are_longest_first_and_do_not_overlap():
     # Item tokens 0..9 and 10..14 stand in the document in reverse order.
     matches = [(20 + i, i) for i in range(7)] + [(i, 10 + i) for i in range(2)] + [(40 + i, 3 + i) for i in range(4)]
