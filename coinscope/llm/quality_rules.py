@@ -141,7 +141,7 @@ def quality_rules(
     ``n_common_words`` (words in lines that over ``max_line_documents``
     different documents of the host have) and ``kept``.  A document is kept if
     it passes the base rules and ``min_left_percent`` of its words are left
-    without common lines.
+    without common lines.  The lines are only counted; no text is changed.
 
     A null or empty text has no words and fails; documents without a host
     count as one host; an empty table gives an empty result.
