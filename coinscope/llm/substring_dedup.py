@@ -1,10 +1,12 @@
-"""Passages repeated across documents, by seed and extend over winnowed anchors.
+"""Passages repeated across documents, by hashes of windows around winnowed anchors.
 
 Winnowing picks from every window of words the gram with the smallest hash as
-its anchor, so documents that share a window share an anchor.  Documents are
-joined on their anchors, the shared ones are extended word by word to both
-sides, and the words of maximal repeats of at least ``min_words`` words are
-removed from every document but the one with the smallest id.
+its anchor, so documents that share a window share an anchor.  Around shared
+anchors all windows of ``min_words`` words are compared by a 64-bit hash.
+Matches are not extended word by word: overlapping windows cover a longer
+repeat, and no pair of documents has to be brought together.  The words of
+repeated windows are removed from every document but the one with the smallest
+id.
 """
 
 from __future__ import annotations

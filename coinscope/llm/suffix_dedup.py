@@ -1,13 +1,9 @@
-"""Byte strings repeated anywhere in a corpus, by blockwise suffix sorting.
-
-Only suffixes that agree on their first ``min_bytes`` bytes matter, so each
-suffix is ordered by that prefix.  The order is built one bucket of suffixes
-at a time, which bounds memory.  Long ties are settled first, on a sparse
-cover of the positions: like a difference cover, it holds a common offset for
-any two equal windows, but it is chosen by content, which needs about one
-position in fifty.  Ranking the stretches between cover positions settles all
-suffixes inside long repeats; only suffixes near the ends of a repeat are
-sorted one by one.
+"""Byte strings repeated anywhere in a corpus, by hashes of windows.
+
+A suffix array would find them by sorting all suffixes.  Only whether two
+suffixes agree on their first ``min_bytes`` bytes matters here, so no order is
+built: windows of that length are compared by a 64-bit hash, around anchors
+chosen by content.  This needs far less room than an entry for every byte.
 """
 
 from __future__ import annotations
