@@ -12,20 +12,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.llm.bpe import encode_texts
-
+from coinscope.llm.conversation_trie import conversation_trie
 from coinscope.llm.decontamination import benchmark_leaks
 from coinscope.llm.html_extraction import extract_main_text
 from coinscope.llm.labelled import labelled_sample
+from coinscope.llm.lexical_search import lexical_search
 from coinscope.llm.quality_classifier import quality_scores
 from coinscope.llm.quality_rules import quality_rules
 from coinscope.llm.simhash import near_duplicates
 from coinscope.llm.substring_dedup import remove_repeated_passages
 from coinscope.llm.suffix_dedup import remove_repeated_bytes
 from coinscope.llm.toxicity import toxicity_scores
+from coinscope.llm.url_filter import judge_urls
 
 # Most labelled documents that a classifier is fitted on.
 TRAINING_ROWS = 5_000
 
+# Parts of the web that are wanted or not whatever a single address looks like.
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
+
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -126,3 +132,22 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     pages = read(spark, base_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, best first."""
+    return lexical_search(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"), top=50)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the address of each page is allowed or blocked, and by which rule."""
+    judged = judge_urls(read(spark, base_dir, "pages").select("page_id", "url"), ALLOWED_URLS, BLOCKED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def shared_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trie of conversations, each rebuilt on up to three opening turns of the
+    first conversation of its block of twenty."""
+    base = F.col("conv_id") - F.col("conv_id") % 20
+    borrowed = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4
+    return conversation_trie(read(spark, base_dir, "conversations"), base, borrowed, most_borrowed=3)
