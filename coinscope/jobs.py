@@ -25,17 +25,20 @@ JOBS: dict[str, Job] = {
     "drawdown_from_peak": prices.drawdown_from_peak,
     "log_price_comparison": prices.log_price_comparison,
     "top_movers_monthly": prices.top_movers_monthly,
+    "price_change_points": prices.price_change_points,
     # Search interest
     "clean_interest": interest.clean_interest,
     "interest_series": interest.interest_series,
     "interest_peaks": interest.interest_peaks,
     "interest_yoy_change": interest.interest_yoy_change,
     "interest_gap_fill": interest.interest_gap_fill,
+    "interest_seasonality": interest.interest_seasonality,
     "interest_export_validation": interest.interest_export_validation,
     "interest_rescaled": interest.interest_rescaled,
     "interest_cross_term": interest.interest_cross_term,
     # Price and interest, regimes
     "price_interest_join": regimes.price_interest_join,
+    "price_known_interest": regimes.price_known_interest,
     "feature_vectors": regimes.feature_vectors,
     "market_regimes": regimes.market_regimes,
     "pooled_regimes": regimes.pooled_regimes,

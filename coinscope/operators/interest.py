@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinscope.operators.interpolate import interpolate_linear, span_grid
@@ -116,6 +116,49 @@ def interest_gap_fill(series: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_parts(filled: DataFrame, min_months: int = 36) -> DataFrame:
+    """Split each gap-free monthly series into trend, yearly season and the rest.
+
+    ``trend`` is the mean of the 13 months around a month, the outer two
+    weighing half, so a full year is always covered.  ``season`` is how far the
+    calendar month usually lies from the trend, less the mean of all twelve.
+    ``season_share`` is its part of the month's interest and ``yearly_share``
+    the part of all deviations from the trend that recurs every year.
+
+    The first and last six months have no trend.  Series under ``min_months``
+    have no season.  Values within 1e-9 of 0 count as 0.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    in_order = series.orderBy("month")
+    near, wide = in_order.rowsBetween(-5, 5), in_order.rowsBetween(-6, 6)
+    same_month = Window.partitionBy(*SERIES_KEY, F.month("month"))
+
+    def settled(value: Column) -> Column:
+        return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)
+
+    values = filled.where(F.col("interest").isNotNull()).withColumns({
+        "trend": F.when(F.count("interest").over(wide) == 13, (F.sum("interest").over(near) + F.sum("interest").over(wide)) / 24),
+        "_months": F.count(F.lit(1)).over(series),
+    })
+    away = values.withColumn("_away", F.col("interest") - F.col("trend"))
+    effects = away.withColumns({"_effect": F.avg("_away").over(same_month), "_years": F.count(F.lit(1)).over(same_month)})
+    long_enough = F.col("_months") >= min_months
+    season = F.when(long_enough, F.col("_effect") - F.sum(F.col("_effect") / F.col("_years")).over(series) / 12)
+    parts = effects.withColumn("_season", season).withColumn("_rest", F.col("_away") - F.col("_season"))
+    recurring = 1 - F.sum(F.col("_rest") ** 2).over(series) / F.sum(F.col("_away") ** 2).over(series)
+    varies = F.max(F.abs("_away")).over(series) > 1e-9
+    return parts.select(
+        *SERIES_KEY,
+        "month",
+        "interest",
+        settled(F.col("trend")).alias("trend"),
+        settled(F.col("_season")).alias("season"),
+        settled(F.col("_rest")).alias("rest"),
+        settled(F.when(F.col("interest") != 0, F.col("_season") / F.col("interest"))).alias("season_share"),
+        settled(F.when(long_enough & varies, F.greatest(recurring, F.lit(0.0)))).alias("yearly_share"),
+    )
+
+
 def export_validation(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """Shape checks per export file: header present, readable tokens, peak of 100."""
     per_file = clean.groupBy("export_file").agg(

@@ -115,7 +115,7 @@ def assign_group(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         points = pdf[["avg_close", "interest"]].to_numpy(dtype=float)
         cluster, centres = fit_regimes(points, k)
-        out = pdf[["coin_id", "symbol", "month", "avg_close", "interest"]].copy()
+        out = pdf.copy()
         out["cluster"] = cluster.astype("int32")
         out["n_clusters"] = np.int32(len(centres))
         return out

@@ -8,8 +8,11 @@ nearest-centre assignment of new months) is DataFrame code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from coinscope.functions.parsing import log10_positive
 from coinscope.functions.regimes import REGIME_NAMES, regime_name
@@ -22,11 +25,6 @@ from coinscope.operators.kmeans import (
 
 DEFAULT_K = 4
 
-ASSIGNMENT_SCHEMA = (
-    "coin_id bigint, symbol string, month date, avg_close double, interest double, "
-    "cluster int, n_clusters int"
-)
-
 
 def feature_rows(joined: DataFrame, price_col: str = "avg_close", interest_col: str = "interest") -> DataFrame:
     """Rows with both clustering features present; incomplete rows are dropped
@@ -40,45 +38,44 @@ def feature_rows(joined: DataFrame, price_col: str = "avg_close", interest_col:
     return joined.where(ok)
 
 
-def assign_regimes(features: DataFrame, k: int = DEFAULT_K, names=REGIME_NAMES) -> DataFrame:
+def assign_regimes(features: DataFrame, k: int = DEFAULT_K, names=REGIME_NAMES, key: Sequence[str] = ("coin_id", "symbol")) -> DataFrame:
     """Cluster each coin's months on the unscaled point (avg_close, interest).
 
-    Input columns: coin_id, symbol, month, avg_close, interest (no NULLs).
+    Input columns: month, avg_close, interest (no NULLs), and those of ``key``;
+    the first of them names the series that is clustered, the others come along.
     Output: the input rows with ``cluster`` (numbered from 0 by ascending
     mean price, then mean interest) and ``regime`` (a name when the coin has
     exactly ``len(names)`` clusters, else NULL).  One row per input row.
     """
-    fitted = (
-        features.select("coin_id", "symbol", "month", "avg_close", "interest")
-        .groupBy("coin_id")
-        .applyInPandas(assign_group(k), ASSIGNMENT_SCHEMA)
-    )
+    rows = features.select(*key, "month", "avg_close", "interest")
+    schema = StructType([*rows.schema.fields, StructField("cluster", IntegerType()), StructField("n_clusters", IntegerType())])
+    fitted = rows.groupBy(key[0]).applyInPandas(assign_group(k), schema)
     return fitted.withColumn("regime", regime_name("cluster", "n_clusters", names)).drop(
         "n_clusters"
     )
 
 
 
-def regime_sizes(assignments: DataFrame) -> DataFrame:
+def regime_sizes(assignments: DataFrame, key: str = "coin_id") -> DataFrame:
     """Months per (coin, cluster), with the cluster's regime name."""
     return (
-        assignments.groupBy("coin_id", "cluster")
+        assignments.groupBy(key, "cluster")
         .agg(F.first("regime").alias("regime"), F.count(F.lit(1)).alias("periods"))
-        .orderBy("coin_id", "cluster")
+        .orderBy(key, "cluster")
     )
 
 
-def regime_profile(assignments: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def regime_profile(assignments: DataFrame, k: int = DEFAULT_K, key: str = "coin_id") -> DataFrame:
     """Mean price and mean interest of the months assigned to each cluster."""
     return (
-        assignments.groupBy("coin_id", "cluster")
+        assignments.groupBy(key, "cluster")
         .agg(
             F.first("regime").alias("regime"),
             F.avg("avg_close").alias("mean_close"),
             F.avg("interest").alias("mean_interest"),
         )
         .withColumn("k", F.lit(k).cast("int"))
-        .orderBy("coin_id", "cluster")
+        .orderBy(key, "cluster")
     )
 
 

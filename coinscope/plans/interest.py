@@ -49,6 +49,11 @@ def interest_gap_fill(spark: SparkSession, base: str) -> DataFrame:
     return ops.interest_gap_fill(current_series(spark, base))
 
 
+def interest_seasonality(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each month's interest recurs every year, per term and region."""
+    return ops.seasonal_parts(interest_gap_fill(spark, base))
+
+
 def interest_export_validation(spark: SparkSession, base: str) -> DataFrame:
     raw = raw_interest(spark, base)
     return ops.export_validation(cleaning.clean_interest(raw), raw)

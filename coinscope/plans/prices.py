@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from coinscope.functions.parsing import normalized_key
 from coinscope.operators import cleaning, timeseries
-from coinscope.operators.cleaning import attach_symbol, distinct_prices
+from coinscope.operators.changepoints import price_phases
+from coinscope.operators.cleaning import attach_symbol, distinct_prices, valid_price_lines
+from coinscope.operators.copies import similar_sets
 from coinscope.operators.topk import top_k_per_group
 from coinscope.plans.store import stored
 from coinscope.sources.tables import read_price_paths, read_table, table_path
@@ -131,3 +133,19 @@ def top_movers_monthly(spark: SparkSession, base: str, k: int = 10) -> DataFrame
         bucket_col="coin_id",
     )
     return top.select("month", F.col("rank").cast("int").alias("rank"), "coin_id", "ret")
+
+
+def price_change_points(spark: SparkSession, base: str) -> DataFrame:
+    """Phases of lasting price levels of each coin, from its monthly prices."""
+    return price_phases(timeseries.monthly_mean_price(prices(spark, base)))
+
+
+def copied_price_files(lines: DataFrame, min_similarity: float = 0.8, min_points: int = 30) -> DataFrame:
+    """Pairs of price files that mostly hold the same (day, close) points.
+
+    ``lines`` are raw price lines.  Copied feeds make venues seem to agree, so
+    one file of each pair should not count as evidence of its own.
+    """
+    points = valid_price_lines(lines).select("source_file", "date", F.col("close_value").alias("close")).distinct()
+    found = similar_sets(points, "source_file", ["date", "close"], min_similarity, min_points)
+    return found.select(F.col("a").alias("file_a"), F.col("b").alias("file_b"), "shared", "similarity")

@@ -12,6 +12,7 @@ from coinscope.functions.regimes import regime_name
 from coinscope.operators import cleaning
 from coinscope.operators import regimes as ops
 from coinscope.operators import timeseries
+from coinscope.operators.asof import as_of_join
 from coinscope.operators.interest import coin_interest
 from coinscope.operators.spark_kmeans import fit_series_regimes
 from coinscope.plans import interest as interest_plans
@@ -45,6 +46,31 @@ def linked_interest(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> D
     )
 
 
+def price_known_interest(spark: SparkSession, base: str, geo: str = DEFAULT_GEO) -> DataFrame:
+    """Each coin's daily close with the search interest published by that day.
+
+    The export in use on a day is the last one fetched until then; its latest
+    month before the day's own month is the interest known.  A newer export
+    never changes an earlier day, so no comparison uses later knowledge.
+    """
+    export = ["term", "fetched_at", "export_file"]
+    raw = interest_plans.raw_interest(spark, base).where(F.col("geo") == geo)
+    terms = price_plans.coins(spark, base).select("coin_id", F.col("search_term").alias("term"))
+    exports = raw.select(*export).distinct().join(terms, "term").withColumn("fetched_on", F.to_date("fetched_at"))
+    daily = price_plans.daily_close(spark, base).select("coin_id", "date", "daily_close")
+    days = as_of_join(daily, exports, ["coin_id"], "date", "fetched_on", export, latest=["fetched_at", "export_file"])
+    days = days.withColumn("price_month", F.trunc("date", "month"))
+
+    months = cleaning.clean_interest(raw).where(F.col("interest").isNotNull()).select(*export, "month", "interest").distinct()
+    months = months.groupBy(*export, F.col("month").alias("interest_month")).agg(F.avg("interest").alias("interest"))
+    # Coins share terms: what an export tells is looked up once a month.
+    asked = days.where(F.col("term").isNotNull()).select(*export, "price_month").distinct()
+    told = as_of_join(
+        asked, months.withColumn("next_month", F.add_months("interest_month", 1)), export, "price_month", "next_month", ["interest_month", "interest"]
+    )
+    return days.join(told, [*export, "price_month"], "left").select("coin_id", "date", "daily_close", "fetched_at", "interest_month", "interest")
+
+
 def price_interest_join(
     spark: SparkSession, base: str, geo: str = DEFAULT_GEO, how: str = "mean", coin_ids: Sequence[int] | None = None
 ) -> DataFrame:
