@@ -14,15 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote day: yyyy-MM-dd, optionally followed by one space and HH:mm:ss.
-QUOTE_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+QUOTE_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A search-interest period on a data line: yyyy-MM with a month from 01 to 12.
-PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A money amount on a ranking board: '$', a number and an optional K/M/B/T suffix.
-MONEY_PATTERN = r"^\$([0-9]+(\.[0-9]+)?)([KMBT]?)$"
+MONEY_PATTERN = r"^\$([0-9]+(\.[0-9]+)?)([KMBT]?)\z"
 # A signed percentage: optional sign, a number and '%'.
-PERCENT_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?)%$"
+PERCENT_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?)%\z"
 # The token a search-interest export writes for "less than one".
 CENSORED_TOKEN = "<1"
 

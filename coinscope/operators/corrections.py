@@ -4,38 +4,36 @@ A line is identified by (source_file, line_no, trimmed quoted_at).  Its
 current version has the latest ``ingested_at``; among versions tied on it,
 the greatest close text wins.
 
-The stored table is merge-on-read: each daily arrival batch stores, per line
-identity, the best version it delivered, as a new version of its arrival-day
-slice (see :mod:`coinscope.operators.versioned`; a rerun replaces the slice,
-nothing is appended twice or deleted).  Reading keeps the best stored
-version of each identity.  Both choices are a max over
-a struct, computed map-side, so a line re-sent many times never needs a sort
-or a window.
+Each daily arrival batch stores, per line identity, the best version it
+delivered, and reading keeps the best stored version of each identity.  A batch
+applied twice or out of order changes nothing.  Both choices are a max over a
+struct, computed map-side, so a line re-sent many times never needs a sort or a
+window.  Lines without a real day are never valid and are not stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.functions.parsing import close_value, quoted_timestamp
-from coinscope.operators import incremental, versioned
+from coinscope.functions.parsing import close_value, is_valid_quote_day, quoted_timestamp
+from coinscope.operators import incremental
+from coinscope.operators.runs import read_runs, write_run
 
 IDENTITY = ["source_file", "line_no", "day_text"]
 VERSIONS_SCHEMA = (
     "source_file string, line_no bigint, day_text string, coin_id bigint, quoted_at string, "
-    "close string, ingested_at timestamp_ntz, ingest_day date"
+    "close string, ingested_at timestamp_ntz"
 )
 
 
-def _best_versions(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def _best_versions(lines: DataFrame) -> DataFrame:
     version = F.struct("ingested_at", "close", "coin_id", "quoted_at")
-    best = lines.groupBy(*IDENTITY, *extra_keys).agg(F.max(version).alias("_v"))
+    best = lines.groupBy(*IDENTITY).agg(F.max(version).alias("_v"))
     return best.select(
         *IDENTITY,
-        *extra_keys,
         F.col("_v.coin_id").alias("coin_id"),
         F.col("_v.quoted_at").alias("quoted_at"),
         F.col("_v.close").alias("close"),
@@ -65,30 +63,17 @@ def current_versions(raw: DataFrame) -> DataFrame:
     return valid_current(_best_versions(_with_identity(raw)))
 
 
-def upsert_batches(spark: SparkSession, raw: DataFrame, table: str, days: Sequence) -> None:
-    """Store the best version per identity delivered on each of ``days``."""
-    if not days:
-        return
-    lines = _with_identity(incremental.batch_lines(spark, raw, days))
-    best = _best_versions(lines, ["ingest_day"])
-    versioned.write_version(
-        spark, table, best, incremental.SLICE, slices=incremental.day_set(spark, days)
-    )
+def upsert_batches(spark: SparkSession, raw: DataFrame, table: str, days: Sequence[Row]) -> None:
+    """Store the best version of each line that arrived on ``days``."""
+    lines = incremental.batch_lines(spark, raw, days).where(is_valid_quote_day("quoted_at"))
+    write_run(_best_versions(_with_identity(lines)), f"{table}/rows")
 
 
-def upsert_daily_batches(
-    spark: SparkSession, raw: DataFrame, table: str, days_per_job: int | None = None
-) -> None:
-    """Upsert every pending arrival day into the stored table, oldest first."""
-    todo = incremental.pending_days(spark, raw, table, onward=False)
-    step = days_per_job or max(len(todo), 1)
-    for i in range(0, len(todo), step):
-        upsert_batches(spark, raw, table, todo[i : i + step])
+def upsert_daily_batches(spark: SparkSession, raw: DataFrame, table: str, days_per_job: int | None = None) -> None:
+    """Bring the table up to date with every arrival day of ``raw``."""
+    incremental.apply_pending(spark, raw, table, days_per_job, lambda days: upsert_batches(spark, raw, table, days))
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The stored table's current, valid version of every line."""
-    stored = versioned.read_current(
-        spark, table, VERSIONS_SCHEMA, incremental.SLICE, incremental.DAY_SCHEMA
-    )
-    return valid_current(_best_versions(stored))
+    return valid_current(_best_versions(read_runs(spark, f"{table}/rows", VERSIONS_SCHEMA)))

@@ -1,133 +1,85 @@
 """Incremental maintenance of the clean price table from daily arrival batches.
 
-Every stored row carries ``ingest_day``, the arrival day of the batch that
-first delivered its key.  Applying the batch of day D:
-
-1. clean the lines that arrived on D;
-2. drop keys already stored under an earlier ``ingest_day``;
-3. store the remaining rows as a new version of the slice ``ingest_day = D``
-   (see :mod:`coinscope.operators.versioned`).
-
-Step 3 replaces day D's rows rather than adding to them, so applying a
-batch twice, or again after a stop in the middle of it, leaves the same
-table, and nothing is deleted.  The commit log keeps how many lines each day
-had and when its last one arrived.  A day that has changed since, or turns up
-late, is applied again together with all days after it, because keys they
-delivered may now belong to the earlier day.  Several days can be applied in
-one Spark job: a key then goes to the earliest of those days on which it
-arrived, exactly as if the days had been applied one by one.
+Applying the batch of a day cleans the lines that arrived on it and inserts the
+keys that are not stored yet (see :mod:`coinscope.operators.runs`).  A key that
+turns out to have arrived earlier than stored is inserted again with that time,
+and readers keep the earliest.  The result therefore does not depend on the
+order of the batches, on how many are applied at once, or on a batch being
+applied twice or cut off by a stop.
+
+The batches done are recorded with the number of their lines and the time of
+the last.  A day that has grown since, or that turns up late, is applied again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.operators import versioned
 from coinscope.operators.cleaning import PRICE_KEY, attach_symbol, valid_price_lines
+from coinscope.operators.runs import is_started, read_runs, write_run
 
-STORED_SCHEMA = (
-    "coin_id bigint, symbol string, quoted_ts timestamp_ntz, date date, close double, "
-    "first_ingested_at timestamp_ntz, ingest_day date, quote_month date"
-)
-DAY_SCHEMA = "ingest_day date"
-ARRIVALS_SCHEMA = "ingest_day date, lines long, last_line timestamp_ntz"
-SLICE = ["ingest_day"]
+STORED_SCHEMA = "coin_id bigint, quoted_ts timestamp_ntz, close double, first_ingested_at timestamp_ntz, quote_month date"
+BATCH_SCHEMA = "ingest_day date, lines long, last_line timestamp_ntz"
 
 
-def pending_days(spark: SparkSession, raw: DataFrame, table: str, onward: bool = True) -> list[Row]:
-    """Arrival days of ``raw`` to apply, in order: new and changed ones and,
-    with ``onward``, every day after the first of them.
-
-    Each has the number of its lines and the time of the last.  The list has
-    one entry per calendar day, however many lines arrive per day.
-    """
-    now = raw.groupBy(F.to_date("ingested_at").alias("ingest_day")).agg(
-        F.count(F.lit(1)).alias("lines"), F.max("ingested_at").alias("last_line")
-    )
-    log = versioned.committed_slices(spark, table, ARRIVALS_SCHEMA)
-    applied = log.groupBy("ingest_day").agg(F.max_by(F.struct("lines", "last_line"), versioned.VERSION).alias("applied"))
-    days = now.join(applied, "ingest_day", "left").select(
-        *now.columns, F.struct("lines", "last_line").eqNullSafe(F.col("applied")).alias("done")
-    )
-    found = sorted(days.collect(), key=lambda d: d.ingest_day)
-    first = next((d.ingest_day for d in found if not d.done), None)
-    return [d for d in found if first and (d.ingest_day >= first if onward else not d.done)]
-
-
-def day_set(spark: SparkSession, days: Sequence[Row]) -> DataFrame:
-    """The arrival days of one job as a small table (one row per calendar day)."""
-    return spark.createDataFrame([(d.ingest_day, d.lines, d.last_line) for d in days], ARRIVALS_SCHEMA)
+def pending_days(spark: SparkSession, raw: DataFrame, table: str) -> list[Row]:
+    """Arrival days of ``raw`` that are new or have changed, in order: one
+    entry per calendar day, however many lines arrive per day."""
+    now = raw.groupBy(F.to_date("ingested_at").alias("ingest_day")).agg(F.count(F.lit(1)).alias("lines"), F.max("ingested_at").alias("last_line"))
+    done = read_runs(spark, f"{table}/batches", BATCH_SCHEMA)
+    return sorted(now.join(done, now.columns, "left_anti").collect(), key=lambda d: d.ingest_day)
 
 
 def batch_lines(spark: SparkSession, raw: DataFrame, days: Sequence[Row]) -> DataFrame:
-    """The raw lines that arrived on ``days``, with their ``ingest_day``.
+    """The raw lines that arrived on ``days``.
 
     The day table is bounded by the calendar, so it is broadcast to the scan
     instead of shuffling the batch lines.
     """
-    return raw.withColumn("ingest_day", F.to_date("ingested_at")).join(
-        F.broadcast(day_set(spark, days)), "ingest_day", "left_semi"
-    )
+    wanted = spark.createDataFrame([(d.ingest_day,) for d in days], "ingest_day date")
+    return raw.join(F.broadcast(wanted), F.to_date("ingested_at") == F.col("ingest_day"), "left_semi")
 
 
-def read_stored(spark: SparkSession, table: str, keep_days: bool = False) -> DataFrame:
-    """The current clean price table: coin_id, symbol, quoted_ts, date, close, first_ingested_at."""
-    rows = versioned.read_current(spark, table, STORED_SCHEMA, SLICE, DAY_SCHEMA)
-    return rows if keep_days else rows.drop("ingest_day", "quote_month")
+def apply_pending(
+    spark: SparkSession, raw: DataFrame, table: str, days_per_job: int | None, apply: Callable[[Sequence[Row]], None]
+) -> None:
+    """Apply every pending arrival day, oldest first, ``days_per_job`` at a
+    time (all at once by default), and record each as done."""
+    todo = pending_days(spark, raw, table)
+    step = days_per_job or max(len(todo), 1)
+    for i in range(0, len(todo), step):
+        days = todo[i : i + step]
+        apply(days)
+        write_run(spark.createDataFrame(days, BATCH_SCHEMA), f"{table}/batches")
 
 
-def apply_batches(
-    spark: SparkSession, raw: DataFrame, coins: DataFrame, table: str, days: Sequence[Row]
-) -> None:
-    """Apply the arrival batches of ``days`` (pending days, in order) in one job."""
-    if not days:
-        return
-    first = min(d.ingest_day for d in days)
+def apply_batches(spark: SparkSession, raw: DataFrame, table: str, days: Sequence[Row]) -> None:
+    """Insert the clean price keys that first arrived on ``days``."""
     keys = (
         valid_price_lines(batch_lines(spark, raw, days))
-        .select("coin_id", "quoted_ts", F.col("close_value").alias("close"), "ingested_at")
-        .groupBy(*PRICE_KEY)
+        .groupBy("coin_id", "quoted_ts", F.col("close_value").alias("close"))
         .agg(F.min("ingested_at").alias("first_ingested_at"))
-        .withColumn("ingest_day", F.to_date("first_ingested_at"))
         .withColumn("quote_month", F.trunc("quoted_ts", "month"))
     )
-    earlier = read_stored(spark, table, keep_days=True).where(F.col("ingest_day") < F.lit(first))
-    if versioned.is_started(spark, table):
-        # The stored table is partitioned by quoted month: read only the
-        # months that the batch quotes.
+    if is_started(spark, f"{table}/rows"):
+        # Only the months that the batch quotes are read.
         months = [r[0] for r in keys.select("quote_month").distinct().collect()]
-        earlier = earlier.where(F.col("quote_month").isin(months))
-    new = keys.join(earlier.select(*PRICE_KEY), PRICE_KEY, "left_anti").withColumn("date", F.to_date("quoted_ts"))
-    rows = (
-        attach_symbol(new, coins)
-        .select("coin_id", "symbol", "quoted_ts", "date", "close", "first_ingested_at", "ingest_day", "quote_month")
-        .hint("rebalance", "quote_month")
-    )
-    versioned.write_version(spark, table, rows, SLICE, slices=day_set(spark, days), partition_cols=("quote_month",))
+        stored = read_runs(spark, f"{table}/rows", STORED_SCHEMA).where(F.col("quote_month").isin(months))
+        known = stored.select(*PRICE_KEY, F.col("first_ingested_at").alias("_known"))
+        same = [keys[c] == known[c] for c in PRICE_KEY]
+        keys = keys.join(known, [*same, F.col("_known") <= F.col("first_ingested_at")], "left_anti")
+    write_run(keys.hint("rebalance", "quote_month"), f"{table}/rows", ["quote_month"])
 
 
-def compact_stored(spark: SparkSession, table: str) -> int:
-    """Rewrite the stored table's current rows as one version (see :func:`versioned.compact`)."""
-    return versioned.compact(
-        spark, table, STORED_SCHEMA, SLICE, ARRIVALS_SCHEMA, partition_cols=("quote_month",)
-    )
-
+def merge_daily_batches(spark: SparkSession, raw: DataFrame, table: str, days_per_job: int | None = None) -> None:
+    """Bring the table up to date with every arrival day of ``raw``."""
+    apply_pending(spark, raw, table, days_per_job, lambda days: apply_batches(spark, raw, table, days))
 
-def merge_daily_batches(
-    spark: SparkSession,
-    raw: DataFrame,
-    coins: DataFrame,
-    table: str,
-    days_per_job: int | None = None,
-) -> None:
-    """Apply every pending arrival day (see :func:`pending_days`), oldest first, ``days_per_job`` days per job.
 
-    ``None`` applies all pending days in one job (a catch-up run).
-    """
-    todo = pending_days(spark, raw, table)
-    step = days_per_job or max(len(todo), 1)
-    for i in range(0, len(todo), step):
-        apply_batches(spark, raw, coins, table, todo[i : i + step])
+def read_stored(spark: SparkSession, coins: DataFrame, table: str) -> DataFrame:
+    """The clean price table: coin_id, symbol, quoted_ts, date, close, first_ingested_at."""
+    rows = read_runs(spark, f"{table}/rows", STORED_SCHEMA).groupBy(*PRICE_KEY).agg(F.min("first_ingested_at").alias("first_ingested_at"))
+    return attach_symbol(rows, coins).select("coin_id", "symbol", "quoted_ts", F.to_date("quoted_ts").alias("date"), "close", "first_ingested_at")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.operators import cleaning, interest, regimes, survey, timeseries, versioned
+from coinscope.operators import cleaning, interest, regimes, survey, timeseries
 from coinscope.operators.cleaning import attach_symbol
+from coinscope.operators.runs import read_last
 from coinscope.plans.regimes import DEFAULT_GEO, join_price_interest
+from coinscope.plans.store import stored
 from coinscope.plans.survey import DEFAULT_END, DEFAULT_START
 from coinscope.session import new_work_path
 from coinscope.sources.tables import read_table
@@ -26,22 +28,10 @@ REPORT_OUTPUTS = (
 )
 
 
-def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the new version of the table at ``path`` and return it.
-
-    Later outputs read the stored table, so every step runs once per run and
-    the lineage of the next step starts at the files just written.
-    """
-    versioned.write_version(spark, path, df, [])
-    return report_table(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1], df.schema)
-
-
-def report_table(spark: SparkSession, out_dir: str, name: str, schema=None) -> DataFrame:
-    """The latest complete version of report table ``name`` below ``out_dir``."""
+def report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Report table ``name`` below ``out_dir`` as the last finished run left it."""
     path = f"{out_dir.rstrip('/')}/{name}"
-    if schema is None:
-        schema = spark.read.parquet(f"{path}/data").drop(versioned.VERSION).schema
-    return versioned.read_current(spark, path, schema, [], "")
+    return read_last(spark, path, spark.read.parquet(path).drop("run").schema)
 
 
 def run_market_report(
@@ -55,9 +45,9 @@ def run_market_report(
 ) -> DataFrame:
     """Run the whole analysis from the raw tables and write the ten report tables.
 
-    Each output is stored as a new version that replaces the previous one
-    (nothing is deleted), so a run started again after a stop ends with every
-    output complete and no row twice.  The regime model
+    Each output is stored as a run of its own and readers take the last
+    finished one, so a run started again after a stop ends with every output
+    complete and no row twice.  The regime model
     is fitted once; sizes, profile and map are computed from the stored
     assignments and agree with them.  Missing or unreadable inputs fail the
     run.  Returns one row per output with the number of rows written.
@@ -68,32 +58,27 @@ def run_market_report(
     raw_interest = read_table(spark, base, "search_interest")
     survey_rows = read_table(spark, base, "investor_survey")
 
-    clean = _store(spark, cleaning.clean_prices(raw_prices, coins), f"{out}/clean_prices")
-    clean_int = _store(spark, cleaning.clean_interest(raw_interest), f"{out}/clean_interest")
+    clean = stored(spark, cleaning.clean_prices(raw_prices, coins), "clean_prices", f"{out}/clean_prices")
+    clean_int = stored(spark, cleaning.clean_interest(raw_interest), "clean_interest", f"{out}/clean_interest")
 
     px = clean.select("coin_id", "quoted_ts", "date", "close")
     monthly = timeseries.monthly_mean_price(px).select("coin_id", "month", "avg_close")
     in_geo = F.col("geo") == geo
     linked = interest.coin_interest(clean_int.where(in_geo), raw_interest.where(in_geo), coins, geo)
-    joined = _store(spark, join_price_interest(monthly, linked), f"{out}/price_interest_join")
+    joined = stored(spark, join_price_interest(monthly, linked), "price_interest_join", f"{out}/price_interest_join")
 
-    assigned = _store(
-        spark, regimes.assign_regimes(regimes.feature_rows(joined), k), f"{out}/market_regimes"
-    )
-    _store(spark, regimes.regime_sizes(assigned), f"{out}/regime_sizes")
-    profile = _store(spark, regimes.regime_profile(assigned, k), f"{out}/regime_profile")
-    _store(spark, regimes.regime_map(assigned, profile), f"{out}/regime_map")
+    assigned = stored(spark, regimes.assign_regimes(regimes.feature_rows(joined), k), "market_regimes", f"{out}/market_regimes")
+    stored(spark, regimes.regime_sizes(assigned), "regime_sizes", f"{out}/regime_sizes")
+    profile = stored(spark, regimes.regime_profile(assigned, k), "regime_profile", f"{out}/regime_profile")
+    stored(spark, regimes.regime_map(assigned, profile), "regime_map", f"{out}/regime_map")
 
     points = attach_symbol(timeseries.calendar_points(px), coins).select(
         "coin_id", "symbol", "date", "close", "log10_close"
     )
-    _store(spark, points.orderBy("symbol", "date"), f"{out}/annual_price_points")
-    _store(
-        spark,
-        interest.interest_series(clean_int, raw_interest).orderBy("term", "geo", "month"),
-        f"{out}/interest_series",
-    )
-    _store(spark, survey.profile_estimate(survey_rows, start, end), f"{out}/profile_estimate")
+    stored(spark, points.orderBy("symbol", "date"), "annual_price_points", f"{out}/annual_price_points")
+    series = interest.interest_series(clean_int, raw_interest).orderBy("term", "geo", "month")
+    stored(spark, series, "interest_series", f"{out}/interest_series")
+    stored(spark, survey.profile_estimate(survey_rows, start, end), "profile_estimate", f"{out}/profile_estimate")
 
     counts = None
     for name in REPORT_OUTPUTS:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinscope.operators import incremental, versioned
+from coinscope.operators import incremental
 from coinscope.operators.regimes import DEFAULT_K, regime_centroids
+from coinscope.operators.runs import read_last, read_last_of_each, write_run
 from coinscope.plans import prices as price_plans
 from coinscope.plans import regimes as regime_plans
 from coinscope.session import new_work_path
@@ -32,34 +33,29 @@ def clean_prices_incremental(
     Returns the stored table: clean price rows with ``first_ingested_at``.
     """
     table = _out(spark, out_dir, "clean-prices-incremental")
-    raw = price_plans.raw_prices(spark, base)
-    incremental.merge_daily_batches(spark, raw, price_plans.coins(spark, base), table, days_per_job)
-    return incremental.read_stored(spark, table)
+    incremental.merge_daily_batches(spark, price_plans.raw_prices(spark, base), table, days_per_job)
+    return incremental.read_stored(spark, price_plans.coins(spark, base), table)
 
 
 PARTITIONED_SCHEMA = "coin_id bigint, quoted_ts timestamp_ntz, date date, close double, symbol string, year int"
-PARTITION_SLICE = ["symbol", "year"]
-PARTITION_SLICE_SCHEMA = "symbol string, year int"
+PARTITIONS = ["symbol", "year"]
 
 
 def write_partitioned_prices(spark: SparkSession, clean: DataFrame, path: str) -> None:
-    """Write clean prices partitioned by symbol and year, as a new table version.
+    """Write clean prices partitioned by symbol and year.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by few tasks while adaptive execution splits a partition that
-    holds a very large share of all rows (a dominant coin).  The version
-    replaces exactly the (symbol, year) partitions it contains; other
-    partitions keep their earlier rows.
+    holds a very large share of all rows (a dominant coin).  The write replaces
+    exactly the partitions it contains; others keep their earlier rows.
     """
     rows = clean.withColumn("year", F.year("date")).hint("rebalance", "symbol", "year")
-    versioned.write_version(spark, path, rows, PARTITION_SLICE, partition_cols=PARTITION_SLICE)
+    write_run(rows, path, PARTITIONS)
 
 
 def read_partitioned_prices(spark: SparkSession, path: str) -> DataFrame:
     """The current partitioned price table; filters on symbol and year prune its folders."""
-    return versioned.read_current(
-        spark, path, PARTITIONED_SCHEMA, PARTITION_SLICE, PARTITION_SLICE_SCHEMA
-    )
+    return read_last_of_each(spark, path, PARTITIONED_SCHEMA, PARTITIONS)
 
 
 def price_partitioned_write(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -107,17 +103,16 @@ CENTROID_SCHEMA = "coin_id bigint, cluster int, centre_price double, centre_inte
 def store_regime_centroids(spark: SparkSession, base: str, path: str, k: int = DEFAULT_K) -> DataFrame:
     """Fit the regime model of every coin and store its centres at ``path``.
 
-    Each fit is stored as a new version of the whole table; readers see the
-    latest complete one.
+    Readers see the last fit that was stored completely.
     """
     centroids = regime_centroids(regime_plans.market_regimes(spark, base, k=k))
-    versioned.write_version(spark, path, centroids, [])
+    write_run(centroids, path)
     return read_regime_centroids(spark, path)
 
 
 def read_regime_centroids(spark: SparkSession, path: str) -> DataFrame:
     """The centres of the latest stored fit."""
-    return versioned.read_current(spark, path, CENTROID_SCHEMA, [], "")
+    return read_last(spark, path, CENTROID_SCHEMA)
 
 
 def regime_centroids_stored(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

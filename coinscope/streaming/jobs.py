@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from coinscope.functions.parsing import interest_value, period_month
 from coinscope.operators.cleaning import PRICE_KEY, valid_price_lines
 from coinscope.operators.regimes import nearest_regime
-from coinscope.streaming.sinks import latest_versions, write_batch_version
+from coinscope.streaming.sinks import latest_rows, write_batch
 
 # The state function of the interest stream runs in Python workers; pickling
 # this module by value ships its code with the tasks.
@@ -93,8 +93,7 @@ def run_monthly_price_stream(lines: DataFrame, out_path: str, checkpoint: str, g
     """Keep (coin, month) sums and counts of distinct counted keys up to date.
 
     The aggregate runs in update mode; every micro-batch writes the changed
-    (coin, month) rows as a new version of its batch, so a replay replaces its
-    earlier attempt.
+    (coin, month) rows under its id, so a replay replaces its earlier attempt.
     """
     counted = counted_monthly_lines(lines, grace_days).dropDuplicates(["coin_id", "quoted_ts", "close"])
     agg = counted.groupBy("coin_id", "month").agg(
@@ -103,13 +102,13 @@ def run_monthly_price_stream(lines: DataFrame, out_path: str, checkpoint: str, g
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch_version(df, batch_id, out_path))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, out_path))
     )
     _run_until_caught_up(writer)
 
 
 def read_monthly_stream_output(spark: SparkSession, out_path: str) -> DataFrame:
-    current = latest_versions(spark, out_path, ["coin_id", "month"], MONTHLY_SCHEMA)
+    current = latest_rows(spark, out_path, ["coin_id", "month"], MONTHLY_SCHEMA)
     return current.select(
         "coin_id", "month", (F.col("close_sum") / F.col("closes")).alias("avg_close"), "closes"
     )
@@ -201,13 +200,13 @@ def run_interest_stream_latest(lines: DataFrame, out_path: str, checkpoint: str)
     writer = (
         series.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch_version(df, batch_id, out_path))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, out_path))
     )
     _run_until_caught_up(writer)
 
 
 def read_interest_stream_output(spark: SparkSession, out_path: str) -> DataFrame:
-    current = latest_versions(spark, out_path, ["term", "geo"], SERIES_OUTPUT_SCHEMA)
+    current = latest_rows(spark, out_path, ["term", "geo"], SERIES_OUTPUT_SCHEMA)
     return current.where(F.col("month").isNotNull())
 
 

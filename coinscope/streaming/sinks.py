@@ -1,10 +1,9 @@
 """Idempotent micro-batch sinks.
 
-``write_batch_version`` stores the rows a micro-batch emits as a new version
-of that batch's slice (see :mod:`coinscope.operators.versioned`), so a batch
-replayed after a failure replaces its earlier attempt instead of adding to
-it, and nothing is deleted.  ``latest_versions`` reads the table back as its
-current state: for every key, the rows of the last batch that emitted it.
+``write_batch`` stores the rows that a micro-batch emits under its id, so a
+batch replayed after a failure replaces its earlier attempt instead of adding
+to it.  ``latest_rows`` reads the table back as its current state: for every
+key, the rows of the last batch that emitted it.
 """
 
 from __future__ import annotations
@@ -14,44 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinscope.operators import versioned
+from coinscope.operators.runs import read_last_of_each, write_run
 
-BATCH_COLUMN = "batch_id"
-BATCH_SCHEMA = f"{BATCH_COLUMN} long"
+BATCH = "batch_id"
 
 
-def write_batch_version(df: DataFrame, batch_id: int, path: str) -> None:
-    """Store one micro-batch's rows as the current version of its batch slice."""
-    spark = df.sparkSession
-    rows = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-    slices = spark.createDataFrame([(int(batch_id),)], BATCH_SCHEMA)
-    versioned.write_version(spark, path, rows, [BATCH_COLUMN], slices=slices)
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Store one micro-batch's rows in place of an earlier attempt at it."""
+    write_run(df.withColumn(BATCH, F.lit(batch_id).cast("long")), path, [BATCH])
 
 
-def _newest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    rows = versioned.read_current(
-        spark, path, f"{schema}, {BATCH_SCHEMA}", [BATCH_COLUMN], BATCH_SCHEMA
-    )
-    w = Window.partitionBy(*keys)
-    return (
-        rows.withColumn("_last", F.max(BATCH_COLUMN).over(w))
-        .where(F.col(BATCH_COLUMN) == F.col("_last"))
-        .drop("_last")
-    )
-
-
-def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Current rows per key: those of the highest batch id that emitted the key."""
-    return _newest_per_key(spark, path, keys, schema).drop(BATCH_COLUMN)
-
-
-def compact_sink(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int:
-    """Keep only the newest rows per key, in one version covering every batch so far.
-
-    The current state read afterwards is unchanged; superseded rows and
-    per-batch folders are no longer scanned.
-    """
-    newest = _newest_per_key(spark, path, keys, schema)
-    return versioned.compact(
-        spark, path, f"{schema}, {BATCH_SCHEMA}", [BATCH_COLUMN], BATCH_SCHEMA, rows=newest
-    )
+    rows = read_last_of_each(spark, path, f"{schema}, {BATCH} long", [BATCH])
+    last = F.max(BATCH).over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop(BATCH, "_last")

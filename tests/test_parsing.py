@@ -134,3 +134,8 @@ def test_cleaning_is_idempotent(spark, sf_small):
     twice = clean(as_text, coins)
     assert once.exceptAll(twice).count() == 0
     assert twice.exceptAll(once).count() == 0
+
+
+def test_text_may_not_end_in_a_line_feed(spark):
+    assert _one_col(spark, ["2021-02-28\n"], quoted_timestamp) == [None]
+    assert _one_col(spark, ["1.5\n"], close_value) == _one_col(spark, ["2021-02\n"], period_month) == [None]

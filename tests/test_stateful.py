@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from coinscope.operators import cleaning, corrections, incremental, versioned
+from coinscope.operators import cleaning, corrections, incremental, runs
 from coinscope.operators.cleaning import clean_prices
 from coinscope.plans import stateful
 from coinscope.session import checkpoint_root
@@ -45,11 +45,11 @@ def _expected(spark, raw):
 
 
 def _stored(spark, table):
-    return sorted(tuple(r)[:5] for r in incremental.read_stored(spark, table).collect())
+    return sorted(tuple(r)[:5] for r in incremental.read_stored(spark, _coins(spark), table).collect())
 
 
 def _full(spark, table):
-    return sorted(tuple(r) for r in incremental.read_stored(spark, table).collect())
+    return sorted(tuple(r) for r in incremental.read_stored(spark, _coins(spark), table).collect())
 
 
 def _table(spark):
@@ -59,9 +59,9 @@ def _table(spark):
 def test_incremental_day_by_day_equals_clean_prices(spark):
     raw = _raw(spark)
     table = _table(spark)
-    incremental.merge_daily_batches(spark, raw, _coins(spark), table, days_per_job=1)
+    incremental.merge_daily_batches(spark, raw, table, days_per_job=1)
     assert _stored(spark, table) == _expected(spark, raw)
-    firsts = {(r.quoted_ts, r.close): r.first_ingested_at for r in incremental.read_stored(spark, table).collect()}
+    firsts = {(r.quoted_ts, r.close): r.first_ingested_at for r in incremental.read_stored(spark, _coins(spark), table).collect()}
     assert firsts[(dt.datetime(2024, 1, 1), 10.0)] == dt.datetime(2024, 1, 2, 1)
 
 
@@ -69,11 +69,11 @@ def test_incremental_rerun_and_restart_do_not_duplicate(spark):
     raw = _raw(spark)
     table = _table(spark)
     days = incremental.pending_days(spark, raw, table)
-    incremental.apply_batches(spark, raw, _coins(spark), table, days[:2])
+    incremental.apply_batches(spark, raw, table, days[:2])
     # A stop before the done-log was written: the batch is applied again.
-    incremental.apply_batches(spark, raw, _coins(spark), table, days[1:2])
-    incremental.merge_daily_batches(spark, raw, _coins(spark), table, days_per_job=1)
-    incremental.apply_batches(spark, raw, _coins(spark), table, days[:1])  # an old batch once more
+    incremental.apply_batches(spark, raw, table, days[1:2])
+    incremental.merge_daily_batches(spark, raw, table, days_per_job=1)
+    incremental.apply_batches(spark, raw, table, days[:1])  # an old batch once more
     assert _stored(spark, table) == _expected(spark, raw)
     assert incremental.pending_days(spark, raw, table) == []
 
@@ -81,8 +81,8 @@ def test_incremental_rerun_and_restart_do_not_duplicate(spark):
 def test_one_job_equals_day_by_day(spark):
     raw = _raw(spark)
     a, b = _table(spark), _table(spark)
-    incremental.merge_daily_batches(spark, raw, _coins(spark), a, days_per_job=1)
-    incremental.merge_daily_batches(spark, raw, _coins(spark), b)
+    incremental.merge_daily_batches(spark, raw, a, days_per_job=1)
+    incremental.merge_daily_batches(spark, raw, b)
     assert _full(spark, a) == _full(spark, b)
 
 
@@ -225,7 +225,6 @@ def test_file_tree_scan_with_odd_names(spark, tmp_path):
 
 
 def test_rejected_files_go_to_quarantine(spark, tmp_path):
-    from coinscope.operators import versioned
     from coinscope.plans.files import price_layout_report
 
     root = tmp_path / "tree2"
@@ -234,7 +233,7 @@ def test_rejected_files_go_to_quarantine(spark, tmp_path):
     (root / "board.csv").write_text("Rank,Name,Symbol\n1,A,AAA\n")
     quarantine = f"{checkpoint_root(spark)}/test-quarantine-{uuid.uuid4().hex}"
     price_layout_report(spark, str(root), quarantine).collect()
-    rows = versioned.read_current(spark, quarantine, "path string, header string", [], "").collect()
+    rows = runs.read_last(spark, quarantine, "path string, header string").collect()
     assert [(r.path, r.header) for r in rows] == [("board.csv", "Rank,Name,Symbol")]
 
 
@@ -271,29 +270,42 @@ def test_changed_and_late_days_are_applied_again(spark, tmp_path, added, days_pe
     table, versions = str(tmp_path / "clean"), str(tmp_path / "versions")
     for lines in (FIRST_HALF, [*FIRST_HALF, added], [*FIRST_HALF, added]):
         raw = _raw_lines(spark, lines)
-        incremental.merge_daily_batches(spark, raw, _coins(spark), table, days_per_job)
+        incremental.merge_daily_batches(spark, raw, table, days_per_job)
         corrections.upsert_daily_batches(spark, raw, versions, days_per_job)
     want = {(r.coin_id, r.quoted_ts, r.close) for r in cleaning.distinct_prices(raw).collect()}
-    got = [(r.coin_id, r.quoted_ts, r.close) for r in incremental.read_stored(spark, table).collect()]
+    got = [(r.coin_id, r.quoted_ts, r.close) for r in incremental.read_stored(spark, _coins(spark), table).collect()]
     assert len(got) == len(want) and set(got) == want
     current = sorted((r.line_no, r.close) for r in corrections.read_current(spark, versions).collect())
     assert current == sorted((r.line_no, r.close) for r in corrections.current_versions(raw).collect())
     assert incremental.pending_days(spark, raw, table) == []
 
 
-def test_readers_skip_versions_that_compaction_replaced(spark, tmp_path):
-    table = str(tmp_path / "t")
-    for day in range(3):
-        rows = spark.range(100).selectExpr(f"{day} AS day", "id")
-        versioned.write_version(spark, table, rows, ["day"])
-    before = versioned.read_current(spark, table, "day int, id long", ["day"], "day int")
-    assert len(before.inputFiles()) > 0 and before.count() == 300
-    version = versioned.compact(spark, table, "day int, id long", ["day"], "day int")
-    after = versioned.read_current(spark, table, "day int, id long", ["day"], "day int")
-    assert after.count() == 300
-    scan = after._jdf.queryExecution().executedPlan().toString()
-    assert f"version#" in scan and str(version) in scan
-    assert version == 4
+def test_a_stop_between_two_reapplied_days_leaves_each_key_once(spark, tmp_path):
+    """A late line makes days 3 and 4 due; the run stops behind day 3 and starts again."""
+    table = str(tmp_path / "clean")
+    incremental.merge_daily_batches(spark, _raw_lines(spark, FIRST_HALF), table)
+    raw = _raw_lines(spark, [*FIRST_HALF, LATE_DAY, SECOND_HALF])
+    due = incremental.pending_days(spark, raw, table)
+    assert [d.ingest_day.day for d in due] == [3, 4]
+    incremental.apply_batches(spark, raw, table, due[:1])
+    incremental.merge_daily_batches(spark, raw, table, days_per_job=1)
+    got = {(r.quoted_ts.day, r.close): r.first_ingested_at.day for r in incremental.read_stored(spark, _coins(spark), table).collect()}
+    assert got == {(1, 10.0): 2, (2, 11.0): 3, (3, 12.0): 4}
+    assert incremental.read_stored(spark, _coins(spark), table).count() == 3
+
+
+def test_unfinished_runs_are_passed_over(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "id long, part long"
+    assert runs.read_last(spark, path, schema).count() == 0 and not runs.is_started(spark, path)
+    runs.write_run(spark.range(10).selectExpr("id", "id % 2 AS part"), path, ["part"])
+    runs.write_run(spark.range(3).selectExpr("id", "1L AS part"), path, ["part"])
+    runs.write_run(spark.range(99).selectExpr("id", "0L AS part"), path, ["part"])
+    (tmp_path / "t" / "run=3" / "_SUCCESS").unlink()  # as after a stop
+    now = runs.read_last_of_each(spark, path, schema, ["part"])
+    assert sorted(map(tuple, now.collect())) == [(0, 0), (0, 1), (1, 1), (2, 0), (2, 1), (4, 0), (6, 0), (8, 0)]
+    assert runs.read_last(spark, path, schema).count() == 3
+    runs.write_run(spark.range(7).selectExpr("id", "0L AS part"), path, ["part"])
+    assert runs.read_last(spark, path, schema).count() == 7
 
 
 def test_files_without_lines_and_with_names_from_elsewhere(spark, tmp_path):

@@ -57,31 +57,15 @@ def test_streams_restart_without_changes(spark, split_base):
         assert first == again
 
 
-def test_compacting_a_sink_keeps_its_state(spark, split_base):
-    import uuid
-
-    from coinscope.session import checkpoint_root
-    from coinscope.streaming import jobs as stream_jobs
-    from coinscope.streaming.sinks import compact_sink
-
-    out = f"{checkpoint_root(spark)}/test-compact-{uuid.uuid4().hex}"
-    before = _rows(stateful.interest_stream_latest(spark, split_base, out_dir=out, files_per_batch=1))
-    compact_sink(spark, f"{out}/series", ["term", "geo"], stream_jobs.SERIES_OUTPUT_SCHEMA)
-    after = _rows(stream_jobs.read_interest_stream_output(spark, f"{out}/series"))
-    assert after == before
-
-
-def test_compacting_the_incremental_table_keeps_its_rows(spark, sf_small):
-    import uuid
-
-    from coinscope.operators import incremental
-    from coinscope.session import checkpoint_root
-
-    table = f"{checkpoint_root(spark)}/test-compact-inc-{uuid.uuid4().hex}"
-    before = _rows(stateful.clean_prices_incremental(spark, sf_small, out_dir=table, days_per_job=400))
-    incremental.compact_stored(spark, table)
-    assert _rows(incremental.read_stored(spark, table)) == before
-    assert incremental.pending_days(spark, prices.raw_prices(spark, sf_small), table) == []
+def test_a_replayed_micro_batch_replaces_its_first_attempt(spark, tmp_path):
+    from coinscope.streaming.sinks import latest_rows, write_batch
+
+    path, rows = str(tmp_path / "sink"), "k string, v int"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], rows), 0, path)
+    write_batch(spark.createDataFrame([("a", 2), ("a", 3)], rows), 1, path)
+    write_batch(spark.createDataFrame([("a", 2), ("a", 3)], rows), 1, path)
+    write_batch(spark.createDataFrame([], rows), 2, path)
+    assert _rows(latest_rows(spark, path, ["k"], rows)) == [("a", 2), ("a", 3), ("b", 1)]
 
 
 def test_newest_export_when_clocks_change(spark, tmp_path):
