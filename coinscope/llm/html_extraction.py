@@ -151,6 +151,15 @@ def kind(node: Node) -> str:
     return "text" if node.text is not None else "flow" if node.tag in FLOW else "part"
 
 
+def message(odds: float, for_rest: float, for_main: float, against_rest: float, against_main: float) -> float:
+    """Log of ``(for_rest + for_main x) / (against_rest + against_main x)`` at ``x = exp(odds)``."""
+    if odds > 0:
+        x = math.exp(-odds)
+        return math.log((for_rest * x + for_main) / (against_rest * x + against_main))
+    x = math.exp(odds)
+    return math.log((for_rest + for_main * x) / (against_rest + against_main * x))
+
+
 class PageModel:
     """Potentials of the tree, as ratios of the two states' likelihoods."""
 
@@ -171,32 +180,36 @@ class PageModel:
         self.ratio = {
             e: ((seen[1][e] + 0.5) / (total[1] + 1)) / ((seen[0][e] + 0.5) / (total[0] + 1)) for e in seen[0].keys() | seen[1].keys()
         }
+        self.log_ratio = {e: math.log(r) for e, r in self.ratio.items()}
         self.agree = {
             k: [[(pairs[k, a, b] + 0.5) / (pairs[k, a, 0] + pairs[k, a, 1] + 1) for b in (0, 1)] for a in (0, 1)] for k in ("text", "flow", "part")
         }
 
-    def marginals(self, nodes: list[Node]) -> list[float]:
-        """Chance of every node of being main text, given the whole page."""
-        belief = [1.0] * len(nodes)
-        for i, node in enumerate(nodes):
-            for e in evidence(node):
-                belief[i] *= self.ratio.get(e, 1.0)
-        belief[0] = 0.3  # few pages are nothing but main text
-        upward = [1.0] * len(nodes)
+    def log_odds(self, nodes: list[Node]) -> list[float]:
+        """Log odds of every node being main text, given the whole page.
+
+        Messages are logarithms, so thousands of blocks under one element
+        neither overflow nor have to be capped.
+        """
+        belief = [sum(self.log_ratio.get(e, 0.0) for e in evidence(node)) for node in nodes]
+        belief[0] = math.log(0.3)  # few pages are nothing but main text
+        upward = [0.0] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
             (t00, t01), (t10, t11) = self.agree[kind(nodes[i])]
-            upward[i] = (t10 + t11 * belief[i]) / (t00 + t01 * belief[i])
-            above = nodes[i].parent
-            belief[above] = min(max(belief[above] * upward[i], 1e-100), 1e100)
+            upward[i] = message(belief[i], t10, t11, t00, t01)
+            belief[nodes[i].parent] += upward[i]
         for i in range(1, len(nodes)):
             (t00, t01), (t10, t11) = self.agree[kind(nodes[i])]
-            rest = belief[nodes[i].parent] / upward[i]
-            belief[i] = min(max(belief[i] * (t01 + t11 * rest) / (t00 + t10 * rest), 1e-100), 1e100)
-        return [b / (1 + b) for b in belief]
+            belief[i] += message(belief[nodes[i].parent] - upward[i], t01, t11, t00, t10)
+        return belief
+
+    def marginals(self, nodes: list[Node]) -> list[float]:
+        """Chance of every node of being main text, given the whole page."""
+        return [0.5 + 0.5 * math.tanh(odds / 2) for odds in self.log_odds(nodes)]
 
     def extract(self, page: str | None) -> str:
         nodes = parse(page or "")
-        return "\n".join(n.text for n, p in zip(nodes, self.marginals(nodes), strict=True) if n.text is not None and p >= 0.5)
+        return "\n".join(n.text for n, odds in zip(nodes, self.log_odds(nodes), strict=True) if n.text is not None and odds >= 0)
 
 
 @lru_cache(maxsize=1)

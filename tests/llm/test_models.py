@@ -103,6 +103,43 @@ def test_marginals_agree_with_enumeration():
     assert np.allclose(model.marginals(nodes), total / norm)
 
 
+def exact_marginals(model, nodes):
+    """Sum-product in 60 digits, with exponents that no page exhausts."""
+    from decimal import Decimal, localcontext
+
+    from coinscope.llm.html_extraction import evidence, kind
+
+    with localcontext(prec=60):
+        own = [Decimal(1)] * len(nodes)
+        for i, node in enumerate(nodes):
+            for e in evidence(node) if i else ():
+                own[i] *= Decimal(model.ratio.get(e, 1.0))
+        own[0] = Decimal(0.3)
+        tie = [[[Decimal(x) for x in row] for row in model.agree[kind(n)]] for n in nodes]
+        up = [Decimal(1)] * len(nodes)
+        for i in range(len(nodes) - 1, 0, -1):
+            up[i] = (tie[i][1][0] + tie[i][1][1] * own[i]) / (tie[i][0][0] + tie[i][0][1] * own[i])
+            own[nodes[i].parent] *= up[i]
+        for i in range(1, len(nodes)):
+            rest = own[nodes[i].parent] / up[i]
+            own[i] *= (tie[i][0][1] + tie[i][1][1] * rest) / (tie[i][0][0] + tie[i][1][0] * rest)
+        return [float(x / (1 + x)) for x in own]
+
+
+@pytest.mark.parametrize("links,paragraphs", [(40, 80), (300, 600), (2_000, 50), (50, 20_000)])
+def test_long_flat_pages_keep_every_paragraph(links, paragraphs):
+    from coinscope.llm.html_extraction import parse
+
+    model = default_model()
+    texts = [f"Paragraph {n} tells something that nobody has read before, at the length that paragraphs of an article usually have, and then it ends here." for n in range(paragraphs)]
+    items = "".join(f"<li><a href=/{n}>Topic {n}</a></li>" for n in range(links))
+    page = f"<body><div class=content>{items}{''.join(f'<p>{t}</p>' for t in texts)}</div></body>"
+    nodes = parse(page)
+    assert np.allclose(model.marginals(nodes), exact_marginals(model, nodes))
+    if links < paragraphs:
+        assert [t for t in model.extract(page).split("\n") if t.startswith("Paragraph")] == texts
+
+
 def talk(n, style):
     """A made-up conversation and its transcript as labelled lines."""
     rng = random.Random(n)
