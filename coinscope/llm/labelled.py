@@ -15,4 +15,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     """
     picked = labels.where(usable & F.col(label).isNotNull()).select(F.col(id_col).alias("picked_id"), F.col(label).cast("int").alias("label"))
     picked = picked.dropDuplicates(["picked_id"]).orderBy(F.xxhash64("picked_id"), "picked_id").limit(rows)
-    return docs.join(F.broadcast(picked), F.col(id_col) == F.col("picked_id")).select(F.col(text_col).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("picked_id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(picked), "picked_id").select("text", "label")

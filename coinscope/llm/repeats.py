@@ -146,24 +146,31 @@ class Block:
         return np.cumsum(steps[:-1]) > 0
 
 
-def _bounds(keys: np.ndarray, n: int) -> np.ndarray:
-    """Where sorted keys pass from one of ``n`` buckets to the next."""
-    return np.searchsorted(keys, np.array([(b << 64) // n for b in range(1, n)], np.uint64))
+def _runs(keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of sorted keys, by their leading bits, and where the keys of
+    each begin; there are ``n`` buckets or up to twice as many.
+
+    Only buckets that occur are looked at, so a block costs the same however
+    many blocks a corpus has.
+    """
+    bits = (n - 1).bit_length()
+    bucket = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
+    begin = np.nonzero(np.diff(bucket, prepend=~bucket[:1]))[0]
+    return bucket[begin].astype(np.int32), begin
 
 
 def _by_bucket(stage: int, block: int, n: int, keys: np.ndarray, owners: np.ndarray | None) -> pa.Table:
-    """Sorted keys, dealt to ``n`` buckets by their leading bits."""
-    bounds = _bounds(keys, n)
-    parts = np.split(keys, bounds)
-    owned = np.split(owners, bounds) if owners is not None else [None] * n
-    rows = [(b, k.tobytes(), None if o is None else o.tobytes()) for b, (k, o) in enumerate(zip(parts, owned, strict=True)) if len(k)]
+    """Sorted keys, dealt to buckets."""
+    buckets, begin = _runs(keys, n)
+    ends = np.append(begin[1:], len(keys))
+    owned = [None] * len(buckets) if owners is None else [owners[a:b].tobytes() for a, b in zip(begin, ends, strict=False)]
     return pa.table(
         {
-            "stage": pa.array([stage] * len(rows), pa.int32()),
-            "bucket": pa.array([r[0] for r in rows], pa.int32()),
-            "block": pa.array([block] * len(rows), pa.int32()),
-            "keys": pa.array([r[1] for r in rows], pa.binary()),
-            "owners": pa.array([r[2] for r in rows], pa.binary()),
+            "stage": pa.array([stage] * len(buckets), pa.int32()),
+            "bucket": pa.array(buckets, pa.int32()),
+            "block": pa.array([block] * len(buckets), pa.int32()),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(begin, ends, strict=False)], pa.binary()),
+            "owners": pa.array(owned, pa.binary()),
         }
     )
 
@@ -207,10 +214,9 @@ def _compare(rows: pa.Table) -> pa.Table:
 def _marks(answers: pa.Table, stage: int, keys: np.ndarray, n: int, width: int = 2) -> np.ndarray:
     """The answers to sorted ``keys``, put together from the buckets."""
     mine = answers.filter(pa.compute.equal(answers.column("stage"), stage)).sort_by("bucket")
-    sizes = np.diff([0, *_bounds(keys, n), len(keys)])
+    _, begin = _runs(keys, n)
     out = [np.empty((0, width), bool)]
-    for bucket, marks in zip(mine.column("bucket"), mine.column("marks"), strict=True):
-        size = int(sizes[bucket.as_py()])
+    for size, marks in zip(np.diff(np.append(begin, len(keys))).tolist(), mine.column("marks"), strict=True):
         bits = np.unpackbits(np.frombuffer(marks.as_py(), np.uint8), count=size * width)
         out.append(bits.reshape(width, size).T.astype(bool))
     return np.concatenate(out)

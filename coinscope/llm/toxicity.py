@@ -91,7 +91,7 @@ class ToxicityModel:
         self.weights, self.bias = weights, bias
 
     def word_scores(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0.0], np.cumsum(self.weights[buckets])])
+        sums = np.concatenate([[0.0], np.cumsum(self.weights[buckets], dtype=float)])
         return np.diff(sums[bounds]) / np.maximum(np.diff(bounds), 1)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
