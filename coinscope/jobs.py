@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinscope.plans import interest, prices, quality, rankings, regimes, report, stateful, survey
+from coinscope.plans import interest, market, prices, quality, rankings, regimes, report, stateful, survey
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,9 @@ JOBS: dict[str, Job] = {
     # Price and interest, regimes
     "price_interest_join": regimes.price_interest_join,
     "price_known_interest": regimes.price_known_interest,
+    "market_index": market.market_index,
+    "interest_forecast_backtest": market.interest_forecast_backtest,
+    "regime_profile_ranges": market.regime_profile_ranges,
     "feature_vectors": regimes.feature_vectors,
     "market_regimes": regimes.market_regimes,
     "pooled_regimes": regimes.pooled_regimes,
