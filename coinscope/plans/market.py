@@ -39,17 +39,21 @@ def market_index(spark: SparkSession, base: str, term: str = MARKET_TERM, geo: s
     change = F.when(takes_part, F.log(F.col("avg_close") / F.col("_before.avg_close")))
     changes = steps.groupBy("month").agg(F.count(cap).alias("members"), F.try_divide(F.sum(cap * change), F.sum(cap)).alias("log_change"))
 
-    span = changes.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
-    months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    series = interest_plans.current_series(spark, base).where((F.col("term") == term) & (F.col("geo") == geo))
-    # One row a month from here on, so a single window is enough.
+    # One row a month from here on, so a single window is enough.  A month also
+    # stands for those after it in which no coin has a price.
     so_far = Window.partitionBy(F.lit(0)).orderBy("month")
+    last = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.col("month"))
+    months = changes.withColumn("_last", last).select("*", F.explode(F.expr("sequence(month, _last, interval 1 month)")).alias("_month"))
+    own = F.col("_month") == F.col("month")
+    months = months.select(
+        F.col("_month").alias("month"), F.when(own, F.col("members")).otherwise(0).alias("members"), F.when(own, F.col("log_change")).alias("log_change")
+    )
+    series = interest_plans.current_series(spark, base).where((F.col("term") == term) & (F.col("geo") == geo))
     return (
-        months.join(changes, "month", "left")
-        .join(series.groupBy("month").agg(F.avg("interest").alias("interest")), "month", "left")
+        months.join(series.groupBy("month").agg(F.avg("interest").alias("interest")), "month", "left")
         .select(
             "month",
-            F.coalesce("members", F.lit(0)).cast("long").alias("members"),
+            "members",
             "log_change",
             (100 * F.exp(F.sum(F.coalesce("log_change", F.lit(0.0))).over(so_far))).alias("index_value"),
             "interest",

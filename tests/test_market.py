@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coinscope.operators.bootstrap import mean_ranges, poisson_copies
 from coinscope.operators.spelling import nearest_names
-from coinscope.plans.market import interest_forecasts, misspelt_search_terms
+from coinscope.plans.market import interest_forecasts, market_index, misspelt_search_terms
 
 
 def test_ranges_cover_the_true_mean_about_as_often_as_stated(spark):
@@ -62,6 +62,19 @@ def test_only_unmatched_terms_are_listed(spark):
     assert sorted(map(tuple, misspelt_search_terms(interest, coins).collect())) == [("dorao", c, "dorado", 1, False) for c in (1, 2)]
 
 
+def test_index_holds_still_where_no_coin_has_a_price(spark, tmp_path):
+    lines = [("2020-01-05", "10"), ("2020-02-05", "20"), ("2020-05-05", "7"), ("2020-06-05", "14")]
+    rows = [("a.csv", n, 1, d, c, 100.0, dt.datetime(2021, 1, 1)) for n, (d, c) in enumerate(lines)]
+    schema = "source_file string, line_no long, coin_id long, quoted_at string, close string, market_cap double, ingested_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/daily_prices.parquet")
+    spark.createDataFrame([], "export_file string, term string, geo string, period string, token string, fetched_at timestamp_ntz").write.parquet(
+        f"{tmp_path}/search_interest.parquet"
+    )
+    got = market_index(spark, str(tmp_path)).orderBy("month").collect()
+    assert [(r.month.month, r.members) for r in got] == [(1, 0), (2, 1), (3, 0), (4, 0), (5, 0), (6, 1)]
+    assert [r.index_value for r in got] == pytest.approx([100, 200, 200, 200, 200, 400])
+
+
 def test_later_months_change_no_forecast(spark):
     rng = random.Random(6)
     rows = [(1, dt.date(2015 + i // 12, i % 12 + 1, 1), rng.uniform(1, 9), float(rng.randrange(100))) for i in range(60)]

@@ -7,7 +7,7 @@ import pytest
 
 from coinscope.jobs import JOBS
 
-# Jobs whose plan runs Python by design: the per-coin clustering fits.
+# Jobs whose plan runs Python by design: the per-coin clustering fits and splits into phases.
 PYTHON_JOBS = {
     "market_regimes",
     "month_start_regimes",
@@ -23,6 +23,8 @@ PYTHON_JOBS = {
     "regime_duration",
     "regime_forward_returns",
     "single_asset_analysis",
+    "regime_profile_ranges",
+    "price_change_points",
 }
 # Jobs that store tables or run streams when called; their plans are checked elsewhere.
 SIDE_EFFECT_JOBS = {
@@ -98,10 +100,21 @@ def test_stored_jobs_plans_have_no_python(spark, sf_small, build):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - SIDE_EFFECT_JOBS - {"stage_row_counts"}))
+# Global counts, whose partials are one row per task, and the index of the whole
+# market, a running product over one row per calendar month.
+ONE_PARTITION_JOBS = {"stage_row_counts", "market_index"}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - SIDE_EFFECT_JOBS - ONE_PARTITION_JOBS))
 def test_no_single_partition_exchange(spark, sf_small, name):
     """No job gathers its rows into one partition (a window without a key, a
-    global sort merge); only global counts, whose partials are one row per task,
-    may do so."""
+    global sort merge)."""
     plan = _plan(JOBS[name](spark, sf_small))
     assert "SinglePartition" not in plan, name
+
+
+def test_the_market_index_gathers_months_only(spark, sf_small):
+    """What goes to its single partition has been counted per month before."""
+    plan = _plan(JOBS["market_index"](spark, sf_small)).split("\n\n")
+    gathered = [node for node in plan if "SinglePartition" in node]
+    assert gathered and all("members" in node and "coin_id" not in node for node in gathered)
