@@ -97,6 +97,7 @@ JOBS: dict[str, Job] = {
     "price_partitioned_write": stateful.price_partitioned_write,
     "price_stream_clean": stateful.price_stream_clean,
     "monthly_price_stream": stateful.monthly_price_stream,
+    "gap_fill_stream": stateful.gap_fill_stream,
     "interest_stream_latest": stateful.interest_stream_latest,
     "market_report_run": report.market_report_run,
 }

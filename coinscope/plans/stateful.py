@@ -87,6 +87,20 @@ def monthly_price_stream(
     return streams.read_monthly_stream_output(spark, f"{root}/monthly")
 
 
+def gap_fill_stream(
+    spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Gap-free daily closes per coin, kept up to date from streamed price lines.
+
+    Ends with the same table as the batch job ``daily_gap_fill``, in whatever
+    order and however late the lines arrive.
+    """
+    root = _out(spark, out_dir, "gap-fill-stream")
+    lines = table_stream(spark, base, "daily_prices", files_per_batch)
+    streams.run_gap_fill_stream(spark, lines, root, f"{root}/checkpoint")
+    return streams.read_gap_fill_output(spark, root)
+
+
 def interest_stream_latest(
     spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from coinscope.functions.parsing import interest_value, period_month
 from coinscope.operators.cleaning import PRICE_KEY, valid_price_lines
 from coinscope.operators.regimes import nearest_regime
-from coinscope.streaming.sinks import latest_rows, write_batch
+from coinscope.operators.runs import is_started
+from coinscope.streaming.sinks import BATCH, latest_rows, write_batch
 
-# The state function of the interest stream runs in Python workers; pickling
-# this module by value ships its code with the tasks.
+# The state functions run in Python workers; pickling this module by value
+# ships their code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLEAN_PRICE_SCHEMA = "coin_id bigint, quoted_ts timestamp_ntz, date date, close double"
@@ -86,17 +88,13 @@ def counted_monthly_lines(lines: DataFrame, grace_days: int = 35) -> DataFrame:
     )
 
 
-MONTHLY_SCHEMA = "coin_id bigint, month date, close_sum double, closes long"
-
-
-def run_monthly_price_stream(lines: DataFrame, out_path: str, checkpoint: str, grace_days: int = 35) -> None:
-    """Keep (coin, month) sums and counts of distinct counted keys up to date.
+def _run_close_sums(closes: DataFrame, period: str, out_path: str, checkpoint: str) -> None:
+    """Keep the sum and number of distinct closes of every (coin, ``period``) up to date.
 
     The aggregate runs in update mode; every micro-batch writes the changed
-    (coin, month) rows under its id, so a replay replaces its earlier attempt.
+    rows under its id, so a replay replaces its earlier attempt.
     """
-    counted = counted_monthly_lines(lines, grace_days).dropDuplicates(["coin_id", "quoted_ts", "close"])
-    agg = counted.groupBy("coin_id", "month").agg(
+    agg = closes.dropDuplicates(["coin_id", "quoted_ts", "close"]).groupBy("coin_id", period).agg(
         F.sum("close").alias("close_sum"), F.count(F.lit(1)).alias("closes")
     )
     writer = (
@@ -107,6 +105,14 @@ def run_monthly_price_stream(lines: DataFrame, out_path: str, checkpoint: str, g
     _run_until_caught_up(writer)
 
 
+MONTHLY_SCHEMA = "coin_id bigint, month date, close_sum double, closes long"
+
+
+def run_monthly_price_stream(lines: DataFrame, out_path: str, checkpoint: str, grace_days: int = 35) -> None:
+    """Keep (coin, month) sums and counts of distinct counted keys up to date."""
+    _run_close_sums(counted_monthly_lines(lines, grace_days), "month", out_path, checkpoint)
+
+
 def read_monthly_stream_output(spark: SparkSession, out_path: str) -> DataFrame:
     current = latest_rows(spark, out_path, ["coin_id", "month"], MONTHLY_SCHEMA)
     return current.select(
@@ -114,6 +120,75 @@ def read_monthly_stream_output(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+DAY_SCHEMA = f"coin_id bigint, date date, close_sum double, closes long, run int, {BATCH} long"
+KNOWN_DAYS_SCHEMA = "days array<int>, closes array<double>, versions array<long>"
+FILLED_SCHEMA = "coin_id bigint, day int, daily_close double, filled boolean"
+
+
+def _fill_changed_gaps(key, batches, state):
+    """Per coin: take in new or changed daily closes and emit the days they alter.
+
+    The state holds the known days.  A close alters its own day and the gaps on
+    both sides of it, up to the next known days; all other days stay as they
+    were emitted.
+    """
+    known = pd.DataFrame(dict(zip(["day", "close", "version"], state.get if state.exists else ([], [], []))))
+    rows = pd.concat([known.assign(fresh=False), *(pdf.assign(fresh=True) for pdf in batches)])
+    rows = rows.sort_values(["day", "version"], kind="stable").drop_duplicates("day", keep="last")
+    day, close, fresh = rows["day"].to_numpy(np.int64), rows["close"].to_numpy(float), rows["fresh"].to_numpy(bool)
+    state.update((day.tolist(), close.tolist(), rows["version"].astype("int64").tolist()))
+
+    gap = np.diff(day)
+    missing = np.where(fresh[1:] | fresh[:-1], gap - 1, 0)
+    before = np.repeat(np.arange(len(gap)), missing)
+    n = np.arange(len(before)) - np.repeat(np.cumsum(missing) - missing, missing) + 1
+    line = close[before] + (close[before + 1] - close[before]) * n / gap[before]
+    yield pd.DataFrame(
+        {
+            "coin_id": key[0],
+            "day": np.concatenate([day[fresh], day[before] + n]).astype(np.int32),
+            "daily_close": np.concatenate([close[fresh], line]),
+            "filled": np.repeat([False, True], [fresh.sum(), len(n)]),
+        }
+    )
+
+
+def run_gap_fill_stream(spark: SparkSession, lines: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Keep a gap-free daily close series of every coin up to date.
+
+    Two streams run one after the other.  The first turns price lines into
+    daily sums, spread over coins and days, so a coin with very many lines is
+    no single task's work.  The second follows the days that changed and
+    refills the gaps around them; it sees at most one row per coin, day and
+    micro-batch of the first.  A close counts however late it arrives, so days are
+    emitted at once and again when they change.
+    """
+    closes = valid_price_lines(lines).select("coin_id", "quoted_ts", F.to_date("quoted_ts").alias("date"), F.col("close_value").alias("close"))
+    _run_close_sums(closes, "date", f"{out_path}/daily", f"{checkpoint}/daily")
+    if not is_started(spark, f"{out_path}/daily"):
+        return
+    changed = spark.readStream.schema(DAY_SCHEMA).parquet(f"{out_path}/daily").select(
+        "coin_id",
+        F.unix_date("date").alias("day"),
+        (F.col("close_sum") / F.col("closes")).alias("close"),
+        F.col(BATCH).alias("version"),
+    )
+    filled = changed.groupBy("coin_id").applyInPandasWithState(
+        _fill_changed_gaps, FILLED_SCHEMA, KNOWN_DAYS_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+    writer = (
+        filled.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/filled")
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, f"{out_path}/filled"))
+    )
+    _run_until_caught_up(writer)
+
+
+def read_gap_fill_output(spark: SparkSession, out_path: str) -> DataFrame:
+    current = latest_rows(spark, f"{out_path}/filled", ["coin_id", "day"], FILLED_SCHEMA)
+    return current.select("coin_id", F.date_from_unix_date("day").alias("date"), "daily_close", "filled")
+
+
 SERIES_STATE_SCHEMA = (
     "fetched_at long, export_file string, months array<date>, values array<double>"
 )

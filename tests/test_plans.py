@@ -35,6 +35,7 @@ SIDE_EFFECT_JOBS = {
     "price_partitioned_write",
     "price_stream_clean",
     "monthly_price_stream",
+    "gap_fill_stream",
     "interest_stream_latest",
     "market_report_run",
     "regime_centroids",

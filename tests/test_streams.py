@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from coinscope.plans import interest, prices, stateful
+from coinscope.plans import interest, prices, quality, stateful
 from coinscope.plans.sql import sql_statements
 from tests.compare import duckdb_result, rows_match
 
@@ -44,6 +44,26 @@ def test_interest_stream_matches_batch(spark, split_base):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_gap_fill_stream_goes_on_after_a_stop(spark, sf_small, tmp_path):
+    """Lines arrive in shuffled files, half of them after a stop, so late closes
+    split gaps that were already filled."""
+    lines = spark.read.parquet(os.path.join(sf_small, "daily_prices.parquet")).withColumn("part", F.floor(F.rand(5) * 6)).cache()
+    lines.where("part < 3").drop("part").repartition(3).write.parquet(f"{tmp_path}/daily_prices.parquet")
+    spark.read.parquet(os.path.join(sf_small, "coins.parquet")).write.parquet(f"{tmp_path}/coins.parquet")
+    for _ in range(2):
+        got = stateful.gap_fill_stream(spark, str(tmp_path), out_dir=f"{tmp_path}/out", files_per_batch=1)
+        want = quality.daily_gap_fill(spark, str(tmp_path))
+        ok, why = rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+        assert ok, why
+        assert want.where("filled").count() > 0
+        lines.where("part >= 3").drop("part").repartition(3).write.mode("append").parquet(f"{tmp_path}/daily_prices.parquet")
+
+
+def test_gap_fill_stream_of_nothing_is_empty(spark, sf_small, tmp_path):
+    spark.read.parquet(os.path.join(sf_small, "daily_prices.parquet")).limit(0).write.parquet(f"{tmp_path}/daily_prices.parquet")
+    assert stateful.gap_fill_stream(spark, str(tmp_path)).count() == 0
+
+
 def test_streams_restart_without_changes(spark, split_base):
     """A second run from the same stored progress adds nothing and changes nothing."""
     import uuid
