@@ -2,23 +2,25 @@
 
 Lines that many documents of one host share (menus, licences, notices) say
 nothing about a document.  Lines are normalised and hashed, the documents of
-each host that have a line are counted, and a document from which the frequent
-lines take too much is rejected.
+each host that have a line are counted, lines above the limit are removed, and
+a document from which they take too much is rejected.
 
 Copies of one document must not make its lines look frequent.  Equal texts
-count once.  Others are told apart by what they have besides the lines of the
-host: every line has a gist, the smallest hash of its word pairs, which edited
-versions of the line mostly share, and a document's key is the smallest gist
-that few documents of the host have.  Edited copies mostly have no such gist or
-the same one, while pages that share only a menu differ in it, however short
-their own text is.
+count once.  Edited copies are told from other pages by the lines that are
+theirs alone.  Every line has gists, the smallest hashes of its word pairs under
+several hash functions.  An edited line mostly keeps one of them, so a line that
+shares a gist with a frequent line is taken for a version of it.  What is left
+tells a document apart: edited copies have nothing left, or the same, while
+pages that share only a menu differ, however short their own text is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +31,11 @@ from coinscope.llm.tables import save, small_batches
 BATCH_BYTES = 1 << 20
 REPEAT_WORDS = 5
 GIST_WORDS = 2
+GISTS = 4
 
-# Share of edited copies that may have a key of their own, with a margin: one
-# changed word in a line of twelve changes the gist in a fifth of cases.
-COPY_KEYS_PERCENT = 30
+# Share of edited copies that may look like different documents, with a margin:
+# one changed word in a line of twelve changes all gists once in a thousand cases.
+COPY_KEYS_PERCENT = 1
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -71,10 +74,32 @@ def covered_by_repeats(values: np.ndarray, first: np.ndarray, length: int) -> np
     return np.cumsum(steps[:-1]) > 0
 
 
+def split_lines(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every line of ``data``, which ends with a line feed, and
+    the range of its words, which begin at ``starts``."""
+    ends = np.nonzero(data == 10)[0]
+    begin = np.concatenate([[0], ends[:-1] + 1])
+    return begin, ends, np.searchsorted(starts, begin), np.searchsorted(starts, ends)
+
+
+def line_hashes(prefixes: Prefixes, word_from: np.ndarray, word_to: np.ndarray) -> np.ndarray:
+    """Hashes of lines by their folded words."""
+    return mix(prefixes.windows(word_from, word_to) + (word_to - word_from).astype(np.uint64), 6)
+
+
+def cut_lines(text: bytes, common: np.ndarray) -> bytes:
+    """``text`` without the lines whose hashes are in ``common``."""
+    data = FOLDED[np.frombuffer(text + b"\n", np.uint8)]
+    folded, starts, _ = word_hashes(data)
+    _, _, word_from, word_to = split_lines(data, starts)
+    left = (word_from == word_to) | ~np.isin(line_hashes(Prefixes(folded), word_from, word_to).view(np.int64), common)
+    return b"\n".join(compress(text.split(b"\n"), left))
+
+
 def measure(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Per text the MEASURES and the hash of its folded words; per distinct line
     the text it is in, the hash of its folded words, how many words it has there
-    and its gist."""
+    and its gists."""
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     words, starts, ends = word_hashes(data)
@@ -85,9 +110,7 @@ def measure(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
         return np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
 
     spaces = np.isin(data, np.frombuffer(b" \t\n\v\f\r", np.uint8))
-    line_ends = np.nonzero(data == 10)[0]
-    line_starts = np.concatenate([[0], line_ends[:-1] + 1])
-    word_from, word_to = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
+    line_starts, line_ends, word_from, word_to = split_lines(data, starts)
     filled = word_to > word_from
     line_starts, line_ends, word_from, word_to = (x[filled] for x in (line_starts, line_ends, word_from, word_to))
     line_text = np.searchsorted(offsets, line_starts, side="right") - 1
@@ -110,15 +133,16 @@ def measure(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
     )
 
     prefixes = Prefixes(folded)
-    lines = mix(prefixes.windows(word_from, word_to) + (word_to - word_from).astype(np.uint64), 6)
+    lines = line_hashes(prefixes, word_from, word_to)
     _, where, at = np.unique(mix(lines + own), return_index=True, return_inverse=True)
     sizes = np.bincount(at, weights=word_to - word_from, minlength=len(where)).astype(np.int64)
 
     whole = mix(prefixes.windows(first[:-1], first[1:]) + np.diff(first).astype(np.uint64), 8).view(np.int64)
     # Every word is in one line, so a line's pairs end where the next line begins.
     begin = np.arange(len(folded))
-    pairs = mix(prefixes.windows(begin, np.minimum(begin + GIST_WORDS, np.repeat(word_to, word_to - word_from))), 7)
-    gists = np.minimum.reduceat(pairs, word_from) if len(pairs) else pairs
+    pairs = prefixes.windows(begin, np.minimum(begin + GIST_WORDS, np.repeat(word_to, word_to - word_from)))
+    salted = (mix(pairs, 10 + i) for i in range(GISTS))
+    gists = np.stack([np.minimum.reduceat(p, word_from) if len(p) else p for p in salted], axis=1)
     return measures, whole, [line_text[where], lines[where].view(np.int64), sizes, gists[where].view(np.int64)]
 
 
@@ -154,23 +178,33 @@ def quality_rules(
                 measures, whole, (line_text, *lines) = measure(texts[a:b])
                 order = np.argsort(line_text, kind="stable")
                 bounds = np.searchsorted(line_text[order], np.arange(b - a + 1))
-                parts = pa.StructArray.from_arrays([pa.array(x[order]) for x in lines], ["line", "words", "gist"])
+                line, words, gists = (x[order] for x in lines)
+                gists = pa.FixedSizeListArray.from_arrays(pa.array(gists.ravel()), GISTS).cast(pa.list_(pa.int64()))
+                parts = pa.StructArray.from_arrays([pa.array(line), pa.array(words), gists], ["line", "words", "gists"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], batch.column(1)[a:b], *map(pa.array, measures), pa.array(whole), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts)],
                     ["doc_id", "host", *MEASURES, "whole", "lines"],
                 )
 
-    schema = f"doc_id long, host string, {', '.join(f'{m} long' for m in MEASURES)}, whole long, lines array<struct<line: long, words: long, gist: long>>"
+    schema = f"doc_id long, host string, {', '.join(f'{m} long' for m in MEASURES)}, whole long, lines array<struct<line: long, words: long, gists: array<long>>>"
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"))
     measured = save(rows.mapInArrow(run, schema), "measures")
 
-    def in_many(lines: DataFrame) -> DataFrame:
-        return lines.groupBy(lines.columns).agg(F.count("*").alias("n")).where(F.col("n") > max_line_documents).drop("n")
-
     lines = measured.select("doc_id", "host", "whole", F.inline("lines"))
-    shared_gists = in_many(measured.select("host", F.explode(F.array_distinct("lines.gist")).alias("gist")))
-    keys = lines.join(shared_gists, ["host", "gist"], "left_anti").groupBy("doc_id").agg(F.min("gist").alias("key"))
-    candidates = lines.join(in_many(lines.select("host", "line")), ["host", "line"]).select("doc_id", "host", "line", "whole", "words")
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_line_documents).drop("n")
+    candidates = lines.join(frequent, ["host", "line"])
+    known_gists = candidates.select("host", F.explode("gists").alias("gist")).distinct().withColumn("known", F.lit(True))
+    keys = (
+        lines.join(frequent, ["host", "line"], "left_anti")
+        .join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+        .select("doc_id", "host", "line", F.explode("gists").alias("gist"))
+        .join(known_gists, ["host", "gist"], "left")
+        .groupBy("doc_id", "line")
+        .agg(F.min("gist").alias("gist"), F.max("known").alias("known"))
+        .where("known is null")
+        .groupBy("doc_id")
+        .agg(F.min("gist").alias("key"))
+    )
     common = (
         candidates.join(keys, "doc_id", "left")
         .groupBy("host", "line", "key", "whole")
@@ -183,7 +217,7 @@ def quality_rules(
         .where(F.col("keys") * 100 - F.col("texts") * COPY_KEYS_PERCENT > max_line_documents * (100 - COPY_KEYS_PERCENT))
         .select("host", "line")
     )
-    taken = candidates.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_common_words"))
+    taken = candidates.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common_lines"))
     left = F.col("n_words") - F.col("n_common_words")
     return (
         measured.drop("lines", "whole", "host")
@@ -192,3 +226,16 @@ def quality_rules(
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent))
         .withColumn("kept", ~F.col("base_failed") & (left * 100 >= F.col("n_words") * min_left_percent))
     )
+
+
+def kept_text(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that ``verdicts`` (of :func:`quality_rules`) keep, without
+    their common lines; all columns of ``docs`` stay."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, common: pd.Series) -> pd.Series:
+        return pd.Series([t if c is None or t is None else cut_lines(t.encode(), c).decode() for t, c in zip(texts, common, strict=True)], dtype=object)
+
+    found = verdicts.where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("common_lines").alias("_common"))
+    rows = docs.join(found, F.col(id_col) == F.col("_kept_id"))
+    return rows.withColumn(text_col, cut(text_col, "_common")).select(docs.columns)

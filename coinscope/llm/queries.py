@@ -92,7 +92,7 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
-    return quality_rules(read(spark, base_dir, "documents"))
+    return quality_rules(read(spark, base_dir, "documents")).drop("common_lines")
 
 
 def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:

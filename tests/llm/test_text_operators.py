@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from coinscope.llm import repeats
 from coinscope.llm.components import connected_components
 from coinscope.llm.decontamination import benchmark_leaks, tile
-from coinscope.llm.quality_rules import quality_rules
+from coinscope.llm.quality_rules import cut_lines, kept_text, measure, quality_rules
 from coinscope.llm.simhash import fingerprint, link_keys, near_duplicate_links, near_duplicates
 from coinscope.llm.substring_dedup import remove_repeated_passages
 from coinscope.llm.suffix_dedup import remove_repeated_bytes
@@ -203,6 +203,35 @@ def test_hosts_of_depleted_pages_and_of_copies(spark):
     assert kept == {*range(1000, 1400), *range(3000, 3400)}
 
 
+@pytest.mark.parametrize("copies", [0, 100, 400, 2000])
+def test_edited_copies_do_not_hide_a_menu(spark, copies):
+    rng = random.Random(copies)
+
+    def own(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    menu, page = ("\n".join(own(12) for _ in range(8)) for _ in range(2))
+
+    def edited():
+        words = re.split("( |\n)", page)
+        words[2 * rng.randrange(len(words) // 2)] = own(1)
+        return "".join(words)
+
+    rows = [(i, f"{menu}\n{own(8)}", "h") for i in range(80)]
+    rows += [(i, f"{menu}\n{edited()}", "h") for i in range(1000, 1000 + copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = {r.doc_id: r.text for r in kept_text(docs, quality_rules(docs)).collect()}
+    assert left == {i: t.removeprefix(f"{menu}\n") for i, t, _ in rows if i >= 1000}
+
+
+def test_cut_lines_leaves_all_other_text():
+    text = "Menu 12\n\n own\ttext \nMENU  34\nmenu\n"
+    assert cut_lines(text.encode(), np.empty(0, np.int64)).decode() == text
+    _, _, (_, lines, _, _) = measure([b"menu 99"])
+    assert cut_lines(text.encode(), lines).decode() == "\n own\ttext \nmenu\n"
+    assert cut_lines(b"", lines) == b""
+
+
 def test_tiles_are_longest_first_and_do_not_overlap():
     # Item tokens 0..9 and 10..14 stand in the document in reverse order.
     matches = [(20 + i, i) for i in range(7)] + [(i, 10 + i) for i in range(2)] + [(40 + i, 3 + i) for i in range(4)]
