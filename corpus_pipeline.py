@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinscope.llm.decontamination import benchmark_leaks
-from coinscope.llm.quality_rules import quality_rules
+from coinscope.llm.quality_rules import kept_text, quality_rules
 from coinscope.llm.queries import encoded_documents, read
 from coinscope.llm.simhash import near_duplicates
 from coinscope.llm.suffix_dedup import remove_repeated_bytes
 from coinscope.llm.tables import save
 
 
+def _with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` following a changed text."""
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return docs.join(quality_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that fail the quality rules, and cut lines that many
+    documents of a source share from the others."""
+    return _with_length(kept_text(docs, quality_rules(docs)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +40,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes or more that occur more than once.
 
-    Characters that a cut would split are cut as a whole, and ``n_chars``
-    follows the text.
+    Characters that a cut would split are cut as a whole.
     """
-    left = remove_repeated_bytes(docs, min_bytes=200).select("row.*", "text")
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _with_length(remove_repeated_bytes(docs, min_bytes=200).select("row.*", "text")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
