@@ -190,13 +190,15 @@ def quality_rules(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"))
     measured = save(rows.mapInArrow(run, schema), "measures")
 
-    lines = measured.select("doc_id", "host", "whole", F.inline("lines"))
-    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_line_documents).drop("n")
+    # Hosts are compared by hash.  Spark knows the size of stored tables, so it moves
+    # all lines to join the frequent ones, or their gists, only if these are many.
+    lines = measured.select("doc_id", F.xxhash64("host").alias("host"), "whole", F.inline("lines"))
+    counted = lines.groupBy("host", "line").agg(F.count("*").alias("n"))
+    frequent = save(counted.where(F.col("n") > max_line_documents).drop("n"), "frequent-lines")
     candidates = lines.join(frequent, ["host", "line"])
-    known_gists = candidates.select("host", F.explode("gists").alias("gist")).distinct().withColumn("known", F.lit(True))
+    known_gists = save(candidates.select("host", F.explode("gists").alias("gist"), F.lit(True).alias("known")).distinct(), "frequent-gists")
     keys = (
         lines.join(frequent, ["host", "line"], "left_anti")
-        .join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", "host", "line", F.explode("gists").alias("gist"))
         .join(known_gists, ["host", "gist"], "left")
         .groupBy("doc_id", "line")
