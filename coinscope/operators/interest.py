@@ -186,27 +186,31 @@ def export_validation(clean: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def link_scales(values: DataFrame, series: list[str], export: list[str], point: list[str], first: DataFrame) -> DataFrame:
-    """A factor for every export that can be put on the scale of ``first``.
+    """``values`` with the ``factor`` that puts each export on the scale of ``first``.
 
     ``values`` has one ``interest`` per series, export and point.  In rounds,
     each export without a factor that shares points with the scaled ones gets
     the ratio of the sums over those points (scaled over its own), if both are
-    above 0.  Exports that no chain of shared points reaches get none.  There
+    above 0.  Exports that no chain of shared points reaches get NULL.  There
     are few exports and as many rounds as the longest chain.
+
+    Export files compress so well that their size on disk would have whole
+    tables of values broadcast, so every join is a merge join.
     """
     checkpoint_root(values.sparkSession)
     values = values.checkpoint()
     keys = series + export
     factors = first.select(*keys).distinct().withColumn("factor", F.lit(1.0)).checkpoint()
     while True:
+        known = factors.hint("merge")
         scaled = (
-            values.join(factors, keys)
+            values.join(known, keys)
             .groupBy(*series, *point)
             .agg(F.avg(F.col("interest") * F.col("factor")).alias("_scaled"))
         )
         added = (
-            values.join(factors, keys, "left_anti")
-            .join(scaled, series + point)
+            values.join(known, keys, "left_anti")
+            .join(scaled.hint("merge"), series + point)
             .groupBy(*keys)
             .agg(F.sum("_scaled").alias("_ref"), F.sum("interest").alias("_own"))
             .where("_ref > 0 AND _own > 0")
@@ -214,7 +218,7 @@ def link_scales(values: DataFrame, series: list[str], export: list[str], point:
             .checkpoint()
         )
         if added.isEmpty():
-            return factors
+            return values.join(known, keys, "left")
         factors = factors.union(added)
 
 
@@ -237,8 +241,8 @@ def rescale_exports(clean: DataFrame, raw: DataFrame) -> DataFrame:
         .agg(F.avg("interest").alias("interest"))
     )
     chosen = latest_exports(raw)
-    factors = link_scales(values, SERIES_KEY, ["export_file", "fetched_at"], ["month"], chosen)
-    scaled = values.join(factors, keys).join(chosen.withColumn("_current", F.lit(True)), keys, "left")
+    linked = link_scales(values, SERIES_KEY, ["export_file", "fetched_at"], ["month"], chosen).where("factor IS NOT NULL")
+    scaled = linked.join(chosen.withColumn("_current", F.lit(True)), keys, "left")
     own = F.when(F.col("_current"), F.col("interest"))
     return (
         scaled.groupBy(*SERIES_KEY, "month")
@@ -269,13 +273,11 @@ def cross_term_interest(comparisons: DataFrame) -> DataFrame:
     )
     totals = values.groupBy("geo", *export, "term").agg(F.sum("interest").alias("_total"))
     terms = totals.groupBy("geo", "term").agg(F.count(F.lit(1)).alias("_exports"))
-    by_use = Window.partitionBy("geo").orderBy(F.desc("_exports"), "term")
-    anchors = terms.withColumn("_n", F.row_number().over(by_use)).where("_n = 1").select("geo", "term")
+    anchors = terms.groupBy("geo").agg(F.min(F.struct(-F.col("_exports"), "term")).alias("_most")).select("geo", "_most.term")
     pick = F.max(F.struct("_total", "fetched_at", "export_file")).alias("_pick")
-    first = totals.join(anchors, ["geo", "term"]).groupBy("geo").agg(pick).select("geo", "_pick.export_file", "_pick.fetched_at")
-    factors = link_scales(values, ["geo"], export, ["term", "month"], first)
+    first = totals.join(F.broadcast(anchors), ["geo", "term"]).groupBy("geo").agg(pick).select("geo", "_pick.export_file", "_pick.fetched_at")
     return (
-        values.join(factors, ["geo", *export], "left")
+        link_scales(values, ["geo"], export, ["term", "month"], first)
         .groupBy("geo", "term", "month")
         .agg(F.avg(F.col("interest") * F.col("factor")).alias("interest"))
     )

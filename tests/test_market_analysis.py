@@ -156,6 +156,15 @@ def test_terms_are_compared_through_an_anchor(spark):
     assert {r.term: r.interest for r in cross_term_interest(lines).collect()} == {"anchor": 100.0, "x": 50.0, "y": 1000.0, "z": 20.0, "w": None}
 
 
+@pytest.mark.parametrize("scale", [cross_term_interest])
+def test_values_of_exports_are_never_broadcast(spark, scale):
+    """A table of values may be small on disk and yet not fit the driver."""
+    lines = _exports(spark, {"old": (1, {("t", 2010): 80, ("t", 2011): 40}), "new": (2, {("t", 2011): 20})})
+    df = scale(lines)
+    df.collect()
+    assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_profile_beside_the_market(spark, sf_mid):
     rows = survey.investor_profile_vs_market(spark, sf_mid).collect()
     estimates = survey.profile_estimate(spark, sf_mid).where("geo = 'BR'").count()
