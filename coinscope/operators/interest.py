@@ -242,7 +242,7 @@ def rescale_exports(clean: DataFrame, raw: DataFrame) -> DataFrame:
     )
     chosen = latest_exports(raw)
     linked = link_scales(values, SERIES_KEY, ["export_file", "fetched_at"], ["month"], chosen).where("factor IS NOT NULL")
-    scaled = linked.join(chosen.withColumn("_current", F.lit(True)), keys, "left")
+    scaled = linked.join(chosen.withColumn("_current", F.lit(True)).hint("merge"), keys, "left")
     own = F.when(F.col("_current"), F.col("interest"))
     return (
         scaled.groupBy(*SERIES_KEY, "month")
