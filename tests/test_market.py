@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinscope.operators.bootstrap import mean_ranges, poisson_copies
-from coinscope.operators.spelling import nearest_names
+from coinscope.operators.spelling import LONG_NAME, nearest_names, shortened
 from coinscope.plans.market import interest_forecasts, market_index, misspelt_search_terms
 
 
@@ -38,6 +38,19 @@ def edits(a, b):
     return row[-1]
 
 
+def test_common_endings_bring_no_names_together(spark):
+    names = ["zorbit coin chain", "wemola coin chain", "zobrit coin chain"]
+    forms = [set(r.f) for r in spark.createDataFrame([(n,) for n in names], "n string").select(shortened(F.col("n"), 2).alias("f")).collect()]
+    assert forms[0] & forms[2] and not forms[1] & (forms[0] | forms[2])
+
+
+def test_long_names_are_found_whatever_part_is_misspelt(spark):
+    known = ["".join(chr(97 + (i * i + n) % 26) for i in range(n)) for n in range(LONG_NAME - 3, LONG_NAME + 6)]
+    typos = [n[:at] + n[at + 1 : -1] + "-" * extra for n in known for at in (0, 15, 33) for extra in (0, 1)]
+    frames = (spark.createDataFrame([(n,) for n in names], "term string") for names in (typos, known))
+    assert {r.term for r in nearest_names(*frames, "term").collect()} == set(typos)
+
+
 def test_typos_lead_to_the_nearest_names(spark):
     rng = random.Random(9)
     known = ["".join(rng.choices("abcdé ", k=rng.randrange(6, 14))).strip() + "x" for _ in range(120)] + ["solar coin", "polar coin"]
