@@ -97,7 +97,9 @@ def interest_gap_fill(series: DataFrame) -> DataFrame:
     """
     values = monthly_values(series)
     grid = span_grid(values, SERIES_KEY, "month", step="month")
-    joined = grid.join(values, SERIES_KEY + ["month"], "left")
+    # The grid grows out of one small row a series.  A merge join deals its months
+    # out anew; a broadcast would leave them all in the few tasks of those rows.
+    joined = grid.join(values.hint("merge"), SERIES_KEY + ["month"], "left")
     month_index = F.year("month") * 12 + F.month("month")
     filled = interpolate_linear(
         joined.withColumn("_month_index", month_index),

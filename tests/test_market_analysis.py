@@ -9,7 +9,7 @@ from statistics import correlation
 import pytest
 
 from coinscope.operators import venues
-from coinscope.operators.interest import cross_term_interest, rescale_exports
+from coinscope.operators.interest import cross_term_interest, interest_gap_fill, rescale_exports
 from coinscope.operators.regimes import nearest_regime
 from coinscope.plans import prices, quality, regimes, survey
 
@@ -156,7 +156,7 @@ def test_terms_are_compared_through_an_anchor(spark):
     assert {r.term: r.interest for r in cross_term_interest(lines).collect()} == {"anchor": 100.0, "x": 50.0, "y": 1000.0, "z": 20.0, "w": None}
 
 
-@pytest.mark.parametrize("scale", [cross_term_interest, lambda lines: rescale_exports(lines, lines)])
+@pytest.mark.parametrize("scale", [cross_term_interest, lambda lines: rescale_exports(lines, lines), interest_gap_fill])
 def test_values_of_exports_are_never_broadcast(spark, scale):
     """A table of values may be small on disk and yet not fit the driver."""
     lines = _exports(spark, {"old": (1, {("t", 2010): 80, ("t", 2011): 40}), "new": (2, {("t", 2011): 20})})
