@@ -88,6 +88,23 @@ def test_a_replayed_micro_batch_replaces_its_first_attempt(spark, tmp_path):
     assert _rows(latest_rows(spark, path, ["k"], rows)) == [("a", 2), ("a", 3), ("b", 1)]
 
 
+def test_rows_of_a_micro_batch_are_not_dealt_out_by_its_id(spark, tmp_path):
+    """However large the table is: all rows of a batch would go to one task."""
+    from coinscope.streaming.sinks import latest_rows, write_batch
+
+    for batch in (0, 1):
+        write_batch(spark.range(100 * (batch + 1)), batch, str(tmp_path / "sink"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = latest_rows(spark, str(tmp_path / "sink"), ["id"], "id long")
+        assert got.count() == 200
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_newest_export_when_clocks_change(spark, tmp_path):
     """In New York, 02:45 on 10 March 2024 does not exist; 03:30 is still later."""
     rows = [(f, 1, "t", "BR", "2024-01", v, dt.datetime(2024, 3, 10, *at)) for f, v, at in (("old", "1", (2, 45)), ("new", "2", (3, 30)))]
