@@ -48,6 +48,9 @@ def assign_regimes(features: DataFrame, k: int = DEFAULT_K, names=REGIME_NAMES,
     exactly ``len(names)`` clusters, else NULL).  One row per input row.
     """
     rows = features.select(*key, "month", "avg_close", "interest")
+    # Months are few bytes but much work, so tasks are not merged by their size.
+    tasks = 4 * features.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartition(tasks, key[0])
     schema = StructType([*rows.schema.fields, StructField("cluster", IntegerType()), StructField("n_clusters", IntegerType())])
     fitted = rows.groupBy(key[0]).applyInPandas(assign_group(k), schema)
     return fitted.withColumn("regime", regime_name("cluster", "n_clusters", names)).drop(

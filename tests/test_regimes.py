@@ -231,3 +231,16 @@ def test_derived_regime_tables_match_plain_python(spark, sf_mid):
         else:
             assert m.log10_price is None
     assigned.unpersist()
+
+
+def test_few_bytes_of_many_coins_are_shared_by_tasks(spark):
+    """Fitting and what follows cost far more than the months' size suggests."""
+    from pyspark.sql import functions as F
+
+    from coinscope.operators.regimes import assign_regimes
+
+    months = spark.range(600).selectExpr(
+        "id % 60 AS coin_id", "'A' AS symbol", "add_months(DATE'2020-01-01', int(id div 60)) AS month", "double(id) AS avg_close", "1.0D AS interest"
+    )
+    fitted = assign_regimes(months).select("coin_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(fitted) == 60 and len({r.task for r in fitted}) > 1
