@@ -44,12 +44,12 @@ PARTITIONS = ["symbol", "year"]
 def write_partitioned_prices(spark: SparkSession, clean: DataFrame, path: str) -> None:
     """Write clean prices partitioned by symbol and year.
 
-    Rows are rebalanced on the partition columns first, so each partition is
-    written by few tasks while adaptive execution splits a partition that
-    holds a very large share of all rows (a dominant coin).  The write replaces
+    Rows are rebalanced on the symbol first, so one task makes a symbol's folder
+    and its files, while adaptive execution splits a symbol that holds a very
+    large share of all rows (a dominant coin).  The write replaces
     exactly the partitions it contains; others keep their earlier rows.
     """
-    rows = clean.withColumn("year", F.year("date")).hint("rebalance", "symbol", "year")
+    rows = clean.withColumn("year", F.year("date")).hint("rebalance", "symbol")
     write_run(rows, path, PARTITIONS)
 
 

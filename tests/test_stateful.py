@@ -237,6 +237,18 @@ def test_rejected_files_go_to_quarantine(spark, tmp_path):
     assert [(r.path, r.header) for r in rows] == [("board.csv", "Rank,Name,Symbol")]
 
 
+def test_a_table_written_once_is_read_once(spark):
+    """Each file of a table with many partitions takes time to open."""
+    out = f"{checkpoint_root(spark)}/test-one-run-{uuid.uuid4().hex}"
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(1, day, 2.0, "A"), (2, day, 3.0, "B")], "coin_id long, date date, close double, symbol string")
+    for runs_written in (1, 2):
+        stateful.write_partitioned_prices(spark, rows, out)
+        stored = stateful.read_partitioned_prices(spark, out)
+        assert stored.count() == 2
+        assert stored._jdf.queryExecution().executedPlan().toString().count("FileScan") == runs_written
+
+
 def test_single_asset_read_prunes_partitions(spark, sf_small):
     import contextlib
     import io
